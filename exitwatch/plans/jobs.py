@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exitwatch.config import ENDOWMENT_INDICATOR, FINANCE_MEASURES
-from exitwatch.plans import directory, panels
+from exitwatch.functions import cell_kind
+from exitwatch.plans import audits, directory, panels, scoring
 from exitwatch.plans.pipeline import Pipeline
-from exitwatch.sources.sinks import report, write_table
+from exitwatch.sources.sinks import report, write_csv_report, write_table
 
 log = logging.getLogger("exitwatch")
 
@@ -169,3 +170,234 @@ def inference_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlabeled inference matrix (as of 2024), written as a table."""
     p = Pipeline(spark, data_dir)
     return write_table(p.inference_matrix, "inference_matrix")
+
+
+# ---------------------------------------------------------------- audits
+
+def finance_cell_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (year, field): numbers, blanks and junk among raw finance cells, with a junk sample.
+
+    Raw rows holding junk cells go to a quarantine table (year, unitid, field, text).
+    """
+    p = Pipeline(spark, data_dir)
+    cells = audits.finance_cell_kinds(p.filings)
+    write_table(cells.where(F.col("kind") == "junk").select("year", "unitid", "field", "text"),
+                "finance_junk_cells")
+    return audits.cell_parse_summary(cells, ["year", "field"])
+
+
+def enrollment_cell_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: numbers, blanks and junk among raw headcount cells; junk lines quarantined."""
+    p = Pipeline(spark, data_dir)
+    cells = audits.enrollment_cell_kinds(p.enrollment_counts)
+    write_table(p.enrollment_counts.where(cell_kind("efytotlt") == "junk"), "enrollment_junk_lines")
+    return audits.cell_parse_summary(cells, ["year"])
+
+
+def revision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: exact repeats and entity-years revised by later submissions."""
+    return audits.revision_audit(Pipeline(spark, data_dir).filings)
+
+
+def revision_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finance fields whose parsed value changed between first and latest submission."""
+    return audits.revision_deltas(Pipeline(spark, data_dir).filings)
+
+
+def duplicate_level_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: repeated and conflicting enrollment keys, exact repeats, reserved-entity lines."""
+    p = Pipeline(spark, data_dir)
+    return audits.duplicate_level_audit(p.enrollment_counts, p.params.reserved_entity)
+
+
+def flag_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per (year, field, flag code) of the finance panel."""
+    return audits.flag_mix_by_year(Pipeline(spark, data_dir).finance_panel)
+
+
+def entity_year_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years inside an entity's filing span without finance data."""
+    return audits.entity_year_gaps(Pipeline(spark, data_dir).finance_panel)
+
+
+def finance_enrollment_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: entity-years in both panels or in just one."""
+    p = Pipeline(spark, data_dir)
+    return audits.finance_enrollment_match(p.finance_panel, p.enrollment_panel)
+
+
+def unmatched_enrollment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: enrollment lines of entities unknown to finance and both directories."""
+    p = Pipeline(spark, data_dir)
+    return audits.unmatched_enrollment_audit(p.enrollment_counts, p.filings, p.current, p.legacy)
+
+
+def approx_entities_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year: line count and approximate distinct entities of the enrollment lines."""
+    return audits.approx_entities_by_year(Pipeline(spark, data_dir).enrollment_counts)
+
+
+def finance_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year of the finance panel: rows, entities and non-null counts per field."""
+    return audits.finance_year_coverage(Pipeline(spark, data_dir).finance_panel)
+
+
+def enrollment_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year of the enrollment panel: rows, entities and non-null counts."""
+    return audits.enrollment_year_coverage(Pipeline(spark, data_dir).enrollment_panel)
+
+
+def null_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null key cells of the raw finance and enrollment tables."""
+    p = Pipeline(spark, data_dir)
+    return audits.null_key_audit(p.filings, p.enrollment_counts)
+
+
+def completeness_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-ready rows per number of reported quality fields."""
+    return audits.completeness_distribution(Pipeline(spark, data_dir).model_ready)
+
+
+def measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """count, mean, std, min, interpolated quartiles and max of each model-ready measure."""
+    return audits.measure_summary(Pipeline(spark, data_dir).model_ready)
+
+
+def approx_measure_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of each model-ready measure within a 1% rank error."""
+    return audits.approx_measure_quartiles(Pipeline(spark, data_dir).model_ready)
+
+
+def feature_summary_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of each finance feature across as-of cohorts."""
+    return audits.feature_summary_by_cohort(Pipeline(spark, data_dir).finance_features)
+
+
+def panel_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year data-quality scorecard of the model-ready panel."""
+    p = Pipeline(spark, data_dir)
+    return audits.panel_quality_scorecard(p.model_ready, p.proxy_lineage)
+
+
+def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact row and entity counts at each stage, raw panels to the training matrix."""
+    p = Pipeline(spark, data_dir)
+
+    def stage(name: str, df: DataFrame, agg) -> DataFrame:
+        return df.agg(agg.cast("long").alias("value")).select(F.lit(name).alias("stage"), "value")
+
+    remaining = p.panel_entities.join(p.excluded.select("unitid"), "unitid", "left_anti")
+    parts = [
+        stage("finance_rows", p.finance_panel, F.count("*")),
+        stage("finance_entities", p.finance_panel, F.count_distinct("unitid")),
+        stage("enrollment_rows", p.enrollment_panel, F.count("*")),
+        stage("enrollment_entities", p.enrollment_panel, F.count_distinct("unitid")),
+        stage("entities_before_exclusion", p.panel_entities, F.count("*")),
+        stage("entities_after_exclusion", remaining, F.count("*")),
+        stage("directory_current_entities", p.current, F.count("*")),
+        stage("directory_legacy_entities", p.legacy, F.count("*")),
+        stage("matrix_rows", p.training_cohort, F.count("*")),
+        stage("matrix_entities", p.training_cohort, F.count_distinct("unitid")),
+        stage("inference_rows", p.inference_cohort, F.count("*")),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def exit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directory matches, closed entities, and dated versus inferred exits."""
+    p = Pipeline(spark, data_dir)
+    from exitwatch.plans.labels import entity_rollup
+    roll = entity_rollup(p.labeled).agg(
+        F.count("*").alias("entities"), F.count_if("in_directory").alias("matched"),
+        F.count_if("closed").alias("closed")).withColumn("_k", F.lit(0))
+    ex = p.exits.agg(
+        F.count("*").alias("remaining"),
+        F.count_if(F.col("exit_source") == "dated").alias("exits_dated"),
+        F.count_if(F.col("exit_source") == "inferred").alias("exits_inferred")).withColumn("_k", F.lit(0))
+    return roll.join(ex, "_k").drop("_k")
+
+
+def exits_by_last_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closed entities by their last finance filing year, and how many exited silently."""
+    from exitwatch.plans.labels import entity_rollup
+    roll = entity_rollup(Pipeline(spark, data_dir).labeled).where(F.col("closed"))
+    return roll.groupBy("last_year").agg(F.count("*").alias("closed_entities"),
+                                         F.count_if(~F.col("in_directory")).alias("silent"))
+
+
+def cohort_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, positives and positive rate per labeled as-of cohort and overall."""
+    t = Pipeline(spark, data_dir).training_cohort
+    return t.rollup("as_of_year").agg(
+        F.count("*").alias("rows"), F.sum("label").cast("long").alias("positives"),
+        F.avg("label").alias("positive_rate"),
+        F.count_distinct("unitid").alias("entities"))
+
+
+# ---------------------------------------------------------------- scored cohort
+
+def revenue_decline_top25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 at-risk entities (as of 2019) whose revenue fell fastest, with their outcome."""
+    return scoring.revenue_decline_top(Pipeline(spark, data_dir), 25)
+
+
+def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact AUC and average precision of the stand-in score on the 2019 cohort."""
+    return scoring.ranking_quality(scoring.scored_cohort(Pipeline(spark, data_dir)))
+
+
+def topk_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exits caught in the top 25, 50, 100 and 200 of the stand-in ranking."""
+    return scoring.topk_capture(scoring.scored_cohort(Pipeline(spark, data_dir)))
+
+
+def cumulative_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exits caught at every rank of the stand-in ranking, against the random baseline."""
+    return scoring.cumulative_gains(scoring.scored_cohort(Pipeline(spark, data_dir)))
+
+
+def score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decile of every scored row from exact interpolated edges."""
+    return scoring.score_deciles(scoring.scored_cohort(Pipeline(spark, data_dir)))
+
+
+def approx_score_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decile of every scored row from approximate edges (1% rank error at most)."""
+    return scoring.score_deciles(scoring.scored_cohort(Pipeline(spark, data_dir)), approximate=True)
+
+
+def decile_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exit rate and size of each score decile."""
+    return scoring.decile_rates(scoring.scored_cohort(Pipeline(spark, data_dir)))
+
+
+def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exited and surviving rows in 24 equal score bins."""
+    return scoring.score_histogram(scoring.scored_cohort(Pipeline(spark, data_dir)))
+
+
+def isotonic_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monotone score-to-exit-probability map, fitted and applied on the scored rows."""
+    return scoring.isotonic_calibration(scoring.scored_cohort(Pipeline(spark, data_dir)))
+
+
+def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three largest signed attributions per 2019 row (signed-log features as attributions)."""
+    p = Pipeline(spark, data_dir)
+    return scoring.stand_in_drivers(p.finance_features, p.params.backtest_as_of)
+
+
+def report_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked report watchlist of the scored 2019 cohort, written as a headed CSV file."""
+    p = Pipeline(spark, data_dir)
+    report_df = scoring.report_watchlist(p, scoring.scored_cohort(p))
+    return write_csv_report(report_df, "report_watchlist")
+
+
+def watchlist_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 50 report rows formatted for reading."""
+    p = Pipeline(spark, data_dir)
+    return scoring.watchlist_display(scoring.report_watchlist(p, scoring.scored_cohort(p)))

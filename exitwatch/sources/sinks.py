@@ -36,3 +36,22 @@ def report(title: str, summary: DataFrame, max_rows: int = 1000) -> list[dict]:
     rows = [r.asDict() for r in summary.limit(max_rows).collect()]
     log.info("%s: %s", title, rows)
     return rows
+
+
+def write_csv_report(df: DataFrame, name: str, order_by: Sequence[str] = ("rank",),
+                     path: str | None = None) -> DataFrame:
+    """Write a ranked report as one headed CSV file, ordered by ``order_by``.
+
+    The sort runs distributed; only the final write reads the sorted slices in
+    order into one file (a report is one row per entity, not per fact).
+    Returns the report as written (re-read with the frame's schema).
+    """
+    spark = df.sparkSession
+    target = path or table_path(spark, name)
+    (df.orderBy(*order_by).coalesce(1).write.mode("overwrite")
+       .option("header", True).option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(target))
+    log.info("wrote report %s to %s", name, target)
+    return (spark.read.schema(df.schema).option("header", True).option("escape", '"')
+            .csv(target).select(*df.columns))
