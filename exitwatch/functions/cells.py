@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # A plain decimal or exponent numeral, after trimming white space.
 NUMERAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same numeral with any surrounding white space, matched on the raw cell.
+NUMERAL_CELL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,13 +28,18 @@ def trim_ws(c: Column | str) -> Column:
 
 def is_numeral(c: Column | str) -> Column:
     """True when the trimmed cell is a decimal or exponent numeral; null stays null."""
-    return trim_ws(c).rlike(NUMERAL_PATTERN)
+    return _col(c).rlike(NUMERAL_CELL_PATTERN)
 
 
 def parse_number(c: Column | str) -> Column:
-    """Parse a cell into a double: numerals become numbers, anything else null."""
-    t = trim_ws(c)
-    return F.when(t.rlike(NUMERAL_PATTERN), t.try_cast("double"))
+    """Parse a cell into a double: numerals become numbers, anything else null.
+
+    The cell is matched untrimmed against a pattern that allows surrounding
+    white space; Spark's string-to-number cast trims that white space itself,
+    so no trimmed copy of the text is ever built.
+    """
+    col = _col(c)
+    return F.when(col.rlike(NUMERAL_CELL_PATTERN), col.try_cast("double"))
 
 
 def parse_whole(c: Column | str) -> Column:
@@ -44,7 +51,7 @@ def parse_whole(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True for a null cell or a cell of white space only."""
     col = _col(c)
-    return col.isNull() | (trim_ws(col) == "")
+    return col.isNull() | col.rlike(r"^\s*$")
 
 
 def cell_kind(c: Column | str, whole: bool = False) -> Column:
