@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitwatch.config import ENDOWMENT_INDICATOR, FINANCE_MEASURES
+from exitwatch.config import ENDOWMENT_INDICATOR, FINANCE_MEASURES, MATRIX_FEATURES
 from exitwatch.functions import cell_kind
 from exitwatch.plans import audits, directory, panels, scoring
 from exitwatch.plans.pipeline import Pipeline
@@ -401,3 +401,99 @@ def watchlist_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 report rows formatted for reading."""
     p = Pipeline(spark, data_dir)
     return scoring.watchlist_display(scoring.report_watchlist(p, scoring.scored_cohort(p)))
+
+
+# ---------------------------------------------------------------- model
+
+def _run(spark: SparkSession, data_dir: str):
+    from exitwatch.plans.model import model_run
+    return model_run(Pipeline(spark, data_dir))
+
+
+def entity_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five entity-grouped folds of the training matrix, balanced by row count."""
+    from exitwatch.plans.model import entity_folds as folds
+    return folds(Pipeline(spark, data_dir).training_matrix)
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class counts and both weighting schemes per training split (fold = unitid mod 5)."""
+    from exitwatch.plans.model import class_weight_table
+    t = Pipeline(spark, data_dir).training_cohort.withColumn("fold", (F.col("unitid") % 5).cast("int"))
+    return class_weight_table(t)
+
+
+def fold_preprocessing_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training-fold medians, means and spreads per feature (fold = unitid mod 5)."""
+    from exitwatch.plans.model import preprocessing_stats
+    m = Pipeline(spark, data_dir).training_matrix.withColumn("fold", (F.col("unitid") % 5).cast("int"))
+    return preprocessing_stats(m)
+
+
+def oof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold exit probabilities from boosted trees fitted without the row's entity."""
+    run = _run(spark, data_dir)
+    oof = run.oof
+    from exitwatch.operators.metrics import ranking_metrics
+    report("pooled out-of-fold ranking quality", ranking_metrics(oof, "oof_score", "label"))
+    return oof
+
+
+def oof_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC and average precision of the out-of-fold scores per fold and pooled."""
+    from exitwatch.operators.metrics import ranking_metrics
+    oof = _run(spark, data_dir).oof
+    per = ranking_metrics(oof, "oof_score", "label", ["fold"])
+    pooled = ranking_metrics(oof, "oof_score", "label").select(F.lit(None).cast("int").alias("fold"), "*")
+    return (per.select(F.col("fold").cast("int").alias("fold"), "n", "positives", "auc", "average_precision")
+               .unionByName(pooled)
+               .withColumnRenamed("n", "rows"))
+
+
+def final_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the boosted-tree exit model on all training rows; returns feature importances."""
+    run = _run(spark, data_dir)
+    imp = run.final_model.featureImportances.toArray()
+    rows = [(f, float(imp[2 * i] + imp[2 * i + 1])) for i, f in enumerate(MATRIX_FEATURES)]
+    log.info("final model saved to %s", run.model_path)
+    return spark.createDataFrame(rows, "feature string, importance double")
+
+
+def forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2024 cohort scored by the final model and mapped through the calibrator (both saved)."""
+    run = _run(spark, data_dir)
+    log.info("model %s, calibrator %s", run.model_path, run.calibrator_path)
+    return run.forward
+
+
+def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact TreeSHAP attributions of the final model's log-odds for the 2019 and 2024 cohorts."""
+    return _run(spark, data_dir).explained
+
+
+def mlp_oof_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold probabilities of a small neural network on imputed, standardised features."""
+    return _run(spark, data_dir).mlp_oof
+
+
+def backtest_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2019 cohort ranked by calibrated out-of-fold risk, written as CSV; capture logged."""
+    from exitwatch.plans import watchlists
+    run = _run(spark, data_dir)
+    table = write_csv_report(watchlists.backtest_watchlist(run), "backtest_watchlist")
+    report("backtest capture", watchlists.backtest_capture(table))
+    return table
+
+
+def forward_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2024 cohort ranked by calibrated risk, written as CSV; the first 10 rows logged."""
+    from exitwatch.plans import watchlists
+    table = write_csv_report(watchlists.forward_watchlist(_run(spark, data_dir)), "forward_watchlist")
+    report("forward watchlist, top 10", table.where(F.col("rank") <= 10).orderBy("rank"))
+    return table
+
+
+def backtest_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exits caught in the top 25, 50, 100 and 200 of the model-ranked 2019 list."""
+    from exitwatch.plans import watchlists
+    return watchlists.backtest_capture(watchlists.backtest_watchlist(_run(spark, data_dir)))

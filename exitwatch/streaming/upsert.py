@@ -1,0 +1,93 @@
+"""Key-wise upserts of micro-batches into a Parquet table partitioned by a column.
+
+Without a transactional table format, a micro-batch is merged into the
+partitions it touches: the touched partitions of the table are read (Parquet
+partition pruning), combined with the batch by a key-wise ``combine`` plan and
+written back with dynamic partition overwrite, which replaces only those
+partitions.  The merged rows are first written to a staging folder named by
+the batch id; a replayed batch after a failure finds its complete staging
+output and only repeats the overwrite, so no batch is lost or applied twice,
+and nothing is read from a partition while it is being replaced.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def read_partitions(spark: SparkSession, table_dir: str, schema: T.StructType, part_col: str,
+                    values: list) -> DataFrame:
+    """Rows of the given partitions (empty when the table does not exist yet)."""
+    if not path_exists(spark, table_dir):
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).parquet(table_dir)
+                 .where(F.col(part_col).isin(*values)).select(*schema.fieldNames()))
+
+
+def upsert_partitions(batch: DataFrame, epoch_id: int, table_dir: str, staging_root: str,
+                      schema: T.StructType, part_col: str,
+                      combine: Callable[[DataFrame], DataFrame]) -> list:
+    """Merge ``batch`` (rows in ``schema``) into ``table_dir`` and return the touched partitions.
+
+    ``combine`` turns the union of stored and new rows into one row per key.
+    """
+    spark = batch.sparkSession
+    stage = f"{staging_root}/batch={epoch_id}"
+    if not path_exists(spark, f"{stage}/_SUCCESS"):
+        # The touched partitions: a small list of distinct partition values.
+        values = [r[0] for r in batch.select(part_col).distinct().collect()]
+        if not values:
+            return []
+        stored = read_partitions(spark, table_dir, schema, part_col, values)
+        merged = combine(stored.unionByName(batch.select(*schema.fieldNames())))
+        merged.select(*schema.fieldNames()).write.mode("overwrite").parquet(stage)
+    staged = spark.read.schema(schema).parquet(stage)
+    values = [r[0] for r in staged.select(part_col).distinct().collect()]
+    if values:
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(part_col).parquet(table_dir))
+    return values
+
+
+def replace_entities(new_rows: DataFrame, entities: DataFrame, epoch_id: int, table_dir: str,
+                     staging_root: str, schema: T.StructType, part_col: str,
+                     key: str = "unitid") -> list:
+    """Replace every stored row of ``entities`` by ``new_rows``; other rows stay as they were.
+
+    Only partitions holding an old or a new row of those entities are rewritten.
+    """
+    spark = new_rows.sparkSession
+    stage = f"{staging_root}/batch={epoch_id}"
+    if not path_exists(spark, f"{stage}/_SUCCESS"):
+        ents = entities.select(key).distinct()
+        if path_exists(spark, table_dir):
+            stored = spark.read.schema(schema).parquet(table_dir).select(*schema.fieldNames())
+        else:
+            stored = spark.createDataFrame([], schema)
+        old_parts = stored.join(ents, key, "left_semi").select(part_col)
+        values = [r[0] for r in old_parts.union(new_rows.select(part_col)).distinct().collect()]
+        if not values:
+            return []
+        kept = stored.where(F.col(part_col).isin(*values)).join(ents, key, "left_anti")
+        kept.unionByName(new_rows.select(*schema.fieldNames())).write.mode("overwrite").parquet(stage)
+    staged = spark.read.schema(schema).parquet(stage)
+    values = [r[0] for r in staged.select(part_col).distinct().collect()]
+    if values:
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(part_col).parquet(table_dir))
+    return values
