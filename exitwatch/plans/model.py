@@ -19,6 +19,7 @@ Everything runs as Spark jobs over the feature matrix:
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import threading
 from concurrent.futures import ThreadPoolExecutor
@@ -26,7 +27,9 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
+from pyspark.ml.classification import (
+    GBTClassificationModel, GBTClassifier, MultilayerPerceptronClassifier,
+)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -38,8 +41,7 @@ from exitwatch.operators.ranking import global_rank
 from exitwatch.operators.treeshap import leaves_of_tree, shap_values
 from exitwatch.plans.pipeline import Pipeline
 from exitwatch.plans.scoring import apply_isotonic, fit_isotonic
-from exitwatch.sources.sinks import write_table
-from exitwatch.sources.workspace import table_path
+from exitwatch.sources.workspace import shared_dir
 
 log = logging.getLogger("exitwatch")
 
@@ -131,6 +133,38 @@ def positive_probability(model, df: DataFrame, out: str) -> DataFrame:
     return scored.withColumn(out, vector_to_array("probability")[1])
 
 
+def ensemble_leaves(spark, model, path: str, n_features: int):
+    """Parse a saved boosted-tree model into TreeSHAP leaves.
+
+    Returns (leaves, base value, node tables per tree, log-odds scale per tree).
+    Model columns 2i and 2i+1 (the two missing-value copies) map to feature i.
+    The tree table is model-sized (trees x nodes, bounded by the fit
+    parameters), so it is collected to the driver.
+    """
+    nodes = spark.read.parquet(f"{path}/data").select(
+        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount",
+        "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
+        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"))
+    pdf = nodes.toPandas()
+    weights = list(model.treeWeights)
+    player_of_column = [i // 2 for i in range(2 * n_features)]
+    leaves, base, trees, scales = [], 0.0, [], []
+    for tid, g in pdf.groupby("treeID"):
+        tree = {int(r.id): {"prediction": float(r.prediction), "cover": float(r.rawCount),
+                            "left": int(r.leftChild), "right": int(r.rightChild),
+                            "column": int(r.featureIndex),
+                            "threshold": float(r.threshold) if r.leftChild >= 0 else 0.0}
+                for r in g.itertuples()}
+        # Probability is sigmoid(2 * margin), so log-odds scale each tree by 2 * weight.
+        scale = 2.0 * weights[int(tid)]
+        lv, expected = leaves_of_tree(tree, scale, player_of_column)
+        leaves += lv
+        base += expected
+        trees.append(tree)
+        scales.append(scale)
+    return leaves, base, trees, scales
+
+
 # ---------------------------------------------------------------- the run
 
 _RUNS: dict[tuple, "ModelRun"] = {}
@@ -146,20 +180,66 @@ def model_run(p: Pipeline, params: ModelParams = DEFAULT_MODEL) -> "ModelRun":
         return _RUNS[key]
 
 
+def input_fingerprint(p: Pipeline, params: ModelParams) -> str:
+    """Hash of the raw input files (path, size, modification time) and all parameters."""
+    spark = p.spark
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [repr(p.params), repr(params), MODEL_LAYOUT_VERSION]
+    for name in ("finance_filings", "enrollment_counts", "directory_current"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{p.data_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        for st in fs.listStatus(path):
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:20]
+
+
+MODEL_LAYOUT_VERSION = "1"
+
+
 class ModelRun:
-    """Folds, fold models, out-of-fold scores, final model, calibrator and attributions."""
+    """Folds, fold models, out-of-fold scores, final model, calibrator and attributions.
+
+    Fitted models and the out-of-fold table are saved under the shared folder,
+    keyed by a fingerprint of the input files and parameters, so later jobs on
+    the same input (in this or another session) load them instead of refitting.
+    """
 
     def __init__(self, p: Pipeline, params: ModelParams = DEFAULT_MODEL):
         self.p = p
         self.params = params
-        self._fit_lock = threading.Lock()
+        self.root = f"{shared_dir(p.spark)}/models/{input_fingerprint(p, params)}"
+
+    def _saved(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _exists(self, name: str, marker: str = "_SUCCESS") -> bool:
+        from exitwatch.streaming.upsert import path_exists
+        return path_exists(self.p.spark, f"{self._saved(name)}/{marker}")
+
+    def _table(self, name: str, build) -> DataFrame:
+        """A table saved under the run folder, built once."""
+        if not self._exists(name):
+            df = build()
+            df.write.mode("overwrite").parquet(self._saved(name))
+        return self.p.spark.read.parquet(self._saved(name))
+
+    def _model(self, name: str, fit):
+        # The tree table is written last by a model save; its marker means the save completed.
+        if self._exists(name, "treesMetadata/_SUCCESS"):
+            return GBTClassificationModel.load(self._saved(name))
+        model = fit()
+        model.write().overwrite().save(self._saved(name))
+        return model
 
     @cached_property
     def matrix(self) -> DataFrame:
         """Training matrix with folds, written once so every fit reads a lineage-free table."""
-        m = self.p.training_matrix
-        folds = entity_folds(m, self.params.folds)
-        return write_table(m.join(folds.select("unitid", "fold"), "unitid"), "training_matrix")
+        def build():
+            m = self.p.training_matrix
+            folds = entity_folds(m, self.params.folds)
+            return m.join(folds.select("unitid", "fold"), "unitid")
+        return self._table("training_matrix", build)
 
     def _weighted(self, train: DataFrame) -> DataFrame:
         c = train.agg(F.count("*").alias("n"), F.sum("label").alias("pos")).first()
@@ -178,7 +258,11 @@ class ModelRun:
 
     def _fit(self, train: DataFrame):
         data = assemble(self._weighted(train)).withColumn("label_d", F.col("label").cast("double"))
-        return self._gbt().fit(data.select("features", "label_d", "weight"))
+        rows = data.count()
+        # Few partitions for small matrices (each boosting step is a handful of jobs),
+        # about one per 100k rows for large ones.
+        parts = max(1, min(self.p.spark.sparkContext.defaultParallelism * 4, rows // 100_000 + 1))
+        return self._gbt().fit(data.select("features", "label_d", "weight").repartition(parts))
 
     @cached_property
     def fold_models(self) -> dict[int, object]:
@@ -186,33 +270,34 @@ class ModelRun:
         m = self.matrix
 
         def fit(f: int):
-            return f, self._fit(m.where(F.col("fold") != f))
+            return f, self._model(f"fold_{f}", lambda: self._fit(m.where(F.col("fold") != f)))
 
         with ThreadPoolExecutor(max_workers=len(folds)) as pool:
             return dict(pool.map(fit, folds))
 
     @cached_property
     def oof(self) -> DataFrame:
-        """(unitid, as_of_year, fold, label, oof_score), written as a table."""
-        parts = []
-        for f, model in self.fold_models.items():
-            held = assemble(self.matrix.where(F.col("fold") == f))
-            parts.append(positive_probability(model, held, "oof_score")
-                         .select("unitid", "as_of_year", "fold", "label", "oof_score"))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return write_table(out, "oof_scores")
+        """(unitid, as_of_year, fold, label, oof_score), saved as a table."""
+        def build():
+            parts = []
+            for f, model in self.fold_models.items():
+                held = assemble(self.matrix.where(F.col("fold") == f))
+                parts.append(positive_probability(model, held, "oof_score")
+                             .select("unitid", "as_of_year", "fold", "label", "oof_score"))
+            out = parts[0]
+            for part in parts[1:]:
+                out = out.unionByName(part)
+            return out
+        return self._table("oof_scores", build)
 
     @cached_property
     def final_model(self):
-        return self._fit(self.matrix)
+        return self._model("final_model", lambda: self._fit(self.matrix))
 
     @cached_property
     def model_path(self) -> str:
-        path = table_path(self.p.spark, "exit_model")
-        self.final_model.write().overwrite().save(path)
-        return path
+        self.final_model
+        return self._saved("final_model")
 
     @cached_property
     def calibrator(self):
@@ -220,7 +305,7 @@ class ModelRun:
 
     @cached_property
     def calibrator_path(self) -> str:
-        path = table_path(self.p.spark, "exit_calibrator")
+        path = self._saved("calibrator")
         self.calibrator.write().overwrite().save(path)
         return path
 
@@ -231,33 +316,16 @@ class ModelRun:
         raw = positive_probability(self.final_model, rows, "raw_score")
         cal = apply_isotonic(self.calibrator, raw.select("unitid", "as_of_year", "raw_score"),
                              "raw_score", "risk_score")
-        return write_table(cal.select("unitid", "as_of_year", "raw_score", "risk_score"), "forward_scores")
+        return self._table("forward_scores", lambda: cal.select("unitid", "as_of_year", "raw_score",
+                                                               "risk_score"))
 
     # -------------------------------------------------------------- attributions
 
     @cached_property
     def tree_leaves(self):
         """Leaves of every tree (scaled to log-odds) and the ensemble's base value."""
-        spark = self.p.spark
-        nodes = spark.read.parquet(f"{self.model_path}/data").select(
-            "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount",
-            "nodeData.leftChild", "nodeData.rightChild", "nodeData.split.featureIndex",
-            F.col("nodeData.split.leftCategoriesOrThreshold").getItem(0).alias("threshold"))
-        # The tree structure is model-sized (trees x nodes), bounded by the fit parameters.
-        pdf = nodes.toPandas()
-        weights = list(self.final_model.treeWeights)
-        player_of_column = [i // 2 for i in range(2 * len(MATRIX_FEATURES))]
-        leaves, base = [], 0.0
-        for tid, g in pdf.groupby("treeID"):
-            tree = {int(r.id): {"prediction": r.prediction, "cover": float(r.rawCount),
-                                "left": int(r.leftChild), "right": int(r.rightChild),
-                                "column": int(r.featureIndex),
-                                "threshold": float(r.threshold) if r.leftChild >= 0 else 0.0}
-                    for r in g.itertuples()}
-            # Probability is sigmoid(2 * margin): log-odds scale each tree by 2 * weight.
-            lv, expected = leaves_of_tree(tree, 2.0 * weights[int(tid)], player_of_column)
-            leaves += lv
-            base += expected
+        leaves, base, _, _ = ensemble_leaves(self.p.spark, self.final_model, self.model_path,
+                                             len(MATRIX_FEATURES))
         return leaves, base
 
     def attributions(self, rows: DataFrame) -> DataFrame:
@@ -296,12 +364,15 @@ class ModelRun:
         """Attributions of the backtest and inference cohorts, written as a table."""
         rows = self.p.all_features.where(
             F.col("as_of_year").isin(self.p.params.backtest_as_of, self.p.params.inference_as_of))
-        return write_table(self.attributions(rows), "tree_attributions")
+        return self._table("tree_attributions", lambda: self.attributions(rows))
 
     # -------------------------------------------------------------- neural network
 
     @cached_property
     def mlp_oof(self) -> DataFrame:
+        return self._table("mlp_oof_scores", self._mlp_oof)
+
+    def _mlp_oof(self) -> DataFrame:
         mp = self.params
         m = self.matrix
         stats = preprocessing_stats(m, "fold", mp.folds)
@@ -341,4 +412,4 @@ class ModelRun:
         out = parts[0]
         for part in parts[1:]:
             out = out.unionByName(part)
-        return write_table(out, "mlp_oof_scores")
+        return out
