@@ -94,6 +94,17 @@ def snapshot_diff(current: DataFrame, legacy: DataFrame) -> DataFrame:
              .where(F.col("status").isNotNull()))
 
 
+def excluded_classes(current: DataFrame, params: PanelParams = DEFAULT_PANEL) -> DataFrame:
+    """Directory entities in an excluded sector or control, with the reason."""
+    by_control = F.coalesce(F.col("control").isin(*params.excluded_controls), F.lit(False))
+    by_sector = F.coalesce(F.col("sector").isin(*params.excluded_sectors), F.lit(False))
+    reason = (F.when(by_control & by_sector, F.lit("both"))
+               .when(by_control, F.lit("control"))
+               .when(by_sector, F.lit("sector")))
+    return (current.select("unitid", "control", "sector", reason.alias("reason"))
+                   .where(F.col("reason").isNotNull()))
+
+
 def excluded_entities(panel_entities: DataFrame, current: DataFrame,
                       params: PanelParams = DEFAULT_PANEL) -> DataFrame:
     """Panel entities the current directory classes in an excluded sector or control.
@@ -101,11 +112,4 @@ def excluded_entities(panel_entities: DataFrame, current: DataFrame,
     ``panel_entities`` holds one ``unitid`` per entity of the panel.  Null classes
     never exclude and entities absent from the directory are never excluded.
     """
-    by_control = F.coalesce(F.col("control").isin(*params.excluded_controls), F.lit(False))
-    by_sector = F.coalesce(F.col("sector").isin(*params.excluded_sectors), F.lit(False))
-    reason = (F.when(by_control & by_sector, F.lit("both"))
-               .when(by_control, F.lit("control"))
-               .when(by_sector, F.lit("sector")))
-    flagged = (current.select("unitid", "control", "sector", reason.alias("reason"))
-                      .where(F.col("reason").isNotNull()))
-    return flagged.join(panel_entities, "unitid", "left_semi")
+    return excluded_classes(current, params).join(panel_entities, "unitid", "left_semi")

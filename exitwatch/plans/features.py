@@ -36,12 +36,16 @@ def finance_features(model_ready: DataFrame, cohort: DataFrame,
     ``cohort`` holds (unitid, as_of_year).  The window of a row covers the
     ``lookback`` years up to and including its as-of year.
     """
+    return cohort.select(*KEYS).join(finance_lookback(model_ready, params), list(KEYS), "inner")
+
+
+def finance_lookback(model_ready: DataFrame, params: PanelParams = DEFAULT_PANEL) -> DataFrame:
+    """The 28 finance look-back features of every (entity, as-of year) with a row in its window."""
     value_cols = sorted(set(LAST_COLS) | set(MEAN_COLS) | set(TREND_COLS))
     years = params.all_as_of
     rows = explode_to_as_of(
         _clean_inputs(model_ready.select("unitid", "year", *value_cols), value_cols),
         years, params.lookback)
-    rows = rows.join(cohort.select(*KEYS), list(KEYS), "left_semi")
     aggs = [last_value(c).alias(f"{c}__last") for c in LAST_COLS]
     aggs += [F.avg(F.col(c).cast("double")).alias(f"{c}__mean3") for c in MEAN_COLS]
     aggs += [slope(c).alias(f"{c}__slope") for c in TREND_COLS]
@@ -62,25 +66,29 @@ def finance_features(model_ready: DataFrame, cohort: DataFrame,
 def enrollment_features(enrollment: DataFrame, cohort: DataFrame,
                         params: PanelParams = DEFAULT_PANEL) -> DataFrame:
     """The five enrollment look-back features of every cohort row (null without enrollment)."""
+    feats = enrollment_lookback(enrollment, params)
+    out = cohort.select(*KEYS).join(feats, list(KEYS), "left")
+    return out.select(*KEYS, *[finite_or_null(F.col(f)).alias(f) for f in ENROLLMENT_FEATURES])
+
+
+def enrollment_lookback(enrollment: DataFrame, params: PanelParams = DEFAULT_PANEL) -> DataFrame:
+    """The five enrollment look-back features of every (entity, as-of year) with enrollment rows."""
     cols = ["total_enrollment", "undergrad_enrollment"]
     rows = explode_to_as_of(
         _clean_inputs(enrollment.select("unitid", "year", *cols), cols),
         params.all_as_of, params.lookback)
-    rows = rows.join(cohort.select(*KEYS), list(KEYS), "left_semi")
     agg = rows.groupBy(*KEYS).agg(
         last_value("total_enrollment").alias("total_enrollment__last"),
         last_value("undergrad_enrollment").alias("undergrad_enrollment__last"),
         slope("total_enrollment").alias("total_enrollment__slope"),
         *pct_change_parts("total_enrollment"),
     )
-    feats = agg.select(
+    return agg.select(
         *KEYS, "total_enrollment__last", "undergrad_enrollment__last",
         "total_enrollment__slope",
         pct_change("total_enrollment").alias("total_enrollment__pct3"),
         safe_div("undergrad_enrollment__last", "total_enrollment__last").alias("undergrad_share__last"),
     )
-    out = cohort.select(*KEYS).join(feats, list(KEYS), "left")
-    return out.select(*KEYS, *[finite_or_null(F.col(f)).alias(f) for f in ENROLLMENT_FEATURES])
 
 
 def per_capita(finance: DataFrame, enrollment: DataFrame) -> DataFrame:
@@ -102,11 +110,12 @@ def per_capita_columns():
 def feature_matrix(model_ready: DataFrame, enrollment: DataFrame, cohort: DataFrame,
                    params: PanelParams = DEFAULT_PANEL, with_label: bool = True) -> DataFrame:
     """Cohort rows with the 37 features in matrix order (and the label, when asked)."""
-    fin = finance_features(model_ready, cohort, params)
-    enr = enrollment_features(enrollment, cohort, params)
+    fin = finance_lookback(model_ready, params)
+    enr = enrollment_lookback(enrollment, params)
     base = cohort.select(*KEYS, *(["label"] if with_label else []))
     j = base.join(fin, list(KEYS), "inner").join(enr, list(KEYS), "left")
-    cols = [*KEYS, *FINANCE_FEATURES, *ENROLLMENT_FEATURES, *per_capita_columns()]
+    cols = [*KEYS, *FINANCE_FEATURES,
+            *[finite_or_null(F.col(f)).alias(f) for f in ENROLLMENT_FEATURES], *per_capita_columns()]
     if with_label:
         cols.append("label")
     return j.select(*cols)

@@ -497,3 +497,35 @@ def backtest_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exits caught in the top 25, 50, 100 and 200 of the model-ranked 2019 list."""
     from exitwatch.plans import watchlists
     return watchlists.backtest_capture(watchlists.backtest_watchlist(_run(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- batch upsert
+
+def finance_panel_upsert(spark: SparkSession, data_dir: str,
+                         cutoff: str = "2020-01-01 00:00:00") -> DataFrame:
+    """Panel of filings before ``cutoff`` written as a table, then later filings merged into it.
+
+    The merge replaces an entity-year only with a later submission and touches
+    only the year partitions the batch contains.  The same batch is applied a
+    second time to show the merge is a no-op on rerun; the result equals the
+    panel built from all filings at once.
+    """
+    from exitwatch.streaming.ingest import (
+        FINANCE_STORE_SCHEMA, finance_panel_from_store, latest_raw, read_finance_store,
+    )
+    from exitwatch.streaming.upsert import upsert_partitions
+    from exitwatch.sources.workspace import table_path
+
+    p = Pipeline(spark, data_dir)
+    keyed, rejected = panels.split_null_keys(p.filings, ("unitid", "year"))
+    write_table(rejected, "finance_upsert_quarantine")
+    at = F.col("submitted_at") < F.lit(cutoff).cast("timestamp_ntz")
+    store = table_path(spark, "finance_panel_store")
+    staging = f"{store}_staging"
+    latest_raw(keyed.where(at)).write.partitionBy("year").parquet(store)
+    batch = latest_raw(keyed.where(~at))
+    for attempt in range(2):
+        # The batch keeps its id, so the second application reuses the staged merge.
+        upsert_partitions(batch, f"after-{cutoff[:10]}", store, staging, FINANCE_STORE_SCHEMA,
+                          "year", latest_raw)
+    return finance_panel_from_store(read_finance_store(spark, store))

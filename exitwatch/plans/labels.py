@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exitwatch.config import DEFAULT_PANEL, PanelParams
-from exitwatch.plans.directory import excluded_entities, exit_signals
+from exitwatch.plans.directory import excluded_classes, exit_signals
 from exitwatch.plans.panels import MODEL_READY_COLUMNS
 
 LABELED_EXTRA = ("instnm", "stabbr", "control", "sector", "act", "closed", "closed_date",
@@ -70,7 +70,7 @@ def exit_years(model_ready: DataFrame, current: DataFrame,
     entity, then joined with the directory.
     """
     entities = panel_entity_years(model_ready)
-    excluded = excluded_entities(entities.select("unitid"), current, params)
+    excluded = excluded_classes(current, params)
     signals = exit_signals(current).select("unitid", "closed", "closed_date")
     j = (entities.join(excluded.select("unitid"), "unitid", "left_anti")
                  .join(signals, "unitid", "left"))
