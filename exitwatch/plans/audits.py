@@ -17,7 +17,7 @@ from exitwatch.config import (
     REPORTED_CODES,
 )
 from exitwatch.functions import cell_kind, is_reported, parse_number
-from exitwatch.operators.quantiles import approx_quantiles, exact_quantiles
+from exitwatch.operators.quantiles import approx_quantiles, exact_quantile_table
 
 
 def unpivot(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name: str = "field",
@@ -242,15 +242,21 @@ def measure_summary(model_ready: DataFrame, approximate: bool = False,
     """count, mean, sample std, min, quartiles, max of each model-ready measure."""
     cols = list(MODEL_READY_MEASURES)
     long = unpivot(model_ready.select(*cols), [], cols, "measure", "v")
-    q = (approx_quantiles("v", [0.25, 0.5, 0.75], accuracy) if approximate
-         else exact_quantiles("v", [0.25, 0.5, 0.75]))
-    agg = long.groupBy("measure").agg(
+    moments = long.groupBy("measure").agg(
         F.count("v").alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), q.alias("q"), F.max("v").alias("max"))
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    if approximate:
+        q = long.groupBy("measure").agg(approx_quantiles("v", [0.25, 0.5, 0.75], accuracy).alias("q"))
+    else:
+        # Exact quantiles by bracketing: no group's values are ever held in one task.
+        q = (exact_quantile_table(long, ["measure"], "v", [0.25, 0.5, 0.75])
+             .groupBy("measure").agg(F.sort_array(F.collect_list(F.struct("p", "q"))).alias("_q"))
+             .select("measure", F.transform("_q", lambda x: x["q"]).alias("q")))
+    agg = moments.join(q, "measure", "left")
     order = F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("measure"))
     return agg.select("measure", "n", "mean", F.when(F.col("n") >= 2, F.col("std")).alias("std"),
-                      "min", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
-                      F.col("q")[2].alias("q75"), "max").orderBy(order)
+                      "min", F.get("q", 0).alias("q25"), F.get("q", 1).alias("q50"),
+                      F.get("q", 2).alias("q75"), "max").orderBy(order)
 
 
 def approx_measure_quartiles(model_ready: DataFrame, accuracy: int = 10000) -> DataFrame:

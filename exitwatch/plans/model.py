@@ -37,11 +37,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from exitwatch.config import DEFAULT_MODEL, MATRIX_FEATURES, ModelParams
+from exitwatch.operators.quantiles import exact_quantile_table
 from exitwatch.operators.ranking import global_rank
 from exitwatch.operators.treeshap import leaves_of_tree, shap_values
 from exitwatch.plans.pipeline import Pipeline
 from exitwatch.plans.scoring import apply_isotonic, fit_isotonic
-from exitwatch.sources.workspace import shared_dir
+from exitwatch.sources.workspace import shared_dir, ship_package
 
 log = logging.getLogger("exitwatch")
 
@@ -94,8 +95,10 @@ def preprocessing_stats(matrix: DataFrame, fold_col: str = "fold",
     folds = F.filter(F.array(*[F.lit(f) for f in range(k)]), lambda f: f != F.col(fold_col))
     rows = matrix.select(F.explode(folds).alias("fold"), *features)
     long = rows.unpivot(["fold"], list(features), "feature", "v")
-    med = long.groupBy("fold", "feature").agg(F.percentile("v", 0.5).alias("median"))
-    filled = (long.join(F.broadcast(med), ["fold", "feature"])
+    med = (exact_quantile_table(long, ["fold", "feature"], "v", [0.5])
+           .select("fold", "feature", F.col("q").alias("median")))
+    # One median per (fold, feature): a table bounded by folds x features.
+    filled = (long.join(F.broadcast(med), ["fold", "feature"], "left")
                   .withColumn("x", F.coalesce("v", "median")))
     spread = filled.groupBy("fold", "feature").agg(F.first("median").alias("median"),
                                                    F.avg("x").alias("mean"),
@@ -331,6 +334,7 @@ class ModelRun:
     def attributions(self, rows: DataFrame) -> DataFrame:
         """Long table (unitid, as_of_year, feature, attribution, base_value) for ``rows``."""
         leaves, base = self.tree_leaves
+        ship_package(self.p.spark)
         sc = self.p.spark.sparkContext
         shared = sc.broadcast(leaves)
         names = list(MATRIX_FEATURES)

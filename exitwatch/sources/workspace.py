@@ -19,26 +19,29 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job tables.
+    """The shared folder for checkpoints, job tables and saved models.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  A
-    local session without one gets a new folder; a cluster session without one
-    is an error, since a machine-local folder would not survive the loss of an
-    executor.
+    This is the folder named by ``spark.checkpoint.dir`` (Spark itself puts
+    each application's RDD checkpoints in a subfolder of it).  Without the
+    setting, the parent of a checkpoint folder set on the context is used.  A
+    local session with neither gets a new folder; a cluster session with
+    neither is an error, since a machine-local folder would not survive the
+    loss of an executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/").rsplit("/", 1)[0]
     if not _is_local(spark):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     fresh = tempfile.mkdtemp(prefix="exitwatch-")
     sc.setCheckpointDir(fresh)
-    return sc.getCheckpointDir().rstrip("/")
+    return fresh
 
 
 def table_path(spark: SparkSession, name: str) -> str:
@@ -59,3 +62,40 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors' Python workers.
+
+    Python code that runs inside tasks (``mapInPandas`` kernels) imports the
+    package there.  Once per application the package is zipped in memory,
+    written to the shared folder and added with ``addPyFile``.
+    """
+    import io
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    package_dir = os.path.dirname(root)
+    base = os.path.dirname(package_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, base))
+    target = f"{shared_dir(spark)}/code-{uuid.uuid4().hex[:12]}/{os.path.basename(package_dir)}.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -118,3 +118,19 @@ def test_approx_deciles_move_only_at_edges(spark):
     ordered = a.dropna().sort_values("s")["decile"].to_numpy()
     assert (np.diff(ordered) >= 0).all()
     assert (a.join(e, rsuffix="_e").eval("abs(decile - decile_e)").dropna() <= 1).all()
+
+
+@pytest.mark.parametrize("accuracy", [200, 100000])
+def test_bracketed_quantiles_are_exact(spark, accuracy):
+    from exitwatch.operators.quantiles import exact_quantile_table
+    rng = np.random.default_rng(0)
+    n = 20000
+    v = np.where(rng.random(n) < 0.33, 5.0, rng.normal(size=n).round(3))
+    pdf = pd.DataFrame({"g": rng.integers(0, 3, n), "v": v})
+    df = spark.createDataFrame(pdf)
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = exact_quantile_table(df, ["g"], "v", probs, accuracy).toPandas()
+    assert len(got) == 3 * len(probs)
+    for _, r in got.iterrows():
+        expected = np.quantile(pdf.loc[pdf.g == r.g, "v"].to_numpy(), r.p)
+        assert math.isclose(r.q, expected, abs_tol=1e-9), (r.g, r.p, r.q, expected)
