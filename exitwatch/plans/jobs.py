@@ -393,14 +393,15 @@ def top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked report watchlist of the scored 2019 cohort, written as a headed CSV file."""
     p = Pipeline(spark, data_dir)
-    report_df = scoring.report_watchlist(p, scoring.scored_cohort(p))
-    return write_csv_report(report_df, "report_watchlist")
+    rows = scoring.scored_cohort_with_context(p)
+    return write_csv_report(scoring.report_watchlist(p, rows, rows), "report_watchlist")
 
 
 def watchlist_display(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 50 report rows formatted for reading."""
     p = Pipeline(spark, data_dir)
-    return scoring.watchlist_display(scoring.report_watchlist(p, scoring.scored_cohort(p)))
+    rows = scoring.scored_cohort_with_context(p)
+    return scoring.watchlist_display(scoring.report_watchlist(p, rows, rows))
 
 
 # ---------------------------------------------------------------- model

@@ -19,6 +19,7 @@ from exitwatch.operators.quantiles import quantile_buckets
 from exitwatch.operators.ranking import global_rank, ordered_totals
 from exitwatch.plans.directory import merge_snapshots
 from exitwatch.plans.pipeline import Pipeline
+from exitwatch.sources.workspace import cut_lineage
 
 
 def stand_in_score(revenue_pct: str = "f2d16__pct3"):
@@ -28,14 +29,25 @@ def stand_in_score(revenue_pct: str = "f2d16__pct3"):
 
 
 def scored_cohort(p: Pipeline, as_of: int | None = None) -> DataFrame:
-    """Cohort rows of one as-of year with the stand-in score: (unitid, as_of_year, s, y)."""
+    """Cohort rows of one as-of year with the stand-in score: (unitid, as_of_year, s, y).
+
+    The scored rows are materialised once (a reliable checkpoint), since the
+    ranking and quantile queries read them more than once.
+    """
     year = as_of or p.params.backtest_as_of
     feats = p.finance_features.where(F.col("as_of_year") == year)
     cohort = p.cohort.where(F.col("as_of_year") == year)
-    return (cohort.join(feats.select("unitid", "as_of_year", "f2d16__pct3"),
-                        ["unitid", "as_of_year"], "inner")
-                  .select("unitid", "as_of_year", stand_in_score().alias("s"),
-                          F.col("label").alias("y")))
+    return cut_lineage(cohort.join(feats.select("unitid", "as_of_year", "f2d16__pct3"),
+                                   ["unitid", "as_of_year"], "inner")
+                       .select("unitid", "as_of_year", stand_in_score().alias("s"),
+                               F.col("label").alias("y")))
+
+
+def scored_cohort_with_context(p: Pipeline, as_of: int | None = None) -> DataFrame:
+    """The scored cohort together with its 37 features, materialised once."""
+    year = as_of or p.params.backtest_as_of
+    rows = p.all_features.where(F.col("as_of_year") == year)
+    return cut_lineage(rows.select("*", stand_in_score().alias("s"), F.col("label").alias("y")))
 
 
 def _with_totals(df: DataFrame, y: str = "y") -> DataFrame:
@@ -160,20 +172,20 @@ REPORT_COLUMNS = ("rank", "unitid", "instnm", "stabbr", "risk_score", "risk_band
                   "endowment_per_student")
 
 
-def report_watchlist(p: Pipeline, scored: DataFrame) -> DataFrame:
+def report_watchlist(p: Pipeline, scored: DataFrame, context: DataFrame | None = None) -> DataFrame:
     """Ranked report rows: fallback names, a risk band, five indicators and the outcome.
 
     ``scored`` is (unitid, as_of_year, s, y); only the score source changes
-    risk_score, rank and band.
+    risk_score, rank and band.  ``context`` holds the cohort's features (by
+    default the pipeline's feature rows).
     """
-    ranked = rank_scored(scored, "s")
+    ranked = rank_scored(scored.select("unitid", "as_of_year", "s", "y"), "s")
     names = merge_snapshots(p.current, p.legacy).select("unitid", "instnm", "stabbr")
     keys = ["unitid", "as_of_year"]
-    fin = p.finance_features.select(*keys, "operating_margin__last", "f2d16__pct3",
-                                    "tuition_dependence", "endowment_eoy__last", "f2d16__last",
-                                    "f2d01__last")
-    enr = p.enrollment_features.select(*keys, "total_enrollment__pct3", "total_enrollment__last")
-    j = (ranked.join(fin, keys, "left").join(enr, keys, "left").join(names, "unitid", "left"))
+    ctx = (context if context is not None else p.all_features).select(
+        *keys, "operating_margin__last", "f2d16__pct3", "tuition_dependence",
+        "endowment_eoy__last", "total_enrollment__pct3", "total_enrollment__last")
+    j = ranked.join(ctx, keys, "left").join(names, "unitid", "left")
     n = F.col("total_enrollment__last")
     return j.select(
         F.col("rank").cast("long").alias("rank"), "unitid", "instnm", "stabbr",
