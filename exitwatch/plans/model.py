@@ -208,10 +208,11 @@ class ModelRun:
     the same input (in this or another session) load them instead of refitting.
     """
 
-    def __init__(self, p: Pipeline, params: ModelParams = DEFAULT_MODEL):
+    def __init__(self, p: Pipeline, params: ModelParams = DEFAULT_MODEL, fingerprint: str | None = None):
         self.p = p
         self.params = params
-        self.root = f"{shared_dir(p.spark)}/models/{input_fingerprint(p, params)}"
+        key = fingerprint or input_fingerprint(p, params)
+        self.root = f"{shared_dir(p.spark)}/models/{key}"
 
     def _saved(self, name: str) -> str:
         return f"{self.root}/{name}"
