@@ -512,7 +512,8 @@ def finance_panel_upsert(spark: SparkSession, data_dir: str,
     panel built from all filings at once.
     """
     from exitwatch.streaming.ingest import (
-        FINANCE_STORE_SCHEMA, finance_panel_from_store, latest_raw, read_finance_store,
+        FINANCE_STORE_SCHEMA, STORE_PARTITIONS, finance_panel_from_store, latest_raw,
+        read_finance_store,
     )
     from exitwatch.streaming.upsert import upsert_partitions
     from exitwatch.sources.workspace import table_path
@@ -523,10 +524,10 @@ def finance_panel_upsert(spark: SparkSession, data_dir: str,
     at = F.col("submitted_at") < F.lit(cutoff).cast("timestamp_ntz")
     store = table_path(spark, "finance_panel_store")
     staging = f"{store}_staging"
-    latest_raw(keyed.where(at)).write.partitionBy("year").parquet(store)
+    latest_raw(keyed.where(at)).write.partitionBy(*STORE_PARTITIONS).parquet(store)
     batch = latest_raw(keyed.where(~at))
     for attempt in range(2):
         # The batch keeps its id, so the second application reuses the staged merge.
         upsert_partitions(batch, f"after-{cutoff[:10]}", store, staging, FINANCE_STORE_SCHEMA,
-                          "year", latest_raw)
+                          STORE_PARTITIONS, latest_raw)
     return finance_panel_from_store(read_finance_store(spark, store))

@@ -21,15 +21,18 @@ from exitwatch.config import DEFAULT_PANEL, FINANCE_FEATURES, PanelParams
 from exitwatch.plans import features, labels, panels
 from exitwatch.sources.tables import FINANCE_FILINGS_SCHEMA
 from exitwatch.streaming.ingest import (
-    FINANCE_STORE_SCHEMA, finance_panel_from_store, latest_raw, read_finance_store,
+    FINANCE_STORE_SCHEMA, STORE_PARTITIONS, finance_panel_from_store, latest_raw, read_finance_store,
 )
-from exitwatch.streaming.upsert import path_exists, replace_entities, upsert_partitions
+from exitwatch.streaming.upsert import entity_bucket, path_exists, replace_entities, upsert_partitions
 
 log = logging.getLogger("exitwatch")
 
 FEATURE_SCHEMA = T.StructType(
     [T.StructField("unitid", T.LongType()), T.StructField("as_of_year", T.IntegerType())]
-    + [T.StructField(f, T.DoubleType()) for f in FINANCE_FEATURES])
+    + [T.StructField(f, T.DoubleType()) for f in FINANCE_FEATURES]
+    + [T.StructField("bucket", T.IntegerType())])
+FEATURE_PARTITIONS = ("as_of_year", "bucket")
+FEATURE_COLUMNS = ("unitid", "as_of_year", *FINANCE_FEATURES)
 
 
 def entity_features(store: DataFrame, current: DataFrame, params: PanelParams = DEFAULT_PANEL) -> DataFrame:
@@ -37,7 +40,8 @@ def entity_features(store: DataFrame, current: DataFrame, params: PanelParams =
     model_ready = panels.model_ready_panel(finance_panel_from_store(store))
     exits = labels.exit_years(model_ready, current, params)
     cohort = labels.cohort_labels(model_ready, exits, params)
-    return features.finance_features(model_ready, cohort, params)
+    return (features.finance_features(model_ready, cohort, params)
+            .withColumn("bucket", entity_bucket("unitid")))
 
 
 def refresh_features(spark: SparkSession, source_dir: str, current: DataFrame, store_dir: str,
@@ -50,13 +54,13 @@ def refresh_features(spark: SparkSession, source_dir: str, current: DataFrame, s
     def refresh(batch: DataFrame, epoch_id: int) -> None:
         keyed = batch.where(F.col("unitid").isNotNull() & F.col("year").isNotNull())
         upsert_partitions(latest_raw(keyed), epoch_id, store_dir, f"{checkpoint_dir}/panel_staging",
-                          FINANCE_STORE_SCHEMA, "year", latest_raw)
+                          FINANCE_STORE_SCHEMA, STORE_PARTITIONS, latest_raw)
         touched = keyed.select("unitid").distinct()
         history = read_finance_store(spark, store_dir).join(touched, "unitid", "left_semi")
         fresh = entity_features(history, current, params)
         parts = replace_entities(fresh, touched, epoch_id, table_dir,
-                                 f"{checkpoint_dir}/feature_staging", FEATURE_SCHEMA, "as_of_year")
-        log.info("feature batch %d rewrote as-of years %s", epoch_id, sorted(parts))
+                                 f"{checkpoint_dir}/feature_staging", FEATURE_SCHEMA, FEATURE_PARTITIONS)
+        log.info("feature batch %d rewrote %d (as-of year, bucket) partitions", epoch_id, len(parts))
 
     q = (stream.writeStream.foreachBatch(refresh)
          .option("checkpointLocation", f"{checkpoint_dir}/stream"))
@@ -69,5 +73,5 @@ def refresh_features(spark: SparkSession, source_dir: str, current: DataFrame, s
 
 def read_features(spark: SparkSession, table_dir: str) -> DataFrame:
     if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], FEATURE_SCHEMA)
-    return spark.read.schema(FEATURE_SCHEMA).parquet(table_dir).select(*FEATURE_SCHEMA.fieldNames())
+        return spark.createDataFrame([], FEATURE_SCHEMA).select(*FEATURE_COLUMNS)
+    return spark.read.schema(FEATURE_SCHEMA).parquet(table_dir).select(*FEATURE_COLUMNS)

@@ -26,20 +26,24 @@ from exitwatch.plans.panels import (
     split_null_keys,
 )
 from exitwatch.sources.tables import ENROLLMENT_COUNTS_SCHEMA, FINANCE_FILINGS_SCHEMA
-from exitwatch.streaming.upsert import path_exists, upsert_partitions
+from exitwatch.streaming.upsert import entity_bucket, path_exists, upsert_partitions
 
 log = logging.getLogger("exitwatch")
 
 _RAW_VALUES = [*FINANCE_MEASURES, ENDOWMENT_INDICATOR, *FINANCE_FLAGS]
-# Stored form of the finance panel: the winning raw row per key (needed to merge later arrivals).
+# Stored form of the finance panel: the winning raw row per key (needed to merge later
+# arrivals), partitioned by year and entity bucket.
 FINANCE_STORE_SCHEMA = T.StructType(
     [FINANCE_FILINGS_SCHEMA[c] for c in ("unitid", "year", "submitted_at")]
-    + [FINANCE_FILINGS_SCHEMA[c] for c in _RAW_VALUES])
+    + [FINANCE_FILINGS_SCHEMA[c] for c in _RAW_VALUES]
+    + [T.StructField("bucket", T.IntegerType())])
+STORE_PARTITIONS = ("year", "bucket")
 
 
 def latest_raw(df: DataFrame) -> DataFrame:
     """One stored row per (unitid, year): the latest submission (ties: greatest row)."""
-    return latest_per_key(df, ["unitid", "year"], "submitted_at", _RAW_VALUES)
+    latest = latest_per_key(df, ["unitid", "year"], "submitted_at", _RAW_VALUES)
+    return latest.withColumn("bucket", entity_bucket("unitid"))
 
 
 def finance_panel_from_store(store: DataFrame) -> DataFrame:
@@ -73,8 +77,8 @@ def ingest_finance(spark: SparkSession, source_dir: str, table_dir: str, checkpo
         keyed, rejected = split_null_keys(batch, ("unitid", "year"))
         rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={epoch_id}")
         touched = upsert_partitions(latest_raw(keyed), epoch_id, table_dir, staging,
-                                    FINANCE_STORE_SCHEMA, "year", latest_raw)
-        log.info("finance batch %d merged into years %s", epoch_id, sorted(touched))
+                                    FINANCE_STORE_SCHEMA, STORE_PARTITIONS, latest_raw)
+        log.info("finance batch %d merged into %d (year, bucket) partitions", epoch_id, len(touched))
 
     return _run(stream.writeStream.foreachBatch(upsert), available_now, max_files_per_trigger,
                 f"{checkpoint_dir}/stream")
@@ -98,6 +102,7 @@ ENROLLMENT_STORE_SCHEMA = T.StructType([
     T.StructField("total_pick", T.StructType([
         T.StructField("no_value", T.BooleanType()), T.StructField("value", T.DoubleType()),
         T.StructField("no_flag", T.BooleanType()), T.StructField("flag", T.StringType())])),
+    T.StructField("bucket", T.IntegerType()),
 ])
 
 
@@ -111,7 +116,7 @@ def enrollment_partials(counts: DataFrame) -> DataFrame:
         F.min(F.when(lvl == 1, v)).alias("total_enrollment"),
         F.min(F.when(lvl == 2, v)).alias("undergrad_enrollment"),
         F.min(F.when(lvl == 4, v)).alias("grad_enrollment"),
-        F.min(pick).alias("total_pick"))
+        F.min(pick).alias("total_pick")).withColumn("bucket", entity_bucket("unitid"))
 
 
 def merge_enrollment_partials(df: DataFrame) -> DataFrame:
@@ -120,7 +125,7 @@ def merge_enrollment_partials(df: DataFrame) -> DataFrame:
         F.min("total_enrollment").alias("total_enrollment"),
         F.min("undergrad_enrollment").alias("undergrad_enrollment"),
         F.min("grad_enrollment").alias("grad_enrollment"),
-        F.min("total_pick").alias("total_pick"))
+        F.min("total_pick").alias("total_pick")).withColumn("bucket", entity_bucket("unitid"))
 
 
 def enrollment_panel_from_store(store: DataFrame) -> DataFrame:
@@ -141,8 +146,8 @@ def ingest_enrollment(spark: SparkSession, source_dir: str, table_dir: str, chec
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         touched = upsert_partitions(enrollment_partials(batch), epoch_id, table_dir, staging,
-                                    ENROLLMENT_STORE_SCHEMA, "year", merge_enrollment_partials)
-        log.info("enrollment batch %d merged into years %s", epoch_id, sorted(touched))
+                                    ENROLLMENT_STORE_SCHEMA, STORE_PARTITIONS, merge_enrollment_partials)
+        log.info("enrollment batch %d merged into %d (year, bucket) partitions", epoch_id, len(touched))
 
     return _run(stream.writeStream.foreachBatch(upsert), available_now, max_files_per_trigger,
                 f"{checkpoint_dir}/stream")

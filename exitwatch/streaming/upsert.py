@@ -1,23 +1,34 @@
-"""Key-wise upserts of micro-batches into a Parquet table partitioned by a column.
+"""Key-wise upserts of micro-batches into a partitioned Parquet table.
 
 Without a transactional table format, a micro-batch is merged into the
-partitions it touches: the touched partitions of the table are read (Parquet
+partitions it touches: those partitions of the table are read (Parquet
 partition pruning), combined with the batch by a key-wise ``combine`` plan and
-written back with dynamic partition overwrite, which replaces only those
-partitions.  The merged rows are first written to a staging folder named by
-the batch id; a replayed batch after a failure finds its complete staging
-output and only repeats the overwrite, so no batch is lost or applied twice,
-and nothing is read from a partition while it is being replaced.
+written back with dynamic partition overwrite, which replaces only them.
+Tables are partitioned by a period column and a hash bucket of the entity, so
+a batch of late revisions for a few entities rewrites a few small partitions,
+not whole years.
+
+The merged rows are first written to a staging folder named by the batch id;
+a replayed batch after a failure finds its complete staging output and only
+repeats the overwrite, so no batch is lost or applied twice, and nothing is
+read from a partition while it is being replaced.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BUCKETS = 32
+
+
+def entity_bucket(key: str = "unitid", buckets: int = BUCKETS) -> Column:
+    """Stable hash bucket of an entity key, used as a partition column."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -30,42 +41,54 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def read_partitions(spark: SparkSession, table_dir: str, schema: T.StructType, part_col: str,
-                    values: list) -> DataFrame:
-    """Rows of the given partitions (empty when the table does not exist yet)."""
-    if not path_exists(spark, table_dir):
+def _partitions(df: DataFrame, part_cols: Sequence[str]) -> DataFrame:
+    return df.select(*part_cols).distinct()
+
+
+def read_partitions(spark: SparkSession, table_dir: str, schema: T.StructType,
+                    part_cols: Sequence[str], touched: list) -> DataFrame:
+    """Rows of the touched partitions (empty when the table does not exist yet)."""
+    if not path_exists(spark, table_dir) or not touched:
         return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema).parquet(table_dir)
-                 .where(F.col(part_col).isin(*values)).select(*schema.fieldNames()))
+    df = spark.read.schema(schema).parquet(table_dir)
+    for i, c in enumerate(part_cols):
+        df = df.where(F.col(c).isin(*sorted({t[i] for t in touched})))   # pruned at listing time
+    pairs = spark.createDataFrame(touched, T.StructType([schema[c] for c in part_cols]))
+    return df.join(F.broadcast(pairs), list(part_cols), "left_semi").select(*schema.fieldNames())
 
 
-def upsert_partitions(batch: DataFrame, epoch_id: int, table_dir: str, staging_root: str,
-                      schema: T.StructType, part_col: str,
+def _overwrite_from_stage(spark: SparkSession, stage: str, table_dir: str, schema: T.StructType,
+                          part_cols: Sequence[str]) -> list:
+    staged = spark.read.schema(schema).parquet(stage)
+    touched = [tuple(r) for r in _partitions(staged, part_cols).collect()]
+    if touched:
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(*part_cols).parquet(table_dir))
+    return touched
+
+
+def upsert_partitions(batch: DataFrame, epoch_id, table_dir: str, staging_root: str,
+                      schema: T.StructType, part_cols: Sequence[str],
                       combine: Callable[[DataFrame], DataFrame]) -> list:
-    """Merge ``batch`` (rows in ``schema``) into ``table_dir`` and return the touched partitions.
+    """Merge ``batch`` (rows in ``schema``) into ``table_dir``; return the touched partitions.
 
     ``combine`` turns the union of stored and new rows into one row per key.
+    The touched partition list is small (periods x buckets) and is collected.
     """
     spark = batch.sparkSession
     stage = f"{staging_root}/batch={epoch_id}"
     if not path_exists(spark, f"{stage}/_SUCCESS"):
-        # The touched partitions: a small list of distinct partition values.
-        values = [r[0] for r in batch.select(part_col).distinct().collect()]
-        if not values:
+        touched = [tuple(r) for r in _partitions(batch, part_cols).collect()]
+        if not touched:
             return []
-        stored = read_partitions(spark, table_dir, schema, part_col, values)
+        stored = read_partitions(spark, table_dir, schema, part_cols, touched)
         merged = combine(stored.unionByName(batch.select(*schema.fieldNames())))
         merged.select(*schema.fieldNames()).write.mode("overwrite").parquet(stage)
-    staged = spark.read.schema(schema).parquet(stage)
-    values = [r[0] for r in staged.select(part_col).distinct().collect()]
-    if values:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(part_col).parquet(table_dir))
-    return values
+    return _overwrite_from_stage(spark, stage, table_dir, schema, part_cols)
 
 
-def replace_entities(new_rows: DataFrame, entities: DataFrame, epoch_id: int, table_dir: str,
-                     staging_root: str, schema: T.StructType, part_col: str,
+def replace_entities(new_rows: DataFrame, entities: DataFrame, epoch_id, table_dir: str,
+                     staging_root: str, schema: T.StructType, part_cols: Sequence[str],
                      key: str = "unitid") -> list:
     """Replace every stored row of ``entities`` by ``new_rows``; other rows stay as they were.
 
@@ -79,15 +102,11 @@ def replace_entities(new_rows: DataFrame, entities: DataFrame, epoch_id: int, ta
             stored = spark.read.schema(schema).parquet(table_dir).select(*schema.fieldNames())
         else:
             stored = spark.createDataFrame([], schema)
-        old_parts = stored.join(ents, key, "left_semi").select(part_col)
-        values = [r[0] for r in old_parts.union(new_rows.select(part_col)).distinct().collect()]
-        if not values:
+        old = stored.join(ents, key, "left_semi")
+        touched = [tuple(r) for r in _partitions(old.unionByName(new_rows.select(*schema.fieldNames())),
+                                                 part_cols).collect()]
+        if not touched:
             return []
-        kept = stored.where(F.col(part_col).isin(*values)).join(ents, key, "left_anti")
+        kept = read_partitions(spark, table_dir, schema, part_cols, touched).join(ents, key, "left_anti")
         kept.unionByName(new_rows.select(*schema.fieldNames())).write.mode("overwrite").parquet(stage)
-    staged = spark.read.schema(schema).parquet(stage)
-    values = [r[0] for r in staged.select(part_col).distinct().collect()]
-    if values:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(part_col).parquet(table_dir))
-    return values
+    return _overwrite_from_stage(spark, stage, table_dir, schema, part_cols)
