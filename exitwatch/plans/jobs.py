@@ -531,3 +531,9 @@ def finance_panel_upsert(spark: SparkSession, data_dir: str,
         upsert_partitions(batch, f"after-{cutoff[:10]}", store, staging, FINANCE_STORE_SCHEMA,
                           STORE_PARTITIONS, latest_raw)
     return finance_panel_from_store(read_finance_store(spark, store))
+
+
+def calibration_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean calibrated risk against the observed exit rate per risk decile of the backtest cohort."""
+    from exitwatch.plans import watchlists
+    return watchlists.calibration_reliability(_run(spark, data_dir))
