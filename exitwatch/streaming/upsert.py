@@ -100,6 +100,10 @@ def replace_entities(new_rows: DataFrame, entities: DataFrame, epoch_id, table_d
         ents = entities.select(key).distinct()
         if path_exists(spark, table_dir):
             stored = spark.read.schema(schema).parquet(table_dir).select(*schema.fieldNames())
+            if "bucket" in part_cols:
+                # Old rows of these entities can only sit in their own buckets (at most BUCKETS values).
+                buckets = [r[0] for r in ents.select(entity_bucket(key)).distinct().collect()]
+                stored = stored.where(F.col("bucket").isin(*buckets))
         else:
             stored = spark.createDataFrame([], schema)
         old = stored.join(ents, key, "left_semi")
