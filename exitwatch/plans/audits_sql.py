@@ -66,12 +66,18 @@ SELECT k.year, count(*) AS keys, count(*) FILTER (WHERE n >= 2) AS repeated_keys
   (any_value(raw.r) - any_value(dist.d))::BIGINT AS exact_repeat_rows, any_value(raw.hot)::BIGINT AS hot_rows
 FROM per_key k JOIN dist USING (year) JOIN raw USING (year) GROUP BY k.year"""
 
+# Ties on the arrival time resolve to the smallest (first) or greatest (latest) whole row.
+_ROW = ["source_file", *FINANCE_MEASURES, ENDOWMENT_INDICATOR, *[f"x{m}" for m in FINANCE_MEASURES]]
+_ASC = ", ".join(f"{c} ASC NULLS FIRST" for c in _ROW)
+_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in _ROW)
+
 REVISION_DELTAS_SQL = f"""
 WITH keyed AS (SELECT DISTINCT * FROM finance_filings WHERE unitid IS NOT NULL),
 revised AS (SELECT unitid, year FROM keyed GROUP BY unitid, year HAVING count(*) >= 2),
 ranked AS (
-  SELECT k.*, row_number() OVER (PARTITION BY unitid, year ORDER BY submitted_at) AS rf,
-              row_number() OVER (PARTITION BY unitid, year ORDER BY submitted_at DESC) AS rl
+  SELECT k.*,
+    row_number() OVER (PARTITION BY unitid, year ORDER BY submitted_at, {_ASC}) AS rf,
+    row_number() OVER (PARTITION BY unitid, year ORDER BY submitted_at DESC, {_DESC}) AS rl
   FROM keyed k SEMI JOIN revised USING (unitid, year)),
 parsed AS (
   SELECT unitid, year, submitted_at, rf, rl,
