@@ -213,6 +213,7 @@ class ModelRun:
         self.params = params
         key = fingerprint or input_fingerprint(p, params)
         self.root = f"{shared_dir(p.spark)}/models/{key}"
+        self._lock = threading.RLock()
 
     def _saved(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -268,16 +269,29 @@ class ModelRun:
         parts = max(1, min(self.p.spark.sparkContext.defaultParallelism * 4, rows // 100_000 + 1))
         return self._gbt().fit(data.select("features", "label_d", "weight").repartition(parts))
 
-    @cached_property
+    def _fit_all(self) -> None:
+        """Fit (or load) the fold models and the final model concurrently.
+
+        Each fit is a sequence of small Spark jobs; submitting the six fits
+        from driver threads keeps the executors busy between the jobs of any
+        one fit.  Results are cached on the run and saved under its folder.
+        """
+        with self._lock:
+            if "fold_models" in self.__dict__ and "final_model" in self.__dict__:
+                return
+            m = self.matrix
+            jobs = {f"fold_{f}": (lambda f=f: self._fit(m.where(F.col("fold") != f)))
+                    for f in range(self.params.folds)}
+            jobs["final_model"] = lambda: self._fit(m)
+            with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+                done = dict(zip(jobs, pool.map(lambda kv: self._model(*kv), jobs.items())))
+            self.__dict__["fold_models"] = {f: done[f"fold_{f}"] for f in range(self.params.folds)}
+            self.__dict__["final_model"] = done["final_model"]
+
+    @property
     def fold_models(self) -> dict[int, object]:
-        folds = list(range(self.params.folds))
-        m = self.matrix
-
-        def fit(f: int):
-            return f, self._model(f"fold_{f}", lambda: self._fit(m.where(F.col("fold") != f)))
-
-        with ThreadPoolExecutor(max_workers=len(folds)) as pool:
-            return dict(pool.map(fit, folds))
+        self._fit_all()
+        return self.__dict__["fold_models"]
 
     @cached_property
     def oof(self) -> DataFrame:
@@ -294,9 +308,10 @@ class ModelRun:
             return out
         return self._table("oof_scores", build)
 
-    @cached_property
+    @property
     def final_model(self):
-        return self._model("final_model", lambda: self._fit(self.matrix))
+        self._fit_all()
+        return self.__dict__["final_model"]
 
     @cached_property
     def model_path(self) -> str:
