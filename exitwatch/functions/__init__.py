@@ -4,11 +4,12 @@ from exitwatch.functions.cells import (
     NUMERAL_PATTERN, cell_kind, is_blank, is_numeral, is_reported, parse_mdy_date,
     parse_number, parse_whole, trim_ws,
 )
+from exitwatch.functions.labels import FEATURE_LABELS, feature_label
 from exitwatch.functions.numeric import finite_or_null, round_half_away, safe_div, signed_log
 from exitwatch.functions.report import format_fixed, format_percent, format_thousands, risk_band
 
 __all__ = [
     "NUMERAL_PATTERN", "cell_kind", "is_blank", "is_numeral", "is_reported", "parse_mdy_date",
     "parse_number", "parse_whole", "trim_ws", "finite_or_null", "round_half_away", "safe_div",
-    "signed_log", "format_fixed", "format_percent", "format_thousands", "risk_band",
+    "signed_log", "FEATURE_LABELS", "feature_label", "format_fixed", "format_percent", "format_thousands", "risk_band",
 ]

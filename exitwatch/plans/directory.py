@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from exitwatch.config import DEFAULT_PANEL, PanelParams
 from exitwatch.functions import parse_mdy_date, trim_ws
+from exitwatch.operators.latest import latest_non_null_aggs
 
 EXIT_SIGNAL_COLUMNS = ("unitid", "closedat_set", "deathyr_set", "inactive", "closed",
                        "closed_date", "close_year")
@@ -59,20 +60,20 @@ DIRECTORY_MERGED_COLUMNS = ("unitid", "instnm", "stabbr", "control", "sector",
 
 
 def merge_snapshots(current: DataFrame, legacy: DataFrame) -> DataFrame:
-    """Cell-by-cell merge: the current value wins, the legacy one fills gaps, all keys survive."""
-    cur = current.select("unitid", "instnm", "stabbr", "control", "sector",
-                         F.lit(True).alias("in_current"))
-    old = legacy.select("unitid", *[F.col(x).alias(f"{x}_legacy")
-                                    for x in ("instnm", "stabbr", "control", "sector")],
-                        F.lit(True).alias("in_legacy"))
-    joined = cur.join(old, "unitid", "full")
-    return joined.select(
-        "unitid",
-        *[F.coalesce(F.col(x), F.col(f"{x}_legacy")).alias(x)
-          for x in ("instnm", "stabbr", "control", "sector")],
-        F.coalesce("in_current", F.lit(False)).alias("in_current"),
-        F.coalesce("in_legacy", F.lit(False)).alias("in_legacy"),
-    )
+    """Cell-by-cell merge: the current value wins, the legacy one fills gaps, all keys survive.
+
+    The snapshots are stacked with their recency and reduced per entity with
+    ``latest_non_null`` -- one grouped aggregation, and it extends to any number
+    of yearly snapshots.
+    """
+    attrs = ["instnm", "stabbr", "control", "sector"]
+    stacked = (current.select("unitid", *attrs, F.lit(2).alias("_recency"))
+               .unionByName(legacy.select("unitid", *attrs, F.lit(1).alias("_recency"))))
+    merged = stacked.groupBy("unitid").agg(
+        *latest_non_null_aggs("_recency", attrs),
+        F.bool_or(F.col("_recency") == 2).alias("in_current"),
+        F.bool_or(F.col("_recency") == 1).alias("in_legacy"))
+    return merged.select(*DIRECTORY_MERGED_COLUMNS)
 
 
 def snapshot_diff(current: DataFrame, legacy: DataFrame) -> DataFrame:

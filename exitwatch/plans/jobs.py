@@ -489,8 +489,12 @@ def backtest_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """2024 cohort ranked by calibrated risk, written as CSV; the first 10 rows logged."""
     from exitwatch.plans import watchlists
+    from exitwatch.functions import feature_label
     table = write_csv_report(watchlists.forward_watchlist(_run(spark, data_dir)), "forward_watchlist")
-    report("forward watchlist, top 10", table.where(F.col("rank") <= 10).orderBy("rank"))
+    top = table.where(F.col("rank") <= 10).orderBy("rank").select(
+        "rank", "unitid", "instnm", "state", "risk_score",
+        *[feature_label(f"driver_{i}").alias(f"driver_{i}") for i in (1, 2, 3)])
+    report("forward watchlist, top 10", top)
     return table
 
 

@@ -76,3 +76,12 @@ def test_half_away_rounding_of_the_stand_in_score(spark):
     got = [r.s for r in df.select(stand_in_score().alias("s")).collect()]
     assert got == [0.5, 0.5, 0.25, 0.75, 0.38]
     assert df.select(F.lit(1)).count() == 5
+
+
+def test_feature_labels_fall_back_to_the_name(spark):
+    from exitwatch.config import MATRIX_FEATURES
+    from exitwatch.functions import FEATURE_LABELS, feature_label
+    assert set(FEATURE_LABELS) == set(MATRIX_FEATURES)
+    df = spark.createDataFrame([("f2d16__pct3",), ("unknown_feature",), (None,)], "f string")
+    got = [r.l for r in df.select(feature_label("f").alias("l")).collect()]
+    assert got == ["Revenue change over the look-back", "unknown_feature", None]
