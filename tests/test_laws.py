@@ -145,3 +145,23 @@ def test_bracketed_path_without_memory_shortcut(spark):
                                in_memory_limit=0).toPandas()
     for _, r in got.iterrows():
         assert math.isclose(r.q, np.quantile(pdf.loc[pdf.g == r.g, "v"], r.p), abs_tol=1e-9)
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    folder = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        out = []
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            out.append(Pipeline(spark, folder).training_matrix.toPandas())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    from frames import assert_same_rows
+    assert_same_rows(out[0], out[1], ["unitid", "as_of_year"], rel=1e-12)
+
+
+def test_calibration_is_monotone(spark):
+    got = jobs.isotonic_calibration(spark, data_dir("sf0.01")).toPandas().sort_values(["s", "calibrated"])
+    assert (np.diff(got["calibrated"].to_numpy()) >= -1e-12).all()
+    assert got["calibrated"].between(0, 1).all()
