@@ -292,3 +292,32 @@ def panel_quality_scorecard(model_ready: DataFrame, lineage: DataFrame) -> DataF
         F.count_if(F.col("proxy_used") > 0).alias("proxy_rows"),
         F.count_if(F.col("operating_margin").isNull()).alias("null_margin_rows"),
         F.count_if(F.col("f2a03") == 0).alias("zero_liability_rows"))
+
+
+def entity_drift(features: DataFrame, cols=None, threshold: float = 3.0) -> DataFrame:
+    """Feature moves of an entity between consecutive as-of cohorts that stand out.
+
+    For every entity, feature and pair of consecutive as-of years in which the
+    entity has a row, the change is standardised by the spread of that
+    feature's changes across all entities for the same pair of years; moves
+    with |z| above ``threshold`` are listed.  The consecutive pairing is a
+    ``lag`` window per (entity, feature) -- at most one row per as-of year -- and
+    the spreads are one small row per (feature, year pair).
+    """
+    from pyspark.sql import Window
+    cols = list(cols or [c for c in features.columns if c not in ("unitid", "as_of_year", "label")])
+    long = unpivot(features.select("unitid", "as_of_year", *cols), ["unitid", "as_of_year"], cols,
+                   "feature", "to_value")
+    w = Window.partitionBy("unitid", "feature").orderBy("as_of_year")
+    pairs = (long.withColumn("from_value", F.lag("to_value").over(w))
+                 .withColumn("from_as_of", F.lag("as_of_year").over(w))
+                 .where(F.col("from_as_of").isNotNull())
+                 .withColumn("change", F.col("to_value") - F.col("from_value")))
+    spread = pairs.groupBy("feature", "from_as_of", "as_of_year").agg(
+        F.avg("change").alias("_mean"), F.stddev_samp("change").alias("_sd"))
+    z = (F.col("change") - F.col("_mean")) / F.col("_sd")
+    return (pairs.join(F.broadcast(spread), ["feature", "from_as_of", "as_of_year"])
+                 .where((F.col("_sd") > 0) & (F.abs(z) > threshold))
+                 .select("unitid", F.col("from_as_of").cast("int").alias("from_as_of"),
+                         F.col("as_of_year").alias("to_as_of"), "feature", "from_value",
+                         "to_value", "change", z.alias("z")))

@@ -541,3 +541,8 @@ def calibration_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean calibrated risk against the observed exit rate per risk decile of the backtest cohort."""
     from exitwatch.plans import watchlists
     return watchlists.calibration_reliability(_run(spark, data_dir))
+
+
+def entity_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entity feature moves between consecutive as-of cohorts more than three spreads from the norm."""
+    return audits.entity_drift(Pipeline(spark, data_dir).all_features, MATRIX_FEATURES)

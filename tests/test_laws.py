@@ -165,3 +165,26 @@ def test_calibration_is_monotone(spark):
     got = jobs.isotonic_calibration(spark, data_dir("sf0.01")).toPandas().sort_values(["s", "calibrated"])
     assert (np.diff(got["calibrated"].to_numpy()) >= -1e-12).all()
     assert got["calibrated"].between(0, 1).all()
+
+
+def test_entity_drift_matches_a_brute_force_computation(spark):
+    from exitwatch.config import MATRIX_FEATURES
+    from exitwatch.plans.audits import entity_drift
+    feats = Pipeline(spark, data_dir("sf0.01")).all_features.cache()
+    got = entity_drift(feats, MATRIX_FEATURES, threshold=2.0).toPandas()
+    pdf = feats.toPandas().melt(id_vars=["unitid", "as_of_year"], value_vars=list(MATRIX_FEATURES),
+                                var_name="feature", value_name="to_value")
+    pdf = pdf.sort_values(["unitid", "feature", "as_of_year"])
+    g = pdf.groupby(["unitid", "feature"])
+    pdf["from_value"] = g["to_value"].shift()
+    pdf["from_as_of"] = g["as_of_year"].shift()
+    pdf = pdf.dropna(subset=["from_as_of"]).copy()
+    pdf["change"] = pdf["to_value"] - pdf["from_value"]
+    stats = pdf.groupby(["feature", "from_as_of", "as_of_year"])["change"].agg(["mean", "std"]).reset_index()
+    pdf = pdf.merge(stats, on=["feature", "from_as_of", "as_of_year"])
+    pdf["z"] = (pdf["change"] - pdf["mean"]) / pdf["std"]
+    exp = pdf[(pdf["std"] > 0) & (pdf["z"].abs() > 2.0)]
+    assert len(got) == len(exp) and len(got) > 0
+    assert sorted(zip(got.unitid, got.feature, got.to_as_of)) == \
+        sorted(zip(exp.unitid, exp.feature, exp.as_of_year))
+    feats.unpersist()

@@ -1,4 +1,7 @@
-"""Worked examples of the panel, label and feature stages on rows built by the test."""
+"""Worked examples of the panel, label and feature stages on rows built by the test.
+
+All entities, names and values here are made up for the tests.
+"""
 
 from __future__ import annotations
 
