@@ -192,8 +192,14 @@ def input_fingerprint(p: Pipeline, params: ModelParams) -> str:
     for name in ("finance_filings", "enrollment_counts", "directory_current"):
         path = jvm.org.apache.hadoop.fs.Path(f"{p.data_dir.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
-        for st in fs.listStatus(path):
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        if fs.exists(path):
+            for st in fs.listStatus(path):
+                parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        else:
+            # Frames handed in directly: identify them by their plans.
+            frame = {"finance_filings": p.filings, "enrollment_counts": p.enrollment_counts,
+                     "directory_current": p.current}[name]
+            parts.append(f"{p.data_dir}:{frame.semanticHash()}")
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:20]
 
 

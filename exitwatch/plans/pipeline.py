@@ -25,6 +25,21 @@ class Pipeline:
         self.data_dir = data_dir
         self.params = params
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, filings: DataFrame, enrollment_counts: DataFrame,
+                    current: DataFrame, legacy: DataFrame | None = None,
+                    params: PanelParams = DEFAULT_PANEL, name: str = "frames") -> "Pipeline":
+        """A pipeline over raw tables already loaded (for example from yearly CSV files).
+
+        The frames must follow the declared raw schemas (``exitwatch.sources.tables``);
+        ``name`` identifies the input in saved model runs.
+        """
+        p = cls(spark, name, params)
+        p.__dict__.update(filings=filings, enrollment_counts=enrollment_counts, current=current)
+        if legacy is not None:
+            p.__dict__["legacy"] = legacy
+        return p
+
     # raw tables
     @cached_property
     def filings(self) -> DataFrame:

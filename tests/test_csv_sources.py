@@ -39,3 +39,26 @@ def test_latin1_directory_with_selected_columns(spark, tmp_path):
                         columns=["UNITID", "INSTNM", "STABBR", "CONTROL", "SECTOR"])
     got = {r.unitid: (r.instnm, r.stabbr, r.control, r.sector) for r in df.collect()}
     assert got == {1: ("Old", "VT", 2, 2), 2: ("Café", "PR", 2, None)}
+
+
+def test_pipeline_over_frames_read_from_csv(spark, tmp_path):
+    from datetime import datetime
+
+    from exitwatch.plans.pipeline import Pipeline
+    from exitwatch.sources.tables import DIRECTORY_CURRENT_SCHEMA, ENROLLMENT_COUNTS_SCHEMA
+
+    files = {}
+    for year in range(2015, 2020):
+        rows = "".join(f"{u},{100 - 5 * (year - 2015) * (u == 2)},R\n" for u in (1, 2))
+        files[year] = _write(os.path.join(tmp_path, f"f{year}.csv"), "UNITID,F2D16,XF2D16\n" + rows)
+    filings = read_period_files(spark, files, FINANCE_FILINGS_SCHEMA)
+    enrollment = spark.createDataFrame(
+        [(u, y, 1, "50", "R", datetime(y + 1, 1, 1)) for u in (1, 2) for y in range(2015, 2020)],
+        ENROLLMENT_COUNTS_SCHEMA)
+    current = spark.createDataFrame(
+        [(1, "One", "VT", 2, 2, "-2", 1, -2, "A"), (2, "Two", "VT", 2, 2, "-2", 1, -2, "A")],
+        DIRECTORY_CURRENT_SCHEMA)
+    p = Pipeline.from_frames(spark, filings, enrollment, current)
+    feats = {r.unitid: r for r in p.finance_features.where("as_of_year = 2019").collect()}
+    assert feats[1].f2d16__slope == 0.0 and feats[2].f2d16__slope == -5.0
+    assert feats[2].f2d16__pct3 == (80 - 90) / 90
