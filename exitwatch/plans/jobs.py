@@ -60,8 +60,9 @@ def enrollment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_ready_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed measures, proxies, reporting quality and ratios; written sorted by unitid, year."""
     p = Pipeline(spark, data_dir)
-    table = write_table(p.model_ready, "model_ready_panel", sort_by=["unitid", "year"])
-    return table
+    report("finance panel rows without unitid or year (dropped)", p.finance_panel.agg(
+        F.count_if(F.col("unitid").isNull() | F.col("year").isNull()).alias("dropped")))
+    return write_table(p.model_ready, "model_ready_panel", sort_by=["unitid", "year"])
 
 
 def labeled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
