@@ -126,9 +126,15 @@ def exact_quantile_table(df: DataFrame, group_cols: Sequence[str], value: str,
         *g, "_n", F.col("col.p").alias("p"),
         F.when(small | (F.col("col.p") - slack <= 0), F.col("_min")).otherwise(F.col("col.lo")).alias("lo"),
         F.when(small | (F.col("col.p") + slack >= 1), F.col("_max")).otherwise(F.col("col.hi")).alias("hi"))
-    # One small row per (group, p): broadcast to every row of its group.
-    tagged = clean.join(F.broadcast(brackets), g, "inner") if g else \
-        clean.withColumn("_k", F.lit(0)).join(F.broadcast(brackets.withColumn("_k", F.lit(0))), "_k")
+    if g:
+        # One small row per (group, p): broadcast to every row of its group.
+        tagged = clean.join(F.broadcast(brackets), g, "inner")
+    else:
+        # A single group has at most len(probs) brackets: inline them as literals.
+        rows = brackets.collect()
+        tagged = clean.select("_v", F.explode(F.array(*[
+            F.struct(F.lit(r["p"]).alias("p"), F.lit(r["lo"]).alias("lo"), F.lit(r["hi"]).alias("hi"))
+            for r in rows])).alias("_b")).select("_v", "_b.p", "_b.lo", "_b.hi")
     below = (tagged.where(F.col("_v") < F.col("lo"))
                    .groupBy(*g, "p").agg(F.count("*").alias("_below")))
     inside = (tagged.where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))

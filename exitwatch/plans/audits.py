@@ -232,9 +232,8 @@ def null_key_audit(filings: DataFrame, counts: DataFrame) -> DataFrame:
 def completeness_distribution(model_ready: DataFrame) -> DataFrame:
     """Rows per reported-field count and their share of all rows."""
     counts = model_ready.groupBy("reported_field_count").agg(F.count("*").alias("rows"))
-    total = model_ready.agg(F.count("*").alias("_all")).withColumn("_k", F.lit(0))
-    return (counts.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
-                  .select("reported_field_count", "rows", (F.col("rows") / F.col("_all")).alias("share")))
+    total = model_ready.select(F.count("*")).scalar()
+    return counts.select("reported_field_count", "rows", (F.col("rows") / total).alias("share"))
 
 
 def measure_summary(model_ready: DataFrame, approximate: bool = False,

@@ -313,12 +313,12 @@ def exit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     from exitwatch.plans.labels import entity_rollup
     roll = entity_rollup(p.labeled).agg(
         F.count("*").alias("entities"), F.count_if("in_directory").alias("matched"),
-        F.count_if("closed").alias("closed")).withColumn("_k", F.lit(0))
-    ex = p.exits.agg(
-        F.count("*").alias("remaining"),
-        F.count_if(F.col("exit_source") == "dated").alias("exits_dated"),
-        F.count_if(F.col("exit_source") == "inferred").alias("exits_inferred")).withColumn("_k", F.lit(0))
-    return roll.join(ex, "_k").drop("_k")
+        F.count_if("closed").alias("closed"))
+    ex = p.exits
+    return roll.select(
+        "*", ex.select(F.count("*")).scalar().alias("remaining"),
+        ex.select(F.count_if(F.col("exit_source") == "dated")).scalar().alias("exits_dated"),
+        ex.select(F.count_if(F.col("exit_source") == "inferred")).scalar().alias("exits_inferred"))
 
 
 def exits_by_last_year(spark: SparkSession, data_dir: str) -> DataFrame:

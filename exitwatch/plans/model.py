@@ -66,12 +66,11 @@ def class_weight_table(rows: DataFrame, fold_col: str = "fold", label: str = "la
                        k: int = DEFAULT_MODEL.folds) -> DataFrame:
     """Per held-out fold (and null for all rows): class counts of the training rows and weights."""
     per = rows.groupBy(fold_col).agg(F.count("*").alias("n"), F.sum(label).alias("pos"))
-    tot = rows.agg(F.count("*").alias("tn"), F.sum(label).alias("tpos")).withColumn("_k", F.lit(0))
-    held = (per.withColumn("_k", F.lit(0)).join(F.broadcast(tot), "_k")
-               .select(F.col(fold_col).cast("int").alias("fold"),
-                       (F.col("tn") - F.col("n")).alias("n"), (F.col("tpos") - F.col("pos")).alias("positives")))
-    allrow = tot.select(F.lit(None).cast("int").alias("fold"), F.col("tn").alias("n"),
-                        F.col("tpos").alias("positives"))
+    tn, tpos = rows.select(F.count("*")).scalar(), rows.select(F.sum(label)).scalar()
+    held = per.select(F.col(fold_col).cast("int").alias("fold"), (tn - F.col("n")).alias("n"),
+                      (tpos - F.col("pos")).alias("positives"))
+    allrow = rows.agg(F.count("*").alias("n"), F.sum(label).alias("positives")).select(
+        F.lit(None).cast("int").alias("fold"), "n", "positives")
     t = held.unionByName(allrow)
     n, pos = F.col("n"), F.col("positives")
     neg = n - pos

@@ -51,10 +51,9 @@ def scored_cohort_with_context(p: Pipeline, as_of: int | None = None) -> DataFra
 
 
 def _with_totals(df: DataFrame, y: str = "y") -> DataFrame:
-    """Attach n and positives of the whole frame (a one-row aggregate, broadcast)."""
-    totals = df.agg(F.count("*").alias("_n"), F.sum(y).alias("_pos")).withColumn("_k", F.lit(0))
-    return (df.withColumn("_k", F.lit(0))
-              .join(F.broadcast(totals), "_k", "inner").drop("_k"))
+    """Attach n and positives of the whole frame as scalar subqueries (computed once)."""
+    return df.select("*", df.select(F.count("*")).scalar().alias("_n"),
+                     df.select(F.sum(y)).scalar().alias("_pos"))
 
 
 def rank_scored(scored: DataFrame, score: str = "s") -> DataFrame:

@@ -188,3 +188,13 @@ def test_entity_drift_matches_a_brute_force_computation(spark):
     assert sorted(zip(got.unitid, got.feature, got.to_as_of)) == \
         sorted(zip(exp.unitid, exp.feature, exp.as_of_year))
     feats.unpersist()
+
+
+def test_bracketed_path_for_a_single_group(spark):
+    from exitwatch.operators.quantiles import exact_quantile_table
+    rng = np.random.default_rng(2)
+    v = rng.integers(0, 30, 3000).astype(float)
+    df = spark.createDataFrame(pd.DataFrame({"v": v}))
+    got = exact_quantile_table(df, [], "v", [0.0, 0.3, 0.5, 1.0], 100, in_memory_limit=0).toPandas()
+    for _, r in got.iterrows():
+        assert math.isclose(r.q, np.quantile(v, r.p), abs_tol=1e-9)
