@@ -162,8 +162,8 @@ def multi_cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("rows"), F.sum("label").alias("positives"),
         F.avg("label").alias("positive_rate")).orderBy("as_of_year"))
     report("entities excluded and exits found", p.exits.agg(
-        F.count_if(F.col("exit_year").isNotNull()).alias("exits_found")).crossJoin(
-        p.excluded.agg(F.count("*").alias("excluded"))))
+        F.count_if(F.col("exit_year").isNotNull()).alias("exits_found"),
+        p.excluded.select(F.count("*")).scalar().alias("excluded")))
     return table
 
 
