@@ -57,10 +57,20 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     steps.append(("forward_watchlist", write_csv_report(watchlists.forward_watchlist(run),
                                                         "forward_watchlist")))
     steps.append(("backtest_capture", write_table(watchlists.backtest_capture(backtest), "backtest_capture")))
-    report_df = scoring.report_watchlist(p, run.oof.where(F.col("as_of_year") == p.params.backtest_as_of)
-                                         .select("unitid", "as_of_year", F.col("oof_score").alias("s"),
-                                                 F.col("label").alias("y")))
-    steps.append(("report_watchlist", write_csv_report(report_df, "report_watchlist")))
+    steps.append(("calibration_reliability", write_table(watchlists.calibration_reliability(run),
+                                                         "calibration_reliability")))
+    # The report ranks the backtest cohort by the network's out-of-fold scores; the chart
+    # data (gains, deciles, histogram) and the ranking quality come from the same scores.
+    mlp = run.mlp_oof
+    steps.append(("mlp_oof_scores", mlp))
+    scored = (mlp.where(F.col("as_of_year") == p.params.backtest_as_of)
+                 .select("unitid", "as_of_year", F.col("oof_score").alias("s"), F.col("label").alias("y")))
+    steps.append(("report_watchlist", write_csv_report(scoring.report_watchlist(p, scored),
+                                                        "report_watchlist")))
+    steps.append(("cumulative_gains", write_table(scoring.cumulative_gains(scored), "cumulative_gains")))
+    steps.append(("decile_rates", write_table(scoring.decile_rates(scored), "decile_rates")))
+    steps.append(("score_histogram", write_table(scoring.score_histogram(scored), "score_histogram")))
+    steps.append(("ranking_metrics", write_table(scoring.ranking_quality(scored), "ranking_metrics")))
     steps.append(("directory_merged", write_table(directory.merge_snapshots(p.current, p.legacy),
                                                   "directory_merged")))
     counts = [(name, df.count()) for name, df in steps]   # one small count per written table
