@@ -70,3 +70,20 @@ def test_planted_signal_is_recovered_and_folds_hold_entities_whole(spark):
 def test_shuffled_labels_give_chance_auc(spark):
     r = ranking_metrics(_run(spark, shuffle=True).oof, "oof_score", "label").first()
     assert abs(r.auc - 0.5) < 0.1
+
+
+def test_attributions_run_on_the_executors_and_add_up(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    from exitwatch.plans.model import assemble
+    run = _run(spark, shuffle=False)
+    rows = run.p.all_features.where(F.col("as_of_year") == 2019).limit(50)
+    att = run.attributions(rows).groupBy("unitid", "as_of_year").agg(
+        F.sum("attribution").alias("total"), F.first("base_value").alias("base"),
+        F.count("*").alias("features"))
+    scored = (run.final_model.transform(assemble(rows))
+              .select("unitid", "as_of_year", vector_to_array("probability")[1].alias("p")))
+    j = att.join(scored, ["unitid", "as_of_year"]).toPandas()
+    assert len(j) == 50 and (j["features"] == len(MATRIX_FEATURES)).all()
+    log_odds = np.log(j["p"] / (1 - j["p"]))
+    assert np.allclose(j["base"] + j["total"], log_odds, atol=1e-6)
