@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the audits and stage counts."""
+"""Equivalent SQL (DuckDB dialect) for the audits and stage counts."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the look-back features and matrices."""
+"""Equivalent SQL (DuckDB dialect) for the look-back features and matrices."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for directory signals, labels, exits and cohorts."""
+"""Equivalent SQL (DuckDB dialect) for directory signals, labels, exits and cohorts."""
 
 from __future__ import annotations
 

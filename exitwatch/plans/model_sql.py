@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model-preparation queries with a fixed result."""
+"""Equivalent SQL (DuckDB dialect) for the model-preparation queries with a fixed result."""
 
 from __future__ import annotations
 

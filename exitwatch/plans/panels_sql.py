@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the panel stages.
+"""Equivalent SQL (DuckDB dialect) for the panel stages.
 
 Each constant is a complete query over the raw tables registered as views
 under their own names.  Tests run them on small inputs and compare the Spark

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the scored-cohort ranking and evaluation queries."""
+"""Equivalent SQL (DuckDB dialect) for the scored-cohort ranking and evaluation queries."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a reference result, as unordered row sets."""
+"""Comparison of a Spark result with an expected result, as unordered row sets."""
 
 from __future__ import annotations
 

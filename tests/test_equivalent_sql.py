@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, on the smallest scale and on the odd-rows copy."""
+"""Each job against its equivalent SQL, on the smallest scale and on the odd-rows copy."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, dataset, job, sql, keys):
+def test_job_matches_equivalent_sql(spark, dataset, job, sql, keys):
     folder = data_dir(dataset)
     actual = job(spark, folder).toPandas()
     expected = duck(folder).execute(sql).df()
