@@ -22,7 +22,13 @@ def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     """
     spark = df.sparkSession
     target = path or table_path(spark, name)
-    out = df.orderBy(*sort_by) if sort_by else df
+    out = df
+    if sort_by:
+        out = out.orderBy(*sort_by)
+    elif partition_by:
+        # Group rows by output folder and let adaptive execution size the write tasks:
+        # a large folder is split, small ones are merged, so files stay of a sensible size.
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
