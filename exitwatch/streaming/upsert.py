@@ -62,7 +62,8 @@ def _overwrite_from_stage(spark: SparkSession, stage: str, table_dir: str, schem
     staged = spark.read.schema(schema).parquet(stage)
     touched = [tuple(r) for r in _partitions(staged, part_cols).collect()]
     if touched:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (staged.hint("rebalance", *part_cols).write.mode("overwrite")
+               .option("partitionOverwriteMode", "dynamic")
                .partitionBy(*part_cols).parquet(table_dir))
     return touched
 
