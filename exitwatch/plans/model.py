@@ -2,9 +2,10 @@
 
 Everything runs as Spark jobs over the feature matrix:
 
-* ``entity_folds`` ranks entities by row count (distributed rank) and deals
-  them to folds in a snake order, so no entity spans two folds and fold row
-  totals differ by at most the largest entity's row count.
+* ``entity_folds`` gives each entity, largest first, to the fold with the
+  fewest rows so far; the pick sequence is planned from per-size counts and
+  applied through a distributed rank, so no entity spans two folds and fold
+  row totals differ by at most the largest entity's row count.
 * Trees are MLlib ``GBTClassifier`` fits, one per held-out fold plus a final
   fit on all rows.  The fold fits are submitted concurrently from driver
   threads; each is a series of Spark jobs over a written, lineage-free matrix.
@@ -38,7 +39,7 @@ from pyspark.sql import types as T
 
 from exitwatch.config import DEFAULT_MODEL, MATRIX_FEATURES, ModelParams
 from exitwatch.operators.quantiles import exact_quantile_table
-from exitwatch.operators.ranking import global_rank
+from exitwatch.operators.ranking import ordered_totals
 from exitwatch.operators.treeshap import leaves_of_tree, shap_values
 from exitwatch.plans.pipeline import Pipeline
 from exitwatch.plans.scoring import apply_isotonic, fit_isotonic
@@ -52,14 +53,70 @@ KEYS = ("unitid", "as_of_year")
 
 # ---------------------------------------------------------------- folds and weights
 
+def _greedy_class_plan(totals: list[int], size: int, count: int, k: int) -> tuple[list[int], list[int]]:
+    """Folds the greedy rule picks for ``count`` entities of ``size`` rows, as (prefix, cycle).
+
+    The rule gives each entity to the fold with the fewest rows so far (lowest
+    fold on ties).  With equal sizes the picks depend only on the folds' totals
+    relative to their minimum, a state that takes few values, so once a state
+    repeats the picks repeat with a fixed cycle.  ``totals`` is advanced past
+    all ``count`` entities.
+    """
+    seen: dict[tuple, int] = {}
+    seq: list[int] = []
+    start = None
+    while len(seq) < count:
+        low = min(totals)
+        state = tuple(x - low for x in totals)
+        if state in seen:
+            start = seen[state]
+            break
+        seen[state] = len(seq)
+        f = min(range(k), key=lambda i: (totals[i], i))
+        seq.append(f)
+        totals[f] += size
+    if start is None:
+        return seq, []
+    prefix, cycle = seq[:start], seq[start:]
+    full, part = divmod(count - len(seq), len(cycle))
+    for f in cycle:
+        totals[f] += full * size
+    for f in cycle[:part]:
+        totals[f] += size
+    return prefix, cycle
+
+
 def entity_folds(matrix: DataFrame, k: int = DEFAULT_MODEL.folds) -> DataFrame:
-    """One row per entity: its matrix rows and a fold in 0..k-1 (snake order by size)."""
+    """One row per entity: its matrix rows and a fold in 0..k-1.
+
+    Entities are taken in order of decreasing row count (then by unitid), each
+    going to the fold that holds the fewest rows so far.  The sequence of picks
+    is planned on the driver from the count of entities per row count (a table
+    with one row per distinct count, bounded by the number of as-of years) and
+    applied to each entity through its distributed rank within its size class,
+    so no entity list is ever collected.
+    """
     ents = matrix.groupBy("unitid").agg(F.count("*").cast("int").alias("rows"))
-    ranked = global_rank(ents, [F.col("rows").desc(), F.col("unitid").asc()], "_r")
-    r0 = F.col("_r") - 1
-    rnd, pos = F.floor(r0 / k), r0 % k
-    fold = F.when(rnd % 2 == 0, pos).otherwise(k - 1 - pos).cast("int")
-    return ranked.select("unitid", "rows", fold.alias("fold"))
+    classes = sorted(((r["rows"], r["count"]) for r in ents.groupBy("rows").count().collect()),
+                     reverse=True)
+    ranked = ordered_totals(ents, [F.col("unitid").asc()], (), ["rows"], "_r")
+    totals = [0] * k
+    i = F.col("_r") - 1
+    fold = None
+    for size, count in classes:
+        prefix, cycle = _greedy_class_plan(totals, size, count, k)
+        pick = None
+        if prefix:
+            pick = F.when(i < len(prefix),
+                          F.element_at(F.array(*[F.lit(f) for f in prefix]), (i + 1).cast("int")))
+        if cycle:
+            at = ((i - len(prefix)) % len(cycle) + 1).cast("int")
+            in_cycle = F.element_at(F.array(*[F.lit(f) for f in cycle]), at)
+            pick = in_cycle if pick is None else pick.otherwise(in_cycle)
+        cond = F.col("rows") == size
+        fold = F.when(cond, pick) if fold is None else fold.when(cond, pick)
+    return ranked.select("unitid", "rows", fold.cast("int").alias("fold") if fold is not None
+                         else F.lit(None).cast("int").alias("fold"))
 
 
 def class_weight_table(rows: DataFrame, fold_col: str = "fold", label: str = "label",
@@ -202,7 +259,7 @@ def input_fingerprint(p: Pipeline, params: ModelParams) -> str:
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:20]
 
 
-MODEL_LAYOUT_VERSION = "1"
+MODEL_LAYOUT_VERSION = "2"
 
 
 class ModelRun:

@@ -13,6 +13,7 @@ from conftest import data_dir
 from exitwatch.config import MODEL_READY_MEASURES
 from exitwatch.operators.metrics import ranking_metrics
 from exitwatch.operators.ranking import global_rank, ordered_totals
+from exitwatch.plans.model import _greedy_class_plan
 from exitwatch.plans import jobs
 from exitwatch.plans.model import entity_folds
 from exitwatch.plans.pipeline import Pipeline
@@ -50,6 +51,13 @@ def test_folds_keep_entities_whole_and_balanced(spark):
     assert folds["unitid"].is_unique
     totals = folds.groupby("fold")["rows"].sum()
     assert len(totals) == 5 and totals.max() - totals.min() <= 4
+    # The same picks as the one-by-one rule: largest first, to the fold with the fewest rows.
+    t, expected = [0] * 5, {}
+    for u, r in folds.sort_values(["rows", "unitid"], ascending=[False, True])[["unitid", "rows"]].itertuples(index=False):
+        f = min(range(5), key=lambda i: (t[i], i))
+        expected[u] = f
+        t[f] += r
+    assert all(expected[u] == f for u, f in zip(folds["unitid"], folds["fold"]))
     again = entity_folds(m).toPandas().sort_values("unitid").reset_index(drop=True)
     assert again.equals(folds.sort_values("unitid").reset_index(drop=True))
 
@@ -198,3 +206,22 @@ def test_bracketed_path_for_a_single_group(spark):
     got = exact_quantile_table(df, [], "v", [0.0, 0.3, 0.5, 1.0], 100, in_memory_limit=0).toPandas()
     for _, r in got.iterrows():
         assert math.isclose(r.q, np.quantile(v, r.p), abs_tol=1e-9)
+
+
+def test_greedy_fold_plan_matches_one_by_one_picks():
+    rng = np.random.default_rng(5)
+    for _ in range(500):
+        k = int(rng.choice([2, 3, 5, 7]))
+        sizes = sorted(rng.integers(1, 5, rng.integers(1, 120)).tolist(), reverse=True)
+        t, brute = [0] * k, []
+        for s in sizes:
+            f = min(range(k), key=lambda i: (t[i], i))
+            brute.append(f)
+            t[f] += s
+        totals, planned = [0] * k, []
+        for s in sorted(set(sizes), reverse=True):
+            m = sizes.count(s)
+            prefix, cycle = _greedy_class_plan(totals, s, m, k)
+            planned += [prefix[i] if i < len(prefix) else cycle[(i - len(prefix)) % len(cycle)]
+                        for i in range(m)]
+        assert planned == brute and totals == t
