@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from exitwatch.llm.tables import read, tokenizer_file
 from exitwatch.sources.workspace import ship_package
 
-#: Words whose ids a worker keeps before it starts afresh (about 200 MB).
-KEPT_WORDS = 1_000_000
+#: Words whose ids a worker keeps; beyond that, those not met lately go (about 60 MB for each half).
+KEPT_WORDS = 500_000
 #: Words: contractions, letters, digits and other symbols with a leading space, white space.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?{other}+|\s+(?!\S)|\s+"
 _NO_PAIR = 1 << 62
@@ -50,6 +50,7 @@ class ByteBpe(dict):
 
     def __init__(self, config: str):
         super().__init__()
+        self.earlier: dict[str, bytes] = {}
         spec = json.loads(config)
         model, alphabet = spec["model"], byte_alphabet()
         vocab = model["vocab"]
@@ -137,9 +138,10 @@ class ByteBpe(dict):
         return [i for i in ids if i >= 0]
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
+        if 2 * len(self) >= KEPT_WORDS:
+            self.earlier = dict(self)
             self.clear()
-        packed = self[word] = pack(self.merge(word.encode()))
+        packed = self[word] = self.earlier.pop(word, None) or pack(self.merge(word.encode()))
         return packed
 
     def encode(self, text: str) -> bytes:
