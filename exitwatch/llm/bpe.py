@@ -215,10 +215,24 @@ def decode(ids: Column, spark: SparkSession, path: str | None = None) -> Column:
     return texts(ids)
 
 
+def round_trip(text: Column, spark: SparkSession, path: str | None = None) -> Column:
+    """``ids`` of a text column and the text they ``decoded`` to, from one Python worker."""
+    config = tokenizer_broadcast(spark, path)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def coded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = tokenizer(config.value)
+        for batch in texts:
+            ids = [bpe.encode(t) if t else b"" for t in batch]
+            yield pd.DataFrame({"ids": ids, "decoded": map(bpe.decode, ids)}, dtype=object)
+
+    return coded(text)
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every whole document encoded and decoded: token count and digests of ids and text."""
-    docs = read(spark, data_dir, "documents")
-    coded = docs.select("doc_id", encode(F.col("text"), spark).alias("ids"))
-    return coded.select("doc_id", "ids", decode(F.col("ids"), spark).alias("decoded")).select(
-        "doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    coded = read(spark, data_dir, "documents").select("doc_id", round_trip(F.col("text"), spark).alias("coded"))
+    return coded.select(
+        "doc_id", F.floor(F.octet_length("coded.ids") / 4).alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.decoded").cast("binary"), 256).alias("decoded_sha256"))
