@@ -30,7 +30,7 @@ TRUSTED_ROWS = 5_000
 #: Share of the trusted documents that may lie below the threshold.
 TRUSTED_LOSS = 0.005
 #: A verdict needs this much worse a score than the threshold's own document.
-MARGIN = 0.05
+MARGIN = 0.02
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 _SPACE = " \t\n\r\x0b\x0c"
@@ -85,7 +85,10 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
-    """Per hash bucket, the log of its trusted share over its corpus share (add-one smoothed).
+    """Per hash bucket, the log of its trusted share over its corpus share.
+
+    The trusted share is averaged with the corpus share: n-grams that the trusted
+    documents happen to lack then count against a text, but not without bound.
 
     ``docs`` has ``doc_id`` and ``text``; ``trusted_ids`` has a bounded number of ids.
     """
@@ -93,10 +96,11 @@ def log_ratios(docs: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
                         "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
     totals = (flagged.mapInPandas(_counts, "bucket int, raw long, trusted long")
               .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted")).toPandas())
-    raw, trusted = np.ones(1 << BUCKET_BITS), np.ones(1 << BUCKET_BITS)
+    raw, trusted = np.ones(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
     raw[totals["bucket"]] += totals["raw"]
     trusted[totals["bucket"]] += totals["trusted"]
-    return np.log(trusted / trusted.sum()) - np.log(raw / raw.sum())
+    raw /= raw.sum()
+    return np.log((trusted / max(1, trusted.sum()) + raw) / 2) - np.log(raw)
 
 
 def score(text: str, ratios: np.ndarray) -> float:
@@ -118,14 +122,14 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", text: st
     docs = docs.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     chosen = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
     ids = [r[0] for r in chosen.collect()]
-    trusted = spark.createDataFrame([(i,) for i in ids], chosen.schema)
-    sent = spark.sparkContext.broadcast(log_ratios(docs, trusted))
+    fitted, held_out = (spark.createDataFrame([(i,) for i in own], chosen.schema) for own in (ids[::2], ids[1::2]))
+    sent = spark.sparkContext.broadcast(log_ratios(docs, fitted))
 
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: score(t or "", sent.value)).astype(float)
 
-    known = (docs.join(F.broadcast(trusted), "doc_id").filter(F.length("text") > 0)
+    known = (docs.join(F.broadcast(held_out), "doc_id").filter(F.length("text") > 0)
              .select(scores("text").alias("score")).toPandas()["score"])
     threshold = float(known.quantile(TRUSTED_LOSS)) - MARGIN if len(known) else -np.inf
 
