@@ -24,8 +24,8 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitwatch.llm.tables import read, tokenizer_file
-from exitwatch.sources.workspace import ship_package
+from exitwatch.llm.tables import prepare_workers, read, tokenizer_file
+
 
 #: Words whose ids a worker keeps; beyond that, those not met lately go (about 60 MB for each half).
 KEPT_WORDS = 500_000
@@ -184,7 +184,7 @@ def tokenizer(config: str) -> ByteBpe:
 
 def tokenizer_broadcast(spark: SparkSession, path: str | None):
     """A tokenizer file's text, sent once to every executor (its size is the vocabulary's)."""
-    ship_package(spark)
+    prepare_workers(spark)
     with open(path or tokenizer_file(), encoding="utf-8") as f:
         return spark.sparkContext.broadcast(f.read())
 

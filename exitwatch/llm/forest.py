@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from exitwatch.llm.tables import read
-from exitwatch.sources.workspace import ship_package
+from exitwatch.llm.tables import prepare_workers, read
+
 
 TREES = 64
 BITS = 32
@@ -97,7 +97,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, seen: int
     vectors take no part, and only vectors of equal length are compared.  Rows that
     repeat an id count as one if equal.  A table without usable vectors gives no rows.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     every = vectors.filter(usable(F.col(f"`{vector}`"))).select(
         F.col(f"`{key}`").alias("vec_id"), F.col(f"`{vector}`").alias("vector"), is_query.alias("is_query"),
         F.size(f"`{vector}`").alias("length"))

@@ -21,8 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitwatch.llm.tables import read
-from exitwatch.sources.workspace import ship_package
+from exitwatch.llm.tables import prepare_workers, read
+
 
 BUCKET_BITS = 16
 #: Trusted documents that the target model is fitted on, at most (the smallest hashes of ids).
@@ -118,7 +118,7 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", text: st
     one row; repeated ids are judged each by their own text.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     docs = docs.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     chosen = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
     ids = [r[0] for r in chosen.collect()]

@@ -21,8 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitwatch.llm.tables import read
-from exitwatch.sources.workspace import ship_package
+from exitwatch.llm.tables import prepare_workers, read
+
 
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "random")
@@ -153,7 +153,7 @@ def _redacted(texts: pd.Series) -> pd.Series:
 
 def redacted(text: Column, spark: SparkSession) -> Column:
     """A text column with its secrets replaced by a mark; nulls stay null."""
-    ship_package(spark)
+    prepare_workers(spark)
     return F.pandas_udf(_redacted, "string")(text)
 
 
@@ -164,7 +164,7 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     then kind, comma-joined (empty without any); ``base`` holds those of the known
     formats.  A null text counts as empty; every input row gives one row.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     found = F.pandas_udf(_found, "n_assign long, n_access long, n_hex long, base string, spans string")
     return docs.select(F.col(f"`{key}`").alias("doc_id"), found(F.col(f"`{text}`")).alias("found")).select(
         "doc_id", "found.*")

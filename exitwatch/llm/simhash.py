@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exitwatch.llm.components import components
-from exitwatch.llm.tables import read
-from exitwatch.sources.workspace import cut_lineage, ship_package
+from exitwatch.llm.tables import prepare_workers, read
+from exitwatch.sources.workspace import cut_lineage
 
 SHINGLE = 4
 MAX_BITS = 4
@@ -122,7 +122,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX
     """
     if max_bits > 4:
         raise ValueError("three segments with one bit left out find at most four differing bits")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def prints(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:

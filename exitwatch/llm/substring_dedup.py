@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exitwatch.llm.suffix_array import GRAM, Rolling, maximal_repeats, sliding_least
-from exitwatch.llm.tables import read
-from exitwatch.sources.workspace import cut_lineage, ship_package
+from exitwatch.llm.tables import prepare_workers, read
+from exitwatch.sources.workspace import cut_lineage
 
 #: Bytes of the shortest repeat that is removed.
 WINDOW = 400
@@ -187,7 +187,7 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text
     A null text counts as empty.  Of rows that repeat a text of at least ``window``
     bytes nothing is kept, whatever their ids.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     named = docs.select(F.struct("*").alias("row"), F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text"),
                         F.xxhash64(f"`{text}`").alias("text_hash"))
     texts = named.select("doc_id", "text_hash", "text").filter(F.octet_length("text") >= window)

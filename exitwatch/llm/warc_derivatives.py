@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exitwatch.sources.workspace import ship_package
+from exitwatch.llm.tables import prepare_workers
+
 
 _BLOCKS = {"p", "div", "br", "li", "ul", "ol", "tr", "table", "h1", "h2", "h3", "h4", "h5", "h6", "article",
            "section", "header", "footer", "nav", "main", "aside", "blockquote", "pre", "title"}
@@ -90,7 +91,7 @@ def derive(responses: DataFrame) -> DataFrame:
     without its closing blank lines.  A null payload is an empty page, other nulls are
     written as empty; repeated responses give repeated records.
     """
-    ship_package(responses.sparkSession)
+    prepare_workers(responses.sparkSession)
     own = ["record_id", "target_uri", "date", "http_headers", "payload", "payload_digest"]
     rest = [F.col(f"`{c}`") for c in responses.columns if c not in own]
     page = F.pandas_udf(_pages, "title string, language string, links array<string>, text string")
