@@ -103,7 +103,7 @@ class ModelParams:
     seed: int = 42
     trees: int = 400
     learning_rate: float = 0.05
-    max_depth: int = 5          # at most 2**5 = 32 leaves; 31 leaves requested
+    max_depth: int = 4          # at most 16 leaves; depth 5 would allow 32, above the 31 wanted
     min_rows_per_leaf: int = 20
     max_bins: int = 64
     drivers: int = 3

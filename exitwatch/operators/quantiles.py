@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from exitwatch.sources.workspace import cut_lineage
+
 DECILE_PROBS = tuple(i / 10 for i in range(11))
 
 
@@ -78,13 +80,10 @@ def quantile_buckets(df: DataFrame, value: str, out_col: str = "decile",
 
 
 def exact_quantile_table(df: DataFrame, group_cols: Sequence[str], value: str,
-                         probs: Sequence[float], accuracy: int = 100000,
-                         in_memory_limit: int = 1_000_000) -> DataFrame:
+                         probs: Sequence[float], accuracy: int = 100000) -> DataFrame:
     """Exact interpolated quantiles per group without holding a large group's values in one task.
 
-    Returns (group..., p, n, q).  When every group is provably small (at most
-    ``in_memory_limit`` values, checked with one counting job), Spark's exact
-    ``percentile`` aggregate is used directly.  Otherwise:  For each group and probability p the target
+    Returns (group..., p, n, q).  For each group and probability p the target
     order statistics are ranks floor(p(n-1)) and ceil(p(n-1)) (0-based).
     1. An approximate sketch (rank error at most n / accuracy) brackets each
        target between two values whose ranks safely enclose it.
@@ -100,13 +99,6 @@ def exact_quantile_table(df: DataFrame, group_cols: Sequence[str], value: str,
     probs = [float(p) for p in probs]
     v = F.col(value).cast("double")
     clean = df.select(*g, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    largest = clean.groupBy(*g).count().agg(F.max("count")).first()[0] or 0
-    if largest <= in_memory_limit:
-        arr = F.array(*[F.lit(p) for p in probs])
-        agg = clean.groupBy(*g).agg(F.count("*").alias("n"),
-                                    F.percentile("_v", probs).alias("_q"))
-        return agg.select(*g, F.posexplode(F.arrays_zip(arr.alias("p"), F.col("_q").alias("q"))),
-                          "n").select(*g, F.col("col.p").alias("p"), "n", F.col("col.q").alias("q"))
     lo_p = [max(0.0, p - slack) for p in probs]
     hi_p = [min(1.0, p + slack) for p in probs]
     sketch = clean.groupBy(*g).agg(
@@ -126,6 +118,8 @@ def exact_quantile_table(df: DataFrame, group_cols: Sequence[str], value: str,
         *g, "_n", F.col("col.p").alias("p"),
         F.when(small | (F.col("col.p") - slack <= 0), F.col("_min")).otherwise(F.col("col.lo")).alias("lo"),
         F.when(small | (F.col("col.p") + slack >= 1), F.col("_max")).otherwise(F.col("col.hi")).alias("hi"))
+    # Computed once: a sketch made anew for each branch below could give other brackets.
+    brackets = cut_lineage(brackets)
     if g:
         # One small row per (group, p): broadcast to every row of its group.
         tagged = clean.join(F.broadcast(brackets), g, "inner")

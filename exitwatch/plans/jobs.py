@@ -19,6 +19,7 @@ from exitwatch.functions import cell_kind
 from exitwatch.plans import audits, directory, panels, scoring
 from exitwatch.plans.pipeline import Pipeline
 from exitwatch.sources.sinks import report, write_csv_report, write_table
+from exitwatch.sources.tables import finance_filings
 
 log = logging.getLogger("exitwatch")
 
@@ -60,7 +61,7 @@ def enrollment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_ready_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed measures, proxies, reporting quality and ratios; written sorted by unitid, year."""
     p = Pipeline(spark, data_dir)
-    report("finance panel rows without unitid or year (dropped)", p.finance_panel.agg(
+    report("finance filings without unitid or year (dropped)", finance_filings(spark, data_dir).agg(
         F.count_if(F.col("unitid").isNull() | F.col("year").isNull()).alias("dropped")))
     return write_table(p.model_ready, "model_ready_panel", sort_by=["unitid", "year"])
 

@@ -122,7 +122,9 @@ def entity_folds(matrix: DataFrame, k: int = DEFAULT_MODEL.folds) -> DataFrame:
 def class_weight_table(rows: DataFrame, fold_col: str = "fold", label: str = "label",
                        k: int = DEFAULT_MODEL.folds) -> DataFrame:
     """Per held-out fold (and null for all rows): class counts of the training rows and weights."""
-    per = rows.groupBy(fold_col).agg(F.count("*").alias("n"), F.sum(label).alias("pos"))
+    folds = rows.sparkSession.range(k).select(F.col("id").cast("int").alias(fold_col))
+    counts = rows.groupBy(fold_col).agg(F.count("*").alias("n"), F.sum(label).alias("pos"))
+    per = folds.join(counts, fold_col, "left").fillna(0, ["n", "pos"])
     tn, tpos = rows.select(F.count("*")).scalar(), rows.select(F.sum(label)).scalar()
     held = per.select(F.col(fold_col).cast("int").alias("fold"), (tn - F.col("n")).alias("n"),
                       (tpos - F.col("pos")).alias("positives"))

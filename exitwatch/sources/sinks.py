@@ -37,27 +37,27 @@ def write_table(df: DataFrame, name: str, partition_by: Sequence[str] = (),
     return spark.read.schema(df.schema).parquet(target).select(*df.columns)
 
 
-def report(title: str, summary: DataFrame, max_rows: int = 1000) -> list[dict]:
-    """Log a small summary table (bounded by ``max_rows``) and return its rows."""
-    rows = [r.asDict() for r in summary.limit(max_rows).collect()]
+def report(title: str, summary: DataFrame) -> list[dict]:
+    """Log a summary table and return its rows; pass aggregates only (a row per year or signal)."""
+    rows = [r.asDict() for r in summary.collect()]
     log.info("%s: %s", title, rows)
     return rows
 
 
 def write_csv_report(df: DataFrame, name: str, order_by: Sequence[str] = ("rank",),
                      path: str | None = None) -> DataFrame:
-    """Write a ranked report as one headed CSV file, ordered by ``order_by``.
+    """Write a ranked report as headed CSV files whose names follow ``order_by``.
 
-    The sort runs distributed; only the final write reads the sorted slices in
-    order into one file (a report is one row per entity, not per fact).
-    Returns the report as written (re-read with the frame's schema).
+    Sort and write are distributed: each part file holds one slice of the ranking.
+    Returns the report from a Parquet table of its own, so that empty cells and line
+    breaks, which CSV does not keep apart, are as they were.
     """
     spark = df.sparkSession
     target = path or table_path(spark, name)
-    (df.orderBy(*order_by).coalesce(1).write.mode("overwrite")
+    table = write_table(df, name, sort_by=order_by)
+    (table.orderBy(*order_by).write.mode("overwrite")
        .option("header", True).option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(target))
     log.info("wrote report %s to %s", name, target)
-    return (spark.read.schema(df.schema).option("header", True).option("escape", '"')
-            .csv(target).select(*df.columns))
+    return table

@@ -8,10 +8,10 @@ Tables are partitioned by a period column and a hash bucket of the entity, so
 a batch of late revisions for a few entities rewrites a few small partitions,
 not whole years.
 
-The merged rows are first written to a staging folder named by the batch id;
-a replayed batch after a failure finds its complete staging output and only
-repeats the overwrite, so no batch is lost or applied twice, and nothing is
-read from a partition while it is being replaced.
+The merged rows are first written to a staging folder named by the batch id, so
+nothing is read from a partition while it is being replaced.  An overwrite that
+was interrupted is finished from there; a batch that was applied before is merged
+again with the table as it is now, so it never brings back older rows.
 """
 
 from __future__ import annotations
@@ -41,6 +41,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _interrupted(spark: SparkSession, stage: str) -> bool:
+    """Whether a batch's merge was staged in full but not yet carried into the table."""
+    return path_exists(spark, f"{stage}/_SUCCESS") and not path_exists(spark, f"{stage}/_APPLIED")
+
+
 def _partitions(df: DataFrame, part_cols: Sequence[str]) -> DataFrame:
     return df.select(*part_cols).distinct()
 
@@ -65,6 +70,8 @@ def _overwrite_from_stage(spark: SparkSession, stage: str, table_dir: str, schem
         (staged.hint("rebalance", *part_cols).write.mode("overwrite")
                .option("partitionOverwriteMode", "dynamic")
                .partitionBy(*part_cols).parquet(table_dir))
+    fs, applied = _fs(spark, f"{stage}/_APPLIED")
+    fs.create(applied, True).close()
     return touched
 
 
@@ -78,7 +85,7 @@ def upsert_partitions(batch: DataFrame, epoch_id, table_dir: str, staging_root:
     """
     spark = batch.sparkSession
     stage = f"{staging_root}/batch={epoch_id}"
-    if not path_exists(spark, f"{stage}/_SUCCESS"):
+    if not _interrupted(spark, stage):
         touched = [tuple(r) for r in _partitions(batch, part_cols).collect()]
         if not touched:
             return []
@@ -97,7 +104,7 @@ def replace_entities(new_rows: DataFrame, entities: DataFrame, epoch_id, table_d
     """
     spark = new_rows.sparkSession
     stage = f"{staging_root}/batch={epoch_id}"
-    if not path_exists(spark, f"{stage}/_SUCCESS"):
+    if not _interrupted(spark, stage):
         ents = entities.select(key).distinct()
         if path_exists(spark, table_dir):
             stored = spark.read.schema(schema).parquet(table_dir).select(*schema.fieldNames())

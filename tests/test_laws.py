@@ -137,20 +137,18 @@ def test_bracketed_quantiles_are_exact(spark, accuracy):
     pdf = pd.DataFrame({"g": rng.integers(0, 3, n), "v": v})
     df = spark.createDataFrame(pdf)
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    limit = 0 if accuracy == 200 else 1_000_000
-    got = exact_quantile_table(df, ["g"], "v", probs, accuracy, in_memory_limit=limit).toPandas()
+    got = exact_quantile_table(df, ["g"], "v", probs, accuracy).toPandas()
     assert len(got) == 3 * len(probs)
     for _, r in got.iterrows():
         expected = np.quantile(pdf.loc[pdf.g == r.g, "v"].to_numpy(), r.p)
         assert math.isclose(r.q, expected, abs_tol=1e-9), (r.g, r.p, r.q, expected)
 
 
-def test_bracketed_path_without_memory_shortcut(spark):
+def test_quantiles_of_heavily_tied_values(spark):
     from exitwatch.operators.quantiles import exact_quantile_table
     rng = np.random.default_rng(1)
     pdf = pd.DataFrame({"g": rng.integers(0, 2, 5000), "v": rng.integers(0, 50, 5000).astype(float)})
-    got = exact_quantile_table(spark.createDataFrame(pdf), ["g"], "v", [0.1, 0.5, 0.9], 200,
-                               in_memory_limit=0).toPandas()
+    got = exact_quantile_table(spark.createDataFrame(pdf), ["g"], "v", [0.1, 0.5, 0.9], 200).toPandas()
     for _, r in got.iterrows():
         assert math.isclose(r.q, np.quantile(pdf.loc[pdf.g == r.g, "v"], r.p), abs_tol=1e-9)
 
@@ -198,12 +196,12 @@ def test_entity_drift_matches_a_brute_force_computation(spark):
     feats.unpersist()
 
 
-def test_bracketed_path_for_a_single_group(spark):
+def test_quantiles_of_a_single_group(spark):
     from exitwatch.operators.quantiles import exact_quantile_table
     rng = np.random.default_rng(2)
     v = rng.integers(0, 30, 3000).astype(float)
     df = spark.createDataFrame(pd.DataFrame({"v": v}))
-    got = exact_quantile_table(df, [], "v", [0.0, 0.3, 0.5, 1.0], 100, in_memory_limit=0).toPandas()
+    got = exact_quantile_table(df, [], "v", [0.0, 0.3, 0.5, 1.0], 100).toPandas()
     for _, r in got.iterrows():
         assert math.isclose(r.q, np.quantile(v, r.p), abs_tol=1e-9)
 

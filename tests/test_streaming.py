@@ -46,3 +46,13 @@ def test_replayed_batch_is_a_no_op(spark, tmp_path):
         upsert_partitions(batch, 0, table, staging, ingest.FINANCE_STORE_SCHEMA,
                           ingest.STORE_PARTITIONS, ingest.latest_raw)
     assert ingest.read_finance_store(spark, table).count() == 2
+
+
+def test_an_old_batch_applied_again_keeps_newer_rows(spark, tmp_path):
+    table, staging = os.path.join(str(tmp_path), "t"), os.path.join(str(tmp_path), "s")
+    old, new = (ingest.latest_raw(spark.createDataFrame([_filing(1, 2019, at, value)], FINANCE_FILINGS_SCHEMA))
+                for at, value in ((datetime(2020, 1, 1), "1"), (datetime(2021, 1, 1), "2")))
+    for number, batch in ((1, old), (2, new), (1, old)):
+        upsert_partitions(batch, number, table, staging, ingest.FINANCE_STORE_SCHEMA,
+                          ingest.STORE_PARTITIONS, ingest.latest_raw)
+    assert [r.f2d16 for r in ingest.read_finance_store(spark, table).collect()] == ["2"]
