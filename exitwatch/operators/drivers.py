@@ -19,8 +19,3 @@ def top_driver_names(values: Sequence[Column], names: Sequence[str], k: int = 3)
                       for i, (v, n) in enumerate(zip(values, names))])
     ranked = F.sort_array(F.filter(items, lambda x: x["neg"].isNotNull()))
     return [F.get(ranked, i)["name"] for i in range(k)]
-
-
-def top_drivers_from_array(attributions: Column, names: Sequence[str], k: int = 3) -> list[Column]:
-    """As ``top_driver_names`` for an ``array<double>`` column aligned with ``names``."""
-    return top_driver_names([F.get(attributions, i) for i in range(len(names))], names, k)

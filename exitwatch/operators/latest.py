@@ -35,30 +35,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
               .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [order_col, *value_cols]]))
 
 
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order_col: str,
-                     value_cols: Sequence[str] | None = None) -> DataFrame:
-    """One row per ``keys``: the row with the smallest ``order_col`` (ties: smallest row)."""
-    keys = list(keys)
-    if value_cols is None:
-        value_cols = [c for c in df.columns if c not in keys and c != order_col]
-    packed = F.struct(F.col(order_col).alias(order_col),
-                      *[F.col(c).alias(c) for c in value_cols])
-    return (df.groupBy(*keys)
-              .agg(F.min(packed).alias("_first"))
-              .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [order_col, *value_cols]]))
-
-
-def latest_non_null(df: DataFrame, key: str, order_col: str, value_cols: Sequence[str]) -> DataFrame:
-    """Per key, each column's value at the greatest ``order_col`` where that column is non-null.
+def latest_non_null_aggs(order_col: str, value_cols: Sequence[str]) -> list:
+    """Aggregates that give each column's value at the greatest ``order_col`` where it is non-null.
 
-    Columns are resolved independently, so a key keeps the newest known value
-    of every attribute (a newer snapshot wins, older ones fill its gaps).  One
-    grouped aggregation with map-side partial aggregation.
+    Columns are resolved independently, so a key keeps the newest known value of every
+    attribute (a newer snapshot wins, older ones fill its gaps).
     """
-    return df.groupBy(key).agg(*latest_non_null_aggs(order_col, value_cols))
-
-
-def latest_non_null_aggs(order_col: str, value_cols: Sequence[str]) -> list:
-    """The aggregate expressions of ``latest_non_null``, to combine with other aggregates."""
     return [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c)
             for c in value_cols]

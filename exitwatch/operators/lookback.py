@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exitwatch.functions import finite_or_null, safe_div
+from exitwatch.functions import safe_div
 
 
 def explode_to_as_of(panel: DataFrame, as_of_years: Sequence[int], lookback: int,
@@ -59,8 +59,3 @@ def pct_change(c: str) -> Column:
     """(last - first) / |first| over non-null points; null under two points or a zero first."""
     first, last, n = F.col(f"_{c}__first"), F.col(f"_{c}__lastv"), F.col(f"_{c}__n")
     return F.when(n >= 2, safe_div(last - first, F.abs(first)))
-
-
-def clean(c: Column) -> Column:
-    """Turn NaN and infinities into null."""
-    return finite_or_null(c)

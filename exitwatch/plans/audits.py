@@ -18,6 +18,7 @@ from exitwatch.config import (
 )
 from exitwatch.functions import cell_kind, is_reported, parse_number
 from exitwatch.operators.quantiles import approx_quantiles, exact_quantile_table
+from exitwatch.plans.panels import FINANCE_VALUES
 
 
 def unpivot(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name: str = "field",
@@ -39,14 +40,17 @@ def finance_cell_kinds(filings: DataFrame) -> DataFrame:
 
 
 def cell_parse_summary(cells: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """rows, parsed, blank, junk and the smallest junk text per group."""
-    k = F.col("kind")
-    return cells.groupBy(*group_cols).agg(
-        F.count("*").alias("rows"),
-        F.count_if(k == "parsed").alias("parsed"),
-        F.count_if(k == "blank").alias("blank"),
-        F.count_if(k == "junk").alias("junk"),
-        F.min(F.when(k == "junk", F.col("text"))).alias("junk_sample"))
+    """rows, parsed, blank, junk and the smallest junk text per group.
+
+    Cells are counted by kind and junk text first, so texts are compared only once each.
+    """
+    k, n = F.col("kind"), F.col("n")
+    counted = cells.groupBy(*group_cols, "kind", F.when(k == "junk", F.col("text")).alias("junk_text")).agg(
+        F.count("*").alias("n"))
+    return counted.groupBy(*group_cols).agg(
+        F.sum(n).alias("rows"),
+        *[F.sum(F.when(k == kind, n).otherwise(0)).alias(kind) for kind in ("parsed", "blank", "junk")],
+        F.min("junk_text").alias("junk_sample"))
 
 
 def finance_cell_parse_audit(filings: DataFrame) -> DataFrame:
@@ -109,27 +113,23 @@ def duplicate_level_audit(counts: DataFrame, reserved_entity: int) -> DataFrame:
 
 
 def revision_deltas(filings: DataFrame) -> DataFrame:
-    """Fields whose parsed value changed between the first and latest submission of a revised key."""
-    from exitwatch.operators.latest import earliest_per_key, latest_per_key
+    """Fields whose parsed value changed between the first and latest submission of a revised key.
+
+    One grouped aggregation finds both submissions, with ties resolved as in the finance
+    panel, and whether the key has rows that differ at all.
+    """
     keyed = filings.where(F.col("unitid").isNotNull())
-    values = [c for c in filings.columns if c not in ("unitid", "year", "submitted_at")]
-    versions = (keyed.groupBy("unitid", "year")
-                     .agg(F.count_distinct(F.struct(*keyed.columns)).alias("n_versions"))
-                     .where(F.col("n_versions") >= 2).select("unitid", "year"))
-    revised = keyed.join(versions, ["unitid", "year"], "left_semi")
-    first = earliest_per_key(revised, ["unitid", "year"], "submitted_at", values)
-    last = latest_per_key(revised, ["unitid", "year"], "submitted_at", values)
-
-    def long(df: DataFrame, tag: str) -> DataFrame:
-        parsed = df.select("unitid", "year", F.col("submitted_at").alias(f"{tag}_at"),
-                           *[parse_number(m).alias(m) for m in FINANCE_MEASURES])
-        return unpivot(parsed, ["unitid", "year", f"{tag}_at"], FINANCE_MEASURES, "field",
-                       f"{tag}_value")
-
-    j = long(first, "first").join(long(last, "latest"), ["unitid", "year", "field"], "inner")
-    changed = ~F.col("first_value").eqNullSafe(F.col("latest_value"))
-    return j.where(changed).select("unitid", "year", "field", "first_value", "latest_value",
-                                   "first_at", "latest_at")
+    version, whole = F.struct("submitted_at", *FINANCE_VALUES), F.struct(*keyed.columns)
+    ends = (keyed.groupBy("unitid", "year")
+                 .agg(F.min(version).alias("first"), F.max(version).alias("latest"),
+                      F.min(whole).alias("least"), F.max(whole).alias("greatest"))
+                 .where(~F.col("least").eqNullSafe(F.col("greatest"))))
+    fields = [F.struct(F.lit(m).alias("field"), parse_number(F.col(f"first.{m}")).alias("first_value"),
+                       parse_number(F.col(f"latest.{m}")).alias("latest_value")) for m in FINANCE_MEASURES]
+    return (ends.select("unitid", "year", F.inline(F.array(*fields)),
+                        F.col("first.submitted_at").alias("first_at"),
+                        F.col("latest.submitted_at").alias("latest_at"))
+                .where(~F.col("first_value").eqNullSafe(F.col("latest_value"))))
 
 
 # ---------------------------------------------------------------- panels

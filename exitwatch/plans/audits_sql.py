@@ -67,7 +67,7 @@ SELECT k.year, count(*) AS keys, count(*) FILTER (WHERE n >= 2) AS repeated_keys
 FROM per_key k JOIN dist USING (year) JOIN raw USING (year) GROUP BY k.year"""
 
 # Ties on the arrival time resolve to the smallest (first) or greatest (latest) whole row.
-_ROW = ["source_file", *FINANCE_MEASURES, ENDOWMENT_INDICATOR, *[f"x{m}" for m in FINANCE_MEASURES]]
+_ROW = [*FINANCE_MEASURES, ENDOWMENT_INDICATOR, *(f"x{m}" for m in FINANCE_MEASURES)]
 _ASC = ", ".join(f"{c} ASC NULLS FIRST" for c in _ROW)
 _DESC = ", ".join(f"{c} DESC NULLS LAST" for c in _ROW)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from exitwatch.config import DEFAULT_PANEL, PanelParams
@@ -13,7 +13,7 @@ EXIT_SIGNAL_COLUMNS = ("unitid", "closedat_set", "deathyr_set", "inactive", "clo
                        "closed_date", "close_year")
 
 
-def exit_signals(directory: DataFrame) -> DataFrame:
+def exit_signals(directory: DataFrame, keys=("unitid",)) -> DataFrame:
     """Per listed entity: the three exit signals, the closed flag and the parsed close date.
 
     * ``closedat_set``: trimmed close date is not ``-2`` (a null date counts as set);
@@ -28,7 +28,7 @@ def exit_signals(directory: DataFrame) -> DataFrame:
     deathyr_set = c("deathyr").isNotNull() & (c("deathyr") != -2)
     inactive = c("cyactive").eqNullSafe(F.lit(3))
     staged = directory.select(
-        "unitid",
+        *keys,
         closedat_set.alias("closedat_set"),
         F.coalesce(deathyr_set, F.lit(False)).alias("deathyr_set"),
         inactive.alias("inactive"),
@@ -36,7 +36,7 @@ def exit_signals(directory: DataFrame) -> DataFrame:
     )
     closed_date = F.when(c("closedat_set"), parse_mdy_date("closedat"))
     return staged.select(
-        "unitid", "closedat_set", "deathyr_set", "inactive",
+        *keys, "closedat_set", "deathyr_set", "inactive",
         (c("closedat_set") | c("deathyr_set") | c("inactive")).alias("closed"),
         closed_date.alias("closed_date"),
         F.year(closed_date).alias("close_year"),
@@ -63,7 +63,7 @@ def merge_snapshots(current: DataFrame, legacy: DataFrame) -> DataFrame:
     """Cell-by-cell merge: the current value wins, the legacy one fills gaps, all keys survive.
 
     The snapshots are stacked with their recency and reduced per entity with
-    ``latest_non_null`` -- one grouped aggregation, and it extends to any number
+    ``latest_non_null_aggs`` -- one grouped aggregation, and it extends to any number
     of yearly snapshots.
     """
     attrs = ["instnm", "stabbr", "control", "sector"]
@@ -114,3 +114,71 @@ def excluded_entities(panel_entities: DataFrame, current: DataFrame,
     never exclude and entities absent from the directory are never excluded.
     """
     return excluded_classes(current, params).join(panel_entities, "unitid", "left_semi")
+
+
+ATTRIBUTES = ("instnm", "stabbr", "control", "sector")
+
+
+def dated_snapshots(legacy: DataFrame, yearly: DataFrame, current: DataFrame,
+                    params: PanelParams = DEFAULT_PANEL) -> DataFrame:
+    """All directory snapshots in one table, each listing with its ``snapshot_year``.
+
+    The legacy snapshot counts as the first year and the current one as the last;
+    yearly snapshots of those years or outside them are left out.
+    """
+    first, last = params.first_period, params.last_period
+    between = yearly.where((F.col("snapshot_year") > first) & (F.col("snapshot_year") < last))
+    return (legacy.withColumn("snapshot_year", F.lit(first))
+            .unionByName(between, allowMissingColumns=True)
+            .unionByName(current.withColumn("snapshot_year", F.lit(last)), allowMissingColumns=True))
+
+
+def directory_history(snapshots: DataFrame) -> DataFrame:
+    """One row per entity and longest run of consecutive years listed with equal attributes.
+
+    Of repeated listings in one snapshot each attribute takes its smallest non-null
+    value.  ``reclassified`` tells that control or sector differs from the entity's
+    previous run.  Windows hold one entity's snapshots: one row per year.
+    """
+    listed = snapshots.groupBy("unitid", "snapshot_year").agg(*[F.min(a).alias(a) for a in ATTRIBUTES])
+    by_year = Window.partitionBy("unitid").orderBy("snapshot_year")
+    year, all_of, classes = F.col("snapshot_year"), F.struct(*ATTRIBUTES), F.struct("control", "sector")
+    before = F.lag(year).over(by_year)
+    goes_on = F.coalesce(before == year - 1, F.lit(False)) & all_of.eqNullSafe(F.lag(all_of).over(by_year))
+    changed = before.isNotNull() & ~classes.eqNullSafe(F.lag(classes).over(by_year))
+    runs = listed.select("*", (~goes_on).cast("int").alias("starts"), changed.alias("changed")).withColumn(
+        "run", F.sum("starts").over(by_year))
+    return runs.groupBy("unitid", "run").agg(
+        F.min(year).alias("from_year"), F.max(year).alias("to_year"),
+        *[F.first(a).alias(a) for a in ATTRIBUTES], F.bool_or("changed").alias("reclassified")).drop("run")
+
+
+def exit_years_from_snapshots(exits: DataFrame, snapshots: DataFrame,
+                              params: PanelParams = DEFAULT_PANEL) -> DataFrame:
+    """Exit years dated by what the snapshots show, beside those in ``exits``.
+
+    For an entity that has exited, the first of these counts: the close date in the
+    latest snapshot that has one; the first year of the closed listings that its last
+    listing ends; the year after its last listing; without any listing, the year in
+    ``exits``.  Listings of the first snapshot carry no exit signals.
+    """
+    year, signalled = F.col("snapshot_year"), F.col("snapshot_year") > params.first_period
+    listed = exit_signals(snapshots, ("unitid", "snapshot_year")).groupBy("unitid", "snapshot_year").agg(
+        F.bool_or(F.col("closed") & signalled).alias("closed"),
+        F.max(F.when(signalled, F.col("closed_date"))).alias("closed_date"))
+    # One value per snapshot at most in the list of closed years.
+    per_entity = listed.groupBy("unitid").agg(
+        F.year(F.max_by("closed_date", F.when(F.col("closed_date").isNotNull(), year))).alias("dated"),
+        F.max(year).alias("last_listed"), F.max(F.when(~F.col("closed"), year)).alias("last_open"),
+        F.collect_set(F.when(F.col("closed"), year)).alias("closed_years"))
+    flagged = F.array_min(F.filter("closed_years", lambda y: y > F.coalesce("last_open", F.lit(0))))
+    dates = {"close_date": F.col("dated"), "flagged": flagged, "dropped": F.col("last_listed") + 1,
+             "inferred": F.col("old_exit_year")}
+    exited = F.col("old_exit_year").isNotNull()
+    found = exits.select("unitid", "last_year", F.col("exit_year").alias("old_exit_year")).join(
+        per_entity, "unitid", "left")
+    return found.select(
+        "unitid", "last_year", "old_exit_year",
+        F.when(exited, F.coalesce(*dates.values())).cast("int").alias("exit_year"),
+        F.when(exited, F.coalesce(*[F.when(d.isNotNull(), F.lit(e)) for e, d in dates.items()])).alias("evidence"),
+    ).withColumn("years_off", F.col("exit_year") - F.col("old_exit_year"))

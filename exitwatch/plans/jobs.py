@@ -10,6 +10,7 @@ logger.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,26 +19,25 @@ from exitwatch.config import ENDOWMENT_INDICATOR, FINANCE_MEASURES, MATRIX_FEATU
 from exitwatch.functions import cell_kind
 from exitwatch.plans import audits, directory, panels, scoring
 from exitwatch.plans.pipeline import Pipeline
+from exitwatch.sources.csv_files import read_period_files
 from exitwatch.sources.sinks import report, write_csv_report, write_table
-from exitwatch.sources.tables import finance_filings
+from exitwatch.sources.tables import FINANCE_FILINGS_SCHEMA, finance_filings
 
 log = logging.getLogger("exitwatch")
 
 
 # ---------------------------------------------------------------- panels
 
-def finance_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly finance filings to one typed row per (unitid, year), latest submission winning.
+def _written_finance_panel(filings: DataFrame) -> DataFrame:
+    """The finance panel of raw filings, written partitioned by year.
 
-    Rows without a unitid go to a quarantine table (their count is logged).  The
-    panel is written partitioned by year; rows per year and the fields that
-    carry any data are logged.
+    Rows without a unitid go to a quarantine table (their count is logged); rows per
+    year and the fields that carry any data are logged.
     """
-    p = Pipeline(spark, data_dir)
-    _, rejected = panels.split_null_keys(p.filings, ("unitid", "year"))
+    _, rejected = panels.split_null_keys(filings, ("unitid", "year"))
     quarantine = write_table(rejected, "finance_quarantine")
     report("finance rows without unitid", quarantine.agg(F.count("*").alias("rows")))
-    table = write_table(p.finance_panel, "finance_panel", partition_by=["year"])
+    table = write_table(panels.finance_panel(filings), "finance_panel", partition_by=["year"])
     fields = [*FINANCE_MEASURES, ENDOWMENT_INDICATOR]
     report("finance panel rows per year",
            table.groupBy("year").agg(F.count("*").alias("rows"),
@@ -45,6 +45,20 @@ def finance_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def finance_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly finance filings to one typed row per (unitid, year), latest submission winning."""
+    return _written_finance_panel(finance_filings(spark, data_dir))
+
+
+def finance_panel_from_files(spark: SparkSession, files: Mapping[int, str]) -> DataFrame:
+    """The finance panel built from headed CSV files, one file or folder per survey year.
+
+    Columns are matched by trimmed name and absent ones are null.  Only empty cells are
+    null: tokens such as ``NA`` stay text in flags and are junk in measures.
+    """
+    return _written_finance_panel(read_period_files(spark, files, FINANCE_FILINGS_SCHEMA, null_tokens=("",)))
+
+
 def enrollment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long enrollment lines to one wide row per (unitid, year), written partitioned by year."""
     p = Pipeline(spark, data_dir)
@@ -105,6 +119,20 @@ def directory_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory.snapshot_diff(p.current, p.legacy)
 
 
+def directory_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated name, state and class of every listed entity, from all yearly directory snapshots."""
+    return directory.directory_history(Pipeline(spark, data_dir).snapshots)
+
+
+def exit_years_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exit years dated by the directory snapshots, and how far off the inferred ones were."""
+    p = Pipeline(spark, data_dir)
+    table = write_table(directory.exit_years_from_snapshots(p.exits, p.snapshots, p.params), "dated_exit_years")
+    report("exits per evidence", table.where("evidence is not null").groupBy("evidence").agg(
+        F.count("*").alias("exits"), F.avg("years_off").alias("mean_years_off")))
+    return table
+
+
 def excluded_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel entities the current directory classes as public or for-profit."""
     p = Pipeline(spark, data_dir)

@@ -25,6 +25,7 @@ import logging
 import threading
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from importlib.resources import files
 
 import numpy as np
 import pandas as pd
@@ -49,6 +50,7 @@ log = logging.getLogger("exitwatch")
 
 LOW, HIGH = -1e300, 1e300
 KEYS = ("unitid", "as_of_year")
+ROWS_PER_FIT_TASK = 10_000
 
 
 # ---------------------------------------------------------------- folds and weights
@@ -233,25 +235,39 @@ _LOCK = threading.Lock()
 
 
 def model_run(p: Pipeline, params: ModelParams = DEFAULT_MODEL) -> "ModelRun":
-    """The shared fitted run of one session, data folder and parameter set."""
-    key = (p.spark.sparkContext.applicationId, p.data_dir, p.params, params)
+    """The shared fitted run of one session, input and parameter set."""
+    fingerprint = input_fingerprint(p, params)
+    key = (p.spark.sparkContext.applicationId, fingerprint)
     with _LOCK:
         if key not in _RUNS:
-            _RUNS[key] = ModelRun(p, params)
+            _RUNS[key] = ModelRun(p, params, fingerprint)
         return _RUNS[key]
 
 
+def code_fingerprint() -> str:
+    """Hash of the modules that features and models come from."""
+    digest = hashlib.sha256()
+    root = files("exitwatch")
+    for part in ("functions", "operators", "plans", "sources"):
+        for module in sorted(root.joinpath(part).iterdir(), key=lambda m: m.name):
+            if module.name.endswith(".py"):
+                digest.update(module.read_bytes())
+    return digest.hexdigest()
+
+
 def input_fingerprint(p: Pipeline, params: ModelParams) -> str:
-    """Hash of the raw input files (path, size, modification time) and all parameters."""
+    """Hash of the raw input files (path, size, modification time), all parameters and the code."""
     spark = p.spark
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = [repr(p.params), repr(params), MODEL_LAYOUT_VERSION]
+    parts = [repr(p.params), repr(params), repr(MATRIX_FEATURES), code_fingerprint()]
     for name in ("finance_filings", "enrollment_counts", "directory_current"):
         path = jvm.org.apache.hadoop.fs.Path(f"{p.data_dir.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
         if fs.exists(path):
-            for st in fs.listStatus(path):
+            found = fs.listFiles(path, True)
+            while found.hasNext():
+                st = found.next()
                 parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
         else:
             # Frames handed in directly: identify them by their plans.
@@ -261,14 +277,11 @@ def input_fingerprint(p: Pipeline, params: ModelParams) -> str:
     return hashlib.sha256("|".join(parts).encode()).hexdigest()[:20]
 
 
-MODEL_LAYOUT_VERSION = "2"
-
-
 class ModelRun:
     """Folds, fold models, out-of-fold scores, final model, calibrator and attributions.
 
     Fitted models and the out-of-fold table are saved under the shared folder,
-    keyed by a fingerprint of the input files and parameters, so later jobs on
+    keyed by a fingerprint of the input files, parameters and code, so later jobs on
     the same input (in this or another session) load them instead of refitting.
     """
 
@@ -328,9 +341,8 @@ class ModelRun:
     def _fit(self, train: DataFrame):
         data = assemble(self._weighted(train)).withColumn("label_d", F.col("label").cast("double"))
         rows = data.count()
-        # Few partitions for small matrices (each boosting step is a handful of jobs),
-        # about one per 100k rows for large ones.
-        parts = max(1, min(self.p.spark.sparkContext.defaultParallelism * 4, rows // 100_000 + 1))
+        # Each boosting step is a handful of jobs over all partitions, so they are few but bounded in size.
+        parts = rows // ROWS_PER_FIT_TASK + 1
         return self._gbt().fit(data.select("features", "label_d", "weight").repartition(parts))
 
     def _fit_all(self) -> None:

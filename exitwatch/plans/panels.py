@@ -22,7 +22,8 @@ from exitwatch.config import (
 from exitwatch.functions import is_reported, parse_number, parse_whole, safe_div
 from exitwatch.operators.latest import latest_per_key
 
-FINANCE_PANEL_COLUMNS = ("unitid", "year", *FINANCE_MEASURES, ENDOWMENT_INDICATOR, *FINANCE_FLAGS)
+FINANCE_VALUES = (*FINANCE_MEASURES, ENDOWMENT_INDICATOR, *FINANCE_FLAGS)
+FINANCE_PANEL_COLUMNS = ("unitid", "year", *FINANCE_VALUES)
 ENROLLMENT_PANEL_COLUMNS = ("unitid", "year", *[n for _, n in ENROLLMENT_LEVELS], ENROLLMENT_FLAG_OUT)
 
 
@@ -54,8 +55,7 @@ def finance_panel(filings: DataFrame) -> DataFrame:
     quarantine).  Only the winning rows are parsed, after the aggregation.
     """
     keyed, _ = split_null_keys(filings, ("unitid", "year"))
-    values = [*FINANCE_MEASURES, ENDOWMENT_INDICATOR, *FINANCE_FLAGS]
-    latest = latest_per_key(keyed, ["unitid", "year"], "submitted_at", values)
+    latest = latest_per_key(keyed, ["unitid", "year"], "submitted_at", FINANCE_VALUES)
     return parse_finance_cells(latest.select(*FINANCE_PANEL_COLUMNS))
 
 

@@ -7,6 +7,7 @@ Spark reuses its shuffles.  Nothing here triggers a Spark action.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +29,14 @@ class Pipeline:
     @classmethod
     def from_frames(cls, spark: SparkSession, filings: DataFrame, enrollment_counts: DataFrame,
                     current: DataFrame, legacy: DataFrame | None = None,
-                    params: PanelParams = DEFAULT_PANEL, name: str = "frames") -> "Pipeline":
+                    params: PanelParams = DEFAULT_PANEL, name: str | None = None) -> "Pipeline":
         """A pipeline over raw tables already loaded (for example from yearly CSV files).
 
         The frames must follow the declared raw schemas (``exitwatch.sources.tables``);
-        ``name`` identifies the input in saved model runs.
+        ``name`` identifies the input in saved model runs; without it the runs are this
+        pipeline's own.
         """
-        p = cls(spark, name, params)
+        p = cls(spark, name or f"frames-{uuid.uuid4().hex}", params)
         p.__dict__.update(filings=filings, enrollment_counts=enrollment_counts, current=current)
         if legacy is not None:
             p.__dict__["legacy"] = legacy
@@ -57,6 +59,11 @@ class Pipeline:
     def legacy(self) -> DataFrame:
         return tables.directory_legacy(self.spark, self.data_dir)
 
+    @cached_property
+    def snapshots(self) -> DataFrame:
+        yearly = tables.directory_yearly(self.spark, self.data_dir)
+        return directory.dated_snapshots(self.legacy, yearly, self.current, self.params)
+
     # panels
     @cached_property
     def finance_panel(self) -> DataFrame:

@@ -8,6 +8,7 @@ every stage is inspectable afterwards.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     steps.append(("all_features", _stage(p, "all_features", "cohort_features", ["as_of_year"])))
     steps.append(("quality_scorecard", write_table(
         audits.panel_quality_scorecard(p.model_ready, p.proxy_lineage), "panel_quality_scorecard")))
-    run = ModelRun(p)
+    run = ModelRun(p, fingerprint=f"refresh-{uuid.uuid4().hex[:12]}")   # never loads an earlier fit
     steps.append(("oof_scores", run.oof))
     steps.append(("forward_scores", run.forward))
     steps.append(("tree_attributions", run.explained))

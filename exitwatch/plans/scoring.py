@@ -124,9 +124,11 @@ def score_histogram(scored: DataFrame, bins: int = 24) -> DataFrame:
 def fit_isotonic(points: DataFrame, x: str, y: str):
     """Monotone (non-decreasing) fit of y on x; equal x are pooled first."""
     from pyspark.ml.regression import IsotonicRegression
-    data = points.select(F.col(x).cast("double").alias("features"),
-                         F.col(y).cast("double").alias("label"))
-    return IsotonicRegression(featuresCol="features", labelCol="label", isotonic=True).fit(data)
+    data = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
+                  .groupBy(F.col(x).cast("double").alias("features"))
+                  .agg(F.avg(F.col(y).cast("double")).alias("label"),
+                       F.count("*").cast("double").alias("weight")))
+    return IsotonicRegression(featuresCol="features", labelCol="label", weightCol="weight", isotonic=True).fit(data)
 
 
 def apply_isotonic(model, df: DataFrame, x: str, out: str) -> DataFrame:

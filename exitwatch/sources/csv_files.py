@@ -1,4 +1,4 @@
-"""Headed CSV survey files: readers for drifting yearly files, and a CSV sink.
+"""Headed CSV survey files: readers for drifting yearly files.
 
 Survey files come one per period.  Their headers drift between years (columns
 move, gain trailing spaces, appear and disappear), so each file gets its own
@@ -34,10 +34,12 @@ def read_csv(spark: SparkSession, path: str, encoding: str = UTF8,
              null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
     """Read a headed CSV file with every column as text and null tokens as null.
 
-    ``columns`` (matched by trimmed name) limits the read to those columns.
+    ``path`` is a file or a folder of files with one header.  Quoted cells may hold line
+    breaks, so each file is read by one task.  ``columns`` (matched by trimmed name)
+    limits the read to those columns.
     """
     df = (spark.read.option("header", True).option("escape", '"').option("encoding", encoding)
-          .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
+          .option("inferSchema", False).option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False).csv(path))
     # Header cells lose a byte-order mark and surrounding spaces.
     names = [c.replace("﻿", "").strip() for c in df.columns]
@@ -61,14 +63,16 @@ def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
             cols.append(c)
         elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
             v = F.trim(c).try_cast("double")
-            cols.append(F.when(v == F.floor(v), v.cast(f.dataType)).alias(f.name))
+            whole = F.when(v == F.floor(v), v.cast(f.dataType))
+            cols.append(F.coalesce(F.trim(c).try_cast(f.dataType), whole).alias(f.name))
         else:
             cols.append(F.trim(c).try_cast(f.dataType).alias(f.name))
     return bound.select(*cols)
 
 
 def read_period_files(spark: SparkSession, manifest: Mapping[int, str], schema: T.StructType,
-                      period_col: str = "year", encoding: str = UTF8) -> DataFrame:
+                      period_col: str = "year", encoding: str = UTF8,
+                      null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
     """One reader per period file; each row stamped with its period; periods stacked by name.
 
     ``schema`` declares the wanted columns (without ``period_col``); absent ones are null.
@@ -76,7 +80,7 @@ def read_period_files(spark: SparkSession, manifest: Mapping[int, str], schema:
     wanted = T.StructType([f for f in schema.fields if f.name != period_col])
     frames = []
     for period, path in sorted(manifest.items()):
-        typed = _typed(read_csv(spark, path, encoding), wanted)
+        typed = _typed(read_csv(spark, path, encoding, null_tokens=null_tokens), wanted)
         frames.append(typed.withColumn(period_col, F.lit(int(period)).cast("int")))
     out = frames[0]
     for f in frames[1:]:
@@ -89,10 +93,3 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, encodin
                    columns: Sequence[str] | None = None) -> DataFrame:
     """One headed CSV file bound to ``schema`` by trimmed name."""
     return _typed(read_csv(spark, path, encoding, columns), schema)
-
-
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite a headed CSV output; null cells are written empty."""
-    out = df.coalesce(1) if single_file else df
-    (out.write.mode("overwrite").option("header", True).option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -46,11 +46,15 @@ DIRECTORY_LEGACY_SCHEMA = _struct(
     ("control", T.IntegerType()), ("sector", T.IntegerType()),
 )
 
+DIRECTORY_YEARLY_SCHEMA = _struct(
+    ("snapshot_year", T.IntegerType()), *[(f.name, f.dataType) for f in DIRECTORY_CURRENT_SCHEMA])
+
 SCHEMAS = {
     "finance_filings": FINANCE_FILINGS_SCHEMA,
     "enrollment_counts": ENROLLMENT_COUNTS_SCHEMA,
     "directory_current": DIRECTORY_CURRENT_SCHEMA,
     "directory_legacy": DIRECTORY_LEGACY_SCHEMA,
+    "directory_yearly": DIRECTORY_YEARLY_SCHEMA,
 }
 
 
@@ -97,3 +101,7 @@ def directory_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def directory_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "directory_legacy")
+
+
+def directory_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "directory_yearly")

@@ -62,3 +62,10 @@ def test_pipeline_over_frames_read_from_csv(spark, tmp_path):
     feats = {r.unitid: r for r in p.finance_features.where("as_of_year = 2019").collect()}
     assert feats[1].f2d16__slope == 0.0 and feats[2].f2d16__slope == -5.0
     assert feats[2].f2d16__pct3 == (80 - 90) / 90
+
+
+def test_quoted_cells_keep_line_breaks_quotes_and_commas(spark, tmp_path):
+    p = _write(os.path.join(tmp_path, "hd.csv"),
+               'UNITID,INSTNM,STABBR,CONTROL,SECTOR\n1,"Two\nlines, ""quoted"" \\",VT,2,2\n2,Plain,NY,2,2\n')
+    got = {r.unitid: r.instnm for r in read_typed_csv(spark, p, DIRECTORY_LEGACY_SCHEMA).collect()}
+    assert got == {1: 'Two\nlines, "quoted" \\', 2: "Plain"}
