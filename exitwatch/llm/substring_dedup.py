@@ -1,8 +1,11 @@
 """Removal of byte strings that occur more than once in a corpus.
 
-Every window of 400 bytes has an anchor: the gram in it with the least hash.  Equal
-windows have equal anchors, so windows need comparing only where anchors are equal.
-Neighbouring windows with one anchor form a piece.
+Every window of 400 bytes has an anchor: the gram in it that is rarest in the corpus,
+and among equally rare ones that with the least hash.  Equal windows have equal
+anchors, so windows need comparing only where anchors are equal.  Rare grams come
+first because a line that a third of all texts contain would otherwise be the anchor
+of the different windows around it, and bring them all into one task.  Neighbouring
+windows with one anchor form a piece.
 
 * Pieces with an anchor of their own hold no repeat; most text ends here.
 * Equal pieces are merged by hash: all their windows are repeated.
@@ -20,10 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitwatch.llm.suffix_array import GRAM, Rolling, maximal_repeats, sliding_least
+from exitwatch.llm.suffix_array import GRAM, Rolling, gram_hashes, maximal_repeats, sliding_least
 from exitwatch.llm.tables import prepare_workers, read
 from exitwatch.sources.workspace import cut_lineage
 
@@ -31,11 +35,41 @@ from exitwatch.sources.workspace import cut_lineage
 WINDOW = 400
 #: Bytes hashed at once; longer texts are cut with overlapping windows.
 CHUNK = 1 << 20
+#: Grams are counted in 2**20 hash buckets; a bucket is frequent from this share of all grams on.
+BUCKETS, FREQUENT = 1 << 20, 2.0 ** -17
 
 
-def pieces(data: np.ndarray, sizes: list[int], window: int = WINDOW) -> pd.DataFrame:
+def _frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Gram counts of the buckets that are frequent in this partition, and the total as bucket -1.
+
+    A bucket that is frequent in the corpus is so in some partition; what the others
+    leave out is less than ``FREQUENT`` of their grams.
+    """
+    counts = np.zeros(BUCKETS, np.int64)
+    for batch in batches:
+        data = np.frombuffer("".join(batch["text"]).encode(), np.uint8)
+        for at in range(0, len(data) - GRAM + 1, CHUNK):
+            found = gram_hashes(data[at:at + CHUNK + GRAM - 1]) & np.uint64(BUCKETS - 1)
+            counts += np.bincount(found.view(np.int64), minlength=BUCKETS)
+    often = np.flatnonzero(counts > max(1, FREQUENT * counts.sum()))
+    yield pd.DataFrame({"bucket": np.r_[-1, often], "n": np.r_[counts.sum(), counts[often]]})
+
+
+def gram_levels(texts: DataFrame) -> np.ndarray:
+    """How frequent each bucket of grams is: 0 for ordinary ones, one more for each doubling, up to 15."""
+    counts = (texts.select("text").mapInPandas(_frequent, "bucket long, n long")
+              .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())  # at most one row per bucket
+    counts = counts.set_index("bucket")["n"]
+    share = counts.drop(-1, errors="ignore") / max(1, counts.get(-1, 0)) / FREQUENT
+    levels = np.zeros(BUCKETS, np.uint8)
+    levels[share.index] = np.log2(share.clip(0.5, 2.0 ** 14)) + 1
+    return levels
+
+
+def pieces(data: np.ndarray, sizes: list[int], window: int = WINDOW, levels: np.ndarray | None = None) -> pd.DataFrame:
     """Pieces of texts that lie one behind the other in ``data``.
 
+    ``levels`` says how frequent the buckets of grams are; anchors come from the lowest.
     A piece has ``at`` (its first window), ``windows``, ``more`` (further equal pieces
     that each start one byte later, as in runs of one character), ``anchor`` and
     ``digest``, a hash of its bytes.
@@ -51,7 +85,10 @@ def pieces(data: np.ndarray, sizes: list[int], window: int = WINDOW) -> pd.DataF
     rolling = Rolling(data)
     places = np.arange(len(rolling.grams), dtype=np.uint64)
     low = np.uint64(0xFFFFFFFF)
-    anchors = (sliding_least(rolling.grams & ~low | places, window - GRAM + 1) & low)[starts].astype(np.int64)
+    ranks = rolling.grams >> np.uint64(4) & ~low | places
+    if levels is not None:
+        ranks |= levels[rolling.grams & np.uint64(BUCKETS - 1)].astype(np.uint64) << np.uint64(60)
+    anchors = (sliding_least(ranks, window - GRAM + 1) & low)[starts].astype(np.int64)
     first = np.flatnonzero(np.r_[True, (np.diff(starts) != 1) | (np.diff(anchors) != 0)])
     at, windows = starts[first], np.diff(np.r_[first, len(starts)])
     digest = rolling.spans(at, at + windows + window - 1) + windows.astype(np.uint64)
@@ -62,14 +99,14 @@ def pieces(data: np.ndarray, sizes: list[int], window: int = WINDOW) -> pd.DataF
                          "digest": digest[kept].view(np.int64)})
 
 
-def _pieces(window: int):
+def _pieces(window: int, levels: Broadcast):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple[object, int, int, bytes]] = []  # document, hash of its text, offset, bytes
 
         def flush() -> pd.DataFrame:
             data = np.frombuffer(b"".join(h[3] for h in held), np.uint8)
             sizes = [len(h[3]) for h in held]
-            found = pieces(data, sizes, window)
+            found = pieces(data, sizes, window, levels.value)
             begins = np.cumsum(sizes) - sizes
             own = np.searchsorted(begins, found["at"], "right") - 1
             found.insert(0, "doc_id", pd.Series([h[0] for h in held], dtype=object).iloc[own].to_numpy())
@@ -192,8 +229,9 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text
                         F.xxhash64(f"`{text}`").alias("text_hash"))
     texts = named.select("doc_id", "text_hash", "text").filter(F.octet_length("text") >= window)
     kind = docs.schema[key].dataType.simpleString()
+    levels = docs.sparkSession.sparkContext.broadcast(gram_levels(texts))
     cut = cut_lineage(texts.mapInPandas(
-        _pieces(window), f"doc_id {kind}, text_hash long, start long, windows long, more long, anchor long, digest long"))
+        _pieces(window, levels), f"doc_id {kind}, text_hash long, start long, windows long, more long, anchor long, digest long"))
     copies = F.sum(F.when(F.col("more") > 0, 2).otherwise(1))
     shared = cut_lineage(cut.join(cut.groupBy("anchor").agg(copies.alias("n")).filter("n > 1").select("anchor"), "anchor"))
     contents = shared.groupBy("anchor", "digest").agg(

@@ -24,16 +24,21 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """Hashes of all grams of a byte array of at least one gram."""
+    grams, step = data.astype(np.uint64) + np.uint64(1), 1
+    while step < GRAM:
+        grams = grams[:-step] * _LEFT + grams[step:] * _RIGHT
+        grams ^= grams >> np.uint64(29)
+        step *= 2
+    return grams
+
+
 class Rolling:
     """Hashes of all grams of a byte array, and of any longer span in constant time."""
 
     def __init__(self, data: np.ndarray):
-        grams, step = data.astype(np.uint64) + np.uint64(1), 1
-        while step < GRAM:
-            grams = grams[:-step] * _LEFT + grams[step:] * _RIGHT
-            grams ^= grams >> np.uint64(29)
-            step *= 2
-        self.grams = grams
+        self.grams = grams = gram_hashes(data)
         powers, self.inverse = _powers(1 << max(20, len(data).bit_length()))
         self.sums = np.zeros(len(grams) + 1, np.uint64)
         np.cumsum(grams * powers[:len(grams)], out=self.sums[1:])

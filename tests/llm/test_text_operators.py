@@ -57,6 +57,26 @@ def test_repeated_strings_are_cut_out(docs, no_docs, window):
     assert substring_dedup.cut_repeats(no_docs).count() == 0
 
 
+def test_a_line_in_every_text_anchors_no_unlike_windows(spark):
+    """Texts around one common line share no anchor, and the repeats found stay exact."""
+    rng = np.random.default_rng(5)
+    line = "".join(rng.choice(list("ijklmnop "), 150))
+    sides = ["".join(rng.choice(list("abcdefgh "), 300)) for _ in range(600)]
+    texts = [a + line + b for a, b in zip(sides[::2], sides[1::2])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    levels = substring_dedup.gram_levels(docs)
+    data, sizes = np.frombuffer("".join(texts).encode(), np.uint8), [len(t) for t in texts]
+
+    def largest(levels):
+        return substring_dedup.pieces(data, sizes, 200, levels).groupby("anchor").size().max()
+
+    assert largest(None) > 100
+    assert largest(levels) <= 5
+    for window in (60, 200):
+        rows = substring_dedup.cut_repeats(docs, window).collect()
+        assert sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows) == without_repeats(texts, window)
+
+
 def test_maximal_repeats_list_all_occurrences():
     bodies = [b"1" + b"abcdefgh" * 10 + b"2", b"3" + b"abcdefgh" * 10 + b"4"]
     found = set(substring_dedup.repeats(bodies, 79))
