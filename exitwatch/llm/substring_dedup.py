@@ -70,9 +70,9 @@ def pieces(data: np.ndarray, sizes: list[int], window: int = WINDOW, levels: np.
     """Pieces of texts that lie one behind the other in ``data``.
 
     ``levels`` says how frequent the buckets of grams are; anchors come from the lowest.
-    A piece has ``at`` (its first window), ``windows``, ``more`` (further equal pieces
-    that each start one byte later, as in runs of one character), ``anchor`` and
-    ``digest``, a hash of its bytes.
+    A piece has ``at`` (its first window), ``windows``, ``more`` (equal pieces that
+    follow it without a gap, as where one character or phrase is repeated over and
+    over), ``anchor`` and ``digest``, a hash of its bytes.
     """
     ends = np.cumsum(sizes)
     edge = np.zeros(len(data) + 1, np.int8)
@@ -92,7 +92,7 @@ def pieces(data: np.ndarray, sizes: list[int], window: int = WINDOW, levels: np.
     first = np.flatnonzero(np.r_[True, (np.diff(starts) != 1) | (np.diff(anchors) != 0)])
     at, windows = starts[first], np.diff(np.r_[first, len(starts)])
     digest = rolling.spans(at, at + windows + window - 1) + windows.astype(np.uint64)
-    again = np.r_[False, (digest[1:] == digest[:-1]) & (np.diff(at) == 1)]
+    again = np.r_[False, (digest[1:] == digest[:-1]) & (np.diff(at) == windows[:-1])]
     kept = np.flatnonzero(~again)
     return pd.DataFrame({"at": at[kept], "windows": windows[kept], "more": np.diff(np.r_[kept, len(at)]) - 1,
                          "anchor": rolling.grams[anchors[first]][kept].view(np.int64),
@@ -233,7 +233,9 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text
     cut = cut_lineage(texts.mapInPandas(
         _pieces(window, levels), f"doc_id {kind}, text_hash long, start long, windows long, more long, anchor long, digest long"))
     copies = F.sum(F.when(F.col("more") > 0, 2).otherwise(1))
-    shared = cut_lineage(cut.join(cut.groupBy("anchor").agg(copies.alias("n")).filter("n > 1").select("anchor"), "anchor"))
+    # Stored first, like the spans below: Spark splits a hot key's rows only where a join reads its sides plainly.
+    common = cut_lineage(cut.groupBy("anchor").agg(copies.alias("n")).filter("n > 1").select("anchor"))
+    shared = cut_lineage(cut.join(common, "anchor"))
     contents = shared.groupBy("anchor", "digest").agg(
         copies.alias("copies"), F.max("windows").alias("windows"),
         F.min(F.struct("doc_id", "text_hash", "start")).alias("sample"))
@@ -249,15 +251,15 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text
                .mapInPandas(_repeats(window), "anchor long, digest long, `from` long, `to` long"))
     whole = contents.filter("copies > 1").select("anchor", "digest", F.lit(0).cast("long").alias("from"),
                                                  (F.col("windows") + window - 1).alias("to"))
-    covered = (whole.unionByName(partial).groupBy("anchor", "digest")
-               .agg(F.collect_list(F.struct("from", "to")).alias("spans")))
+    covered = cut_lineage(whole.unionByName(partial).groupBy("anchor", "digest")
+                          .agg(F.collect_list(F.struct("from", "to")).alias("spans")))
 
     def moved(side: str, by: Column) -> Column:
         return F.flatten(F.collect_list(F.transform(f"spans.{side}", lambda x: x + by)))
 
     removed = (shared.join(covered, ["anchor", "digest"]).groupBy("doc_id", "text_hash")
                .agg(moved("from", F.col("start")).alias("begins"),
-                    moved("to", F.col("start") + F.col("more")).alias("ends"))
+                    moved("to", F.col("start") + F.col("more") * F.col("windows")).alias("ends"))
                .withColumnsRenamed({"doc_id": "id", "text_hash": "hash"}))
     keep = F.pandas_udf(_keep, "n_bytes long, n_removed long, n_spans long, kept binary")
     return (named.join(removed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")

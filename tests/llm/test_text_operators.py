@@ -77,6 +77,16 @@ def test_a_line_in_every_text_anchors_no_unlike_windows(spark):
         assert sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows) == without_repeats(texts, window)
 
 
+@pytest.mark.parametrize("phrase", ["x", "over and ", "again, ten times or a hundred. "])
+def test_a_phrase_repeated_over_and_over_is_few_pieces(spark, phrase):
+    texts = ["Before it. " + phrase * 150 + "After.", phrase * 40, phrase * 9 + "End"]
+    data, sizes = np.frombuffer("".join(texts).encode(), np.uint8), [len(t) for t in texts]
+    assert len(substring_dedup.pieces(data, sizes, 100)) < 30
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = substring_dedup.cut_repeats(docs, 100).collect()
+    assert sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows) == without_repeats(texts, 100)
+
+
 def test_maximal_repeats_list_all_occurrences():
     bodies = [b"1" + b"abcdefgh" * 10 + b"2", b"3" + b"abcdefgh" * 10 + b"4"]
     found = set(substring_dedup.repeats(bodies, 79))
