@@ -1,7 +1,7 @@
 """Secrets in documents: known key formats, and strings that look random.
 
 Known formats are matched by pattern.  Any other long unbroken string goes through
-a randomness battery: its encoding is inferred (hexadecimal, base32, base64), its
+a randomness battery: its encoding is inferred (hexadecimal, base32, base36, base64), its
 characters become numbers in that alphabet, and three tests ask whether they depart
 from random draws: chi-squared uniformity, runs about the middle, and serial
 correlation.  Within a document the candidates' p-values are judged together by a
@@ -31,9 +31,12 @@ _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+#: Letters from common to rare, so that words fill few cells of an alphabet of one case.
+_LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
 #: Alphabets by inferred encoding, the narrowest first.
 ALPHABETS = (
-    "0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "0123456789abcdef", "0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", _LETTERS + "234567",
+    _LETTERS + "0123456789", _LETTERS.upper() + "0123456789",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -132,14 +133,19 @@ def test_secret_spans():
     assert hexes not in secret_scan.redact(text) and secret_scan.redact("plain") == "plain"
 
 
-def test_random_strings_are_told_from_ordinary_ones():
+@pytest.mark.parametrize("size", [32, 40])
+@pytest.mark.parametrize("alphabet", [
+    string.digits + "ABCDEF", string.ascii_uppercase + "234567", string.ascii_lowercase + "234567",
+    string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits,
+    string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "-_"])
+def test_random_strings_of_every_alphabet_are_found(alphabet, size):
+    """The strings are drawn for the test; none is a real key."""
     rng = np.random.default_rng(5)
-    alphabet = secret_scan.ALPHABETS[3]
-    drawn = ["".join(rng.choice(list(alphabet), 40)) for _ in range(200)]
-    caught = sum(any(k == 3 for _, k, _ in secret_scan.find(f"x {s} y")) for s in drawn if s[0] not in "+/")
+    drawn = ["".join(rng.choice(list(alphabet), size)) for _ in range(200)]
+    caught = sum(any(k == 3 for _, k, _ in secret_scan.find(f"x {s} y")) for s in drawn)
     assert caught > 0.85 * len(drawn)
     ordinary = ["how-to-write-a-report-in-2024-for-everyone", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaa1", "1" * 40,
-                "internationalisation_of_user_interfaces_v2"]
+                "customerrelationshipmanagement2", "internationalisation_of_user_interfaces_v2"]
     # Long runs of hexadecimal digits are a known format of their own, so only the battery's verdict counts.
     assert not any(k == 3 for s in ordinary for _, k, _ in secret_scan.find(s))
 
@@ -172,6 +178,9 @@ def test_rebalancing_edits_the_stored_map(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def library():
+
+
+def test_ordinary_strings_are_not_secrets():
     return Tokenizer.from_file(tokenizer_file())
 
 
