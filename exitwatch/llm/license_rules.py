@@ -18,14 +18,14 @@ FAMILIES = (
     ("gpl", "gpl", r"(?:gnu )?gpl(?:v\d)?"),
     ("gfdl", "free documentation", r"(?:gnu )?free documentation"),
     ("apache", "apache", r"apache(?: software)?"),
-    ("mit", "mit", r"(?:x11 )?mit(?: expat)?"),
+    ("mit", " mit ", r"(?:x11 )?mit(?: expat)?"),
     ("mit-0", "no attribution", r"mit no attribution"),
     ("bsd-2-clause", "2 clause", r"(?:simplified )?(?:bsd 2 clause|2 clause bsd)"),
     ("bsd-3-clause", "3 clause", r"(?:new |modified |revised )?(?:bsd 3 clause|3 clause bsd)"),
     ("bsd-4-clause", "4 clause", r"(?:original )?(?:bsd 4 clause|4 clause bsd)"),
     ("0bsd", "0bsd", r"0bsd|zero clause bsd"),
     ("bsd", "bsd", r"(?:free|open|net)?bsd(?: style)?"),
-    ("isc", "isc", r"isc"),
+    ("isc", " isc ", r"isc"),
     ("mpl", "mozilla", r"mozilla public"),
     ("mpl", "mpl", r"mpl"),
     ("epl", "eclipse", r"eclipse public"),
@@ -41,7 +41,7 @@ FAMILIES = (
     ("libpng", "libpng", r"libpng"),
     ("openssl", "openssl", r"openssl"),
     ("python", "python", r"python(?: software foundation)?"),
-    ("php", "php", r"php"),
+    ("php", " php ", r"php"),
     ("ruby", "ruby", r"ruby"),
     ("postgresql", "postgresql", r"postgresql"),
     ("ofl", "open font", r"(?:sil )?open font"),
@@ -82,25 +82,35 @@ FAMILIES = (
     ("apsl", "apple", r"apple public source"),
     ("sleepycat", "sleepycat", r"sleepycat"),
     ("beerware", "beer", r"beer ?ware"),
-    ("vim", "vim", r"vim"),
+    ("vim", " vim ", r"vim"),
     ("curl", "curl", r"curl"),
     ("w3c", "w3c", r"w3c(?: software)?(?: notice and)?"),
 )
 
 _VERSION = r"(?: (?:version|v) ?\d+(?: \d+)?| \d+ \d+)?"
 
-#: form, weight of evidence, regex with the licence's name filled in.  Earlier forms win.
+#: Words that a grant by another verb than "licensed" needs, as "published by MIT" alone grants nothing.
+_GRANT = (r"(?:licen[sc]ed(?: to you)? (?:under|by|with)"
+          r"|(?:released|distributed|available|published|provided|offered|covered)(?: to you)?"
+          r" (?:under|(?:by|with)(?=(?: [^ ]+){0,12} licen[sc])))")
+
+#: form, weight of evidence, words that every notice of the form holds, regex with the
+#: licence's name filled in.  Earlier forms win.
 FORMS = (
-    ("tag", 1.0, r" spdx license identifier (?:{name})(?: license)?" + _VERSION),
-    ("grant", 0.95, r" (?:licen[sc]ed|released|distributed|available|published|provided|offered|covered)"
-                    r"(?: to you)? (?:under|by|with)(?: the)?(?: terms of)?(?: the| an| a)? (?:{name})"
+    ("tag", 1.0, "spdx license identifier", r" spdx license identifier (?:{name})(?: license)?" + _VERSION),
+    ("grant", 0.95, _GRANT, " " + _GRANT + r"(?: the)?(?: terms of)?(?: the| an| a)? (?:{name})"
                     r"(?: (?:public )?licen[sc]e)?" + _VERSION),
-    ("address", 0.9, r" (?:www )?(?:apache|gnu|opensource|creativecommons|mozilla|eclipse) org"
+    ("address", 0.9, "org(?: [^ ]+)? licen[sc]es", r" (?:www )?(?:apache|gnu|opensource|creativecommons|mozilla|eclipse) org"
                      r"(?: \w+)? licen[sc]es (?:{name})" + _VERSION),
-    ("name", 0.7, r" (?:{name}){suffix}" + _VERSION),
+    ("name", 0.7, "licen[sc]e|cc0|cc by|creative commons", r" (?:{name}){suffix}" + _VERSION),
 )
 
 
+def marks() -> str:
+    """Regex for words that every notice holds, whatever its form."""
+    return "|".join(words for _, _, words, _ in FORMS)
+
+
 def rules() -> list[tuple[str, str, float, int, str]]:
     """All rules in order: keyword, label, weight, priority (0 first), regex.
 
@@ -112,5 +122,5 @@ def rules() -> list[tuple[str, str, float, int, str]]:
 
     return [(keyword, label, weight, form * len(FAMILIES) + family,
              pattern.replace("{name}", name).replace("{suffix}", suffix(label)) + "(?= )")
-            for form, (_, weight, pattern) in enumerate(FORMS)
+            for form, (_, weight, _, pattern) in enumerate(FORMS)
             for family, (label, keyword, name) in enumerate(FAMILIES)]

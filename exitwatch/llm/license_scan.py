@@ -1,11 +1,12 @@
 """Licence notices in documents, found by ordered signature rules.
 
 A document's words are normalised to one lower-case, single-spaced line.  Exact
-phrases give the base labels with their places.  For finer labels, only the
-passages around a licence word are looked at: a rule's regex runs where its
-keyword occurs, rules are ordered by priority, and a detection that lies inside a
-longer one (or an equal one of higher priority) is suppressed, so "general public
-license" inside "lesser general public license" does not count.
+phrases give the base labels with their places.  For finer labels, the line is read
+in overlapping passages, each long enough to hold any notice that starts in its
+middle, and what lies around it.  A rule's regex runs where its keyword occurs, rules
+are ordered by priority, and a detection that lies inside a longer one (or an equal
+one of higher priority) is suppressed, so "general public license" inside "lesser
+general public license" does not count.
 
 Everything is a column expression over one row: no shuffle and no Python.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitwatch.llm.license_rules import rules
+from exitwatch.llm.license_rules import marks, rules
 from exitwatch.llm.tables import read
 
 #: Phrases that are always reported, with their labels.
@@ -29,9 +30,11 @@ PHRASES = {
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Everything between words: ASCII other than letters and digits.
 _BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_MARK = r"(?:(?:un)?licen[sc]\w*|spdx|cc0|cc by|creative commons)"
-#: A passage: up to 8 words before a licence word and 12 after; nearby ones join.
-_PASSAGE = rf"(?<= )(?:[^ ]+ ){{0,8}}?{_MARK}(?: (?:[^ ]+ ){{0,12}}?{_MARK}){{0,20}}(?: [^ ]+){{0,12}}"
+#: Words of the longest notice, at least, and words between the starts of two passages.
+_LONGEST, _STEP = 24, 30
+_PASSAGE = rf"(?=((?:[^ ]++ ){{1,{_STEP + 2 * _LONGEST}}}))(?:[^ ]++ ){{1,{_STEP}}}"
+#: Stands before the first word, so that the first passage has its middle there.
+_BEFORE = "- " * _LONGEST
 
 
 def _spaces(text: Column) -> Column:
@@ -46,20 +49,31 @@ def _rule_table() -> Column:
         for keyword, label, weight, priority, pattern in rules()])
 
 
+def _matches(passage: Column, rule: Column) -> Column:
+    """All matches of one rule in a passage, with their places."""
+    hits = F.regexp_extract_all(passage, rule["pattern"], F.lit(0))
+
+    def match(hit: Column, i: Column) -> Column:
+        before = F.concat(F.slice(F.split(passage, rule["pattern"], -1), F.lit(1), i + 1), F.slice(hits, F.lit(1), i))
+        return F.struct(rule["label"].alias("label"), rule["weight"].alias("weight"),
+                        rule["priority"].alias("priority"), F.length(F.array_join(before, "")).alias("start"),
+                        F.length(hit).alias("size"))
+
+    return F.transform(hits, match)
+
+
 def _detections(passage: Column, table: Column) -> Column:
-    """Where each rule matches in one passage, without those inside a better match."""
-    found = F.filter(
-        F.transform(F.filter(table, lambda r: F.contains(passage, r["keyword"])), lambda r: F.struct(
-            r["label"].alias("label"), r["weight"].alias("weight"), r["priority"].alias("priority"),
-            F.regexp_instr(passage, r["pattern"]).alias("start"),
-            F.length(F.regexp_substr(passage, r["pattern"])).alias("size"))),
-        lambda d: d["start"] > 0)
+    """What the rules find in the middle of one passage, without matches inside a better one."""
+    found = F.flatten(F.transform(F.filter(table, lambda r: F.contains(passage, r["keyword"])),
+                                  lambda r: _matches(passage, r)))
+    first, end = (F.length(F.substring_index(passage, " ", n + 1)) for n in (_LONGEST, _LONGEST + _STEP))
 
     def inside(d: Column, other: Column) -> Column:
         holds = (other["start"] <= d["start"]) & (other["start"] + other["size"] >= d["start"] + d["size"])
         return holds & ((other["size"] > d["size"]) | (other["priority"] < d["priority"]))
 
-    return F.filter(found, lambda d: ~F.exists(found, lambda other: inside(d, other)))
+    return F.filter(found, lambda d: (d["start"] >= first) & (d["start"] < end)
+                    & ~F.exists(found, lambda other: inside(d, other)))
 
 
 def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -76,7 +90,7 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         F.coalesce(F.col(f"`{text}`"), F.lit("")), _BETWEEN, " ")).alias("words"))
     marked = words.select(
         "doc_id", F.when(F.col("words") == "", 0).otherwise(_spaces(F.col("words")) + 1).alias("n_words"),
-        F.when(F.col("words").rlike(f"(?i){_MARK}"),
+        F.when(F.col("words").rlike(f"(?i){marks()}"),
                F.concat(F.lit(" "), F.translate("words", _UPPER, _LOWER), F.lit(" "))).alias("line"))
     line = F.col("line")
     places = []
@@ -91,8 +105,9 @@ def scan(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     found = marked.select(
         "doc_id", "n_words", F.array_compact(F.array(*places)).alias("base"),
         F.when(line.isNotNull(), F.flatten(F.transform(
-            F.array_distinct(F.regexp_extract_all(line, F.lit(_PASSAGE), F.lit(0))),
-            lambda p: _detections(F.concat(F.lit(" "), p, F.lit(" ")), _rule_table())))).alias("detected"))
+            F.filter(F.array_distinct(F.regexp_extract_all(F.concat(F.lit(_BEFORE), F.ltrim(line)), F.lit(_PASSAGE),
+                                                           F.lit(1))), lambda p: p.rlike(marks())),
+            lambda p: _detections(F.concat(F.lit(" "), p), _rule_table())))).alias("detected"))
     base = F.col("base")
     base_labels = F.array_sort(F.array_distinct(base["label"]))
     labels = F.array_sort(F.array_union(base["label"], F.coalesce(F.col("detected")["label"],

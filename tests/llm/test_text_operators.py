@@ -144,6 +144,20 @@ def test_random_strings_of_every_alphabet_are_found(alphabet, size):
     drawn = ["".join(rng.choice(list(alphabet), size)) for _ in range(200)]
     caught = sum(any(k == 3 for _, k, _ in secret_scan.find(f"x {s} y")) for s in drawn)
     assert caught > 0.85 * len(drawn)
+def test_every_licence_notice_is_found_wherever_it_stands(spark):
+    cases = [
+        ("released under the GNU GPL v3", "gpl"),
+        ("distributed under the AGPL", "agpl"),
+        ("published by MIT, available with Python", ""),
+        *((f"Apache License, {'word ' * n}GNU Lesser General Public License", "apache,lgpl") for n in range(0, 60, 3)),
+        ("word " * 50 + "MIT License " * 60 + "word " * 11 + "licensed under the ISC", "isc,mit"),
+        ("Creative Commons Attribution-ShareAlike License, or the Creative Commons Attribution License", "cc-by,cc-by-sa"),
+    ]
+    rows = license_scan.scan(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)],
+                                                   "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in rows} == {i: labels for i, (_, labels) in enumerate(cases)}
+
+
     ordinary = ["how-to-write-a-report-in-2024-for-everyone", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaa1", "1" * 40,
                 "customerrelationshipmanagement2", "internationalisation_of_user_interfaces_v2"]
     # Long runs of hexadecimal digits are a known format of their own, so only the battery's verdict counts.
