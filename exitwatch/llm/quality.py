@@ -22,10 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from exitwatch.llm.tables import prepare_workers, read
+from exitwatch.operators.quantiles import quantile_edges
+from exitwatch.sources.workspace import cut_lineage
 
 
 BUCKET_BITS = 16
-#: Trusted documents that the target model is fitted on, at most (the smallest hashes of ids).
+#: Every other one of this many trusted documents (the smallest hashes of ids) is fitted on; all others
+#: set the threshold.
 TRUSTED_ROWS = 5_000
 #: Share of the trusted documents that may lie below the threshold.
 TRUSTED_LOSS = 0.005
@@ -109,29 +112,32 @@ def score(text: str, ratios: np.ndarray) -> float:
     return float(ratios[found].mean()) if len(found) else 0.0
 
 
-def judge(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Statistics, score and verdict for every document.
+def with_verdict(rows: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows as they are, with statistics, score and verdict in the column ``verdict``.
 
-    ``trusted_ids`` (``doc_id``) names documents known to be good; at most
-    ``TRUSTED_ROWS`` of them are used.  Without any, only the plain rules decide.
-    A null text counts as empty and fails the word minimum.  Every input row gives
-    one row; repeated ids are judged each by their own text.
+    ``trusted_ids`` (``doc_id``) names documents known to be good: a bounded sample is
+    fitted on, and the scores of all others set the threshold.  Without any, only the
+    plain rules decide.  A null text counts as empty and fails the word minimum.
+    Every row is judged by its own text, whatever its id.
     """
-    spark = docs.sparkSession
+    spark = rows.sparkSession
     prepare_workers(spark)
-    docs = docs.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    chosen = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
+    docs = rows.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    trusted_ids = trusted_ids.select("doc_id").distinct()
+    chosen = trusted_ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
     ids = [r[0] for r in chosen.collect()]
-    fitted, held_out = (spark.createDataFrame([(i,) for i in own], chosen.schema) for own in (ids[::2], ids[1::2]))
+    fitted = spark.createDataFrame([(i,) for i in ids[::2]], chosen.schema)
+    held_out = trusted_ids.join(F.broadcast(fitted), "doc_id", "left_anti")
     sent = spark.sparkContext.broadcast(log_ratios(docs, fitted))
 
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: score(t or "", sent.value)).astype(float)
 
-    known = (docs.join(F.broadcast(held_out), "doc_id").filter(F.length("text") > 0)
-             .select(scores("text").alias("score")).toPandas()["score"])
-    threshold = float(known.quantile(TRUSTED_LOSS)) - MARGIN if len(known) else -np.inf
+    # Scored before the join, so that no texts are shuffled.
+    known = cut_lineage(docs.filter(F.length("text") > 0).select("doc_id", scores("text").alias("score"))
+                        .join(held_out, "doc_id").select("score"))
+    threshold = -np.inf if known.isEmpty() else quantile_edges(known, "score", [TRUSTED_LOSS])[0] - MARGIN
 
     @F.pandas_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
                   "score double")
@@ -141,11 +147,17 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", text: st
             yield pd.DataFrame(rows, columns=["n_words", "word_chars", "n_symbols", "n_dup_lines",
                                               "n_repeat_words", "score"])
 
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
-    return (docs.select("doc_id", measured("text").alias("m")).select("doc_id", "m.*")
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (F.col("score") >= threshold)))
+    found = F.col("verdict")
+    failed = ((found["n_words"] < MIN_WORDS)
+              | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"]))
+    return rows.withColumn("verdict", measured(F.col(f"`{text}`"))).withColumn("verdict", F.struct(
+        "verdict.*", failed.alias("base_failed"), (~failed & (found["score"] >= threshold)).alias("kept")))
+
+
+def judge(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Id, statistics, score and verdict of every row, as ``with_verdict`` finds them."""
+    rows = docs.select(F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    return with_verdict(rows, trusted_ids).select("doc_id", "verdict.*")
 
 
 def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -282,3 +282,15 @@ def test_digest_of_kept_bytes(spark):
     texts = spark.read.parquet(f"{folder}/documents.parquet").select("text").toPandas()["text"]
     want = Counter((n, k, s, hashlib.sha256(raw).hexdigest()) for n, k, s, raw in without_repeats(list(texts), 400))
     assert Counter(rows[["n_bytes", "n_removed", "n_spans", "kept_sha256"]].itertuples(index=False, name=None)) == want
+def test_threshold_covers_trusted_documents_beyond_the_fitted_sample(spark, monkeypatch):
+    """Only two documents may be fitted; the threshold still comes from all the others."""
+    monkeypatch.setattr(quality, "TRUSTED_ROWS", 2)
+    monkeypatch.setattr(quality, "MARGIN", 0.0)
+    monkeypatch.setattr(quality, "TRUSTED_LOSS", 0.5)
+    rng = np.random.default_rng(3)
+    texts = [" ".join("".join(rng.choice(list("abcdefgh"[:2 + i % 7]), 5)) for _ in range(80)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = quality.judge(docs, docs.select("doc_id")).toPandas()
+    assert 28 <= (rows["kept"] | rows["base_failed"]).sum() <= 32
+
+
