@@ -12,6 +12,8 @@ windows with one anchor form a piece.
 * Where different pieces share an anchor, their bytes are fetched, and the windows
   that occur twice go into an enhanced suffix array.  Its common-prefix interval tree
   gives the maximal repeats with all their occurrences.
+* Where very many pieces share an anchor, as around a passage that many texts quote,
+  no task could hold them.  Their windows are hashed and counted across all tasks.
 
 Shuffles carry pieces (a few dozen bytes for about 180 bytes of text); texts are
 shuffled twice, to fetch bytes and to cut the repeats out.
@@ -33,6 +35,8 @@ from exitwatch.sources.workspace import cut_lineage
 
 #: Bytes of the shortest repeat that is removed.
 WINDOW = 400
+#: Different pieces of one anchor that a task compares together, at most.
+TOGETHER = 2_000
 #: Bytes hashed at once; longer texts are cut with overlapping windows.
 CHUNK = 1 << 20
 #: Grams are counted in 2**20 hash buckets; a bucket is frequent from this share of all grams on.
@@ -200,27 +204,71 @@ def _fetch(window: int):
     return fetched
 
 
-def _keep(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-    for texts, begins, ends in batches:
-        rows = []
-        for text, first, last in zip(texts, begins, ends):
-            raw, kept, done, removed, spans = (text or "").encode(), [], 0, 0, 0
-            for a, b in sorted(zip(first, last)) if first is not None else ():
-                if a > done or not spans:
-                    kept.append(raw[done:a])
-                    spans += 1
-                removed += max(0, b - max(a, done))
-                done = max(done, b)
-            rows.append((len(raw), removed, spans, b"".join(kept) + raw[done:]))
-        yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+def _window_hashes(window: int):
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for body in batch["body"]:
+                starts = np.arange(len(body) - window + 1)
+                rows.append(Rolling(np.frombuffer(body, np.uint8)).spans(starts, starts + window).view(np.int64))
+            yield batch[["anchor", "digest"]].assign(hashes=rows)
+
+    return hashed
 
 
-def cut_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _joined(window: int):
+    def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Runs of overlapping windows, from the places of the windows in each piece."""
+        for batch in batches:
+            rows = []
+            for anchor, digest, places in zip(batch["anchor"], batch["digest"], batch["places"]):
+                at = np.sort(places)
+                ends = np.flatnonzero(np.r_[np.diff(at) > window, True])
+                begins = np.r_[0, ends[:-1] + 1]
+                rows += [(anchor, digest, a, b + window) for a, b in zip(at[begins], at[ends])]
+            yield pd.DataFrame(rows, columns=["anchor", "digest", "from", "to"])
+
+    return joined
+
+
+def _counted(bodies: DataFrame, window: int) -> DataFrame:
+    """Parts of pieces whose windows occur twice among the pieces of their anchor."""
+    hashed = cut_lineage(bodies.mapInPandas(_window_hashes(window), "anchor long, digest long, hashes array<long>"))
+    windows = hashed.select("anchor", "digest", F.posexplode("hashes").alias("place", "hash"))
+    twice = cut_lineage(windows.groupBy("anchor", "hash").agg(F.count("*").alias("n")).filter("n > 1").drop("n"))
+    return (windows.join(twice, ["anchor", "hash"]).groupBy("anchor", "digest")
+            .agg(F.collect_list("place").alias("places"))
+            .mapInPandas(_joined(window), "anchor long, digest long, `from` long, `to` long"))
+
+
+def _keep(least_words: int):
+    def keep(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for texts, begins, ends in batches:
+            rows = []
+            for text, first, last in zip(texts, begins, ends):
+                raw, runs = (text or "").encode(), []
+                for a, b in sorted(zip(first, last)) if first is not None else ():
+                    if runs and a <= runs[-1][1]:
+                        runs[-1][1] = max(runs[-1][1], b)
+                    else:
+                        runs.append([a, b])
+                runs = [(a, b) for a, b in runs if b - a >= WINDOW or len(raw[a:b].split()) >= least_words]
+                edges = [0, *(at for run in runs for at in run), len(raw)]
+                rows.append((len(raw), sum(b - a for a, b in runs), len(runs),
+                             b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))))
+            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+
+    return keep
+
+
+def cut_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text",
+                least_words: int = 0) -> DataFrame:
     """Remove every byte that lies in a ``window``-byte string found more than once.
 
     Strings are judged on the texts as given, overlaps and repeats inside one text
     included, and never cross texts.  Adds ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs) and ``kept`` (the remaining bytes) to the input's columns.
+    Runs of fewer than ``least_words`` words stay, unless they have ``WINDOW`` bytes.
     A null text counts as empty.  Of rows that repeat a text of at least ``window``
     bytes nothing is kept, whatever their ids.
     """
@@ -239,16 +287,23 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text
     contents = shared.groupBy("anchor", "digest").agg(
         copies.alias("copies"), F.max("windows").alias("windows"),
         F.min(F.struct("doc_id", "text_hash", "start")).alias("sample"))
-    rivals = contents.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    wanted = (contents.join(rivals, "anchor").select("sample.*", "windows", "anchor", "digest")
-              .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("start", "windows", "anchor", "digest")).alias("p"))
-              .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"),
-                      *[F.col(f"p.{c}").alias(c) for c in ("start", "windows", "anchor", "digest")]))
-    bodies = (texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
-              .select("text", "start", "windows", "anchor", "digest")
-              .mapInPandas(_fetch(window), "anchor long, digest long, body binary"))
-    partial = (bodies.repartition("anchor").sortWithinPartitions("anchor")
+    rivals = cut_lineage(contents.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1"))
+
+    def bodies(anchors: DataFrame) -> DataFrame:
+        wanted = (contents.join(anchors.select("anchor"), "anchor").select("sample.*", "windows", "anchor", "digest")
+                  .groupBy("doc_id", "text_hash")
+                  .agg(F.collect_list(F.struct("start", "windows", "anchor", "digest")).alias("p"))
+                  .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"),
+                          *[F.col(f"p.{c}").alias(c) for c in ("start", "windows", "anchor", "digest")]))
+        return (texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+                .select("text", "start", "windows", "anchor", "digest")
+                .mapInPandas(_fetch(window), "anchor long, digest long, body binary"))
+
+    few, many = rivals.filter(F.col("n") <= TOGETHER), rivals.filter(F.col("n") > TOGETHER)
+    partial = (bodies(few).repartition("anchor").sortWithinPartitions("anchor")
                .mapInPandas(_repeats(window), "anchor long, digest long, `from` long, `to` long"))
+    if not many.isEmpty():
+        partial = partial.unionByName(_counted(bodies(many), window))
     whole = contents.filter("copies > 1").select("anchor", "digest", F.lit(0).cast("long").alias("from"),
                                                  (F.col("windows") + window - 1).alias("to"))
     covered = cut_lineage(whole.unionByName(partial).groupBy("anchor", "digest")
@@ -261,7 +316,7 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text
                .agg(moved("from", F.col("start")).alias("begins"),
                     moved("to", F.col("start") + F.col("more") * F.col("windows")).alias("ends"))
                .withColumnsRenamed({"doc_id": "id", "text_hash": "hash"}))
-    keep = F.pandas_udf(_keep, "n_bytes long, n_removed long, n_spans long, kept binary")
+    keep = F.pandas_udf(_keep(least_words), "n_bytes long, n_removed long, n_spans long, kept binary")
     return (named.join(removed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
             .select("row", keep("text", "begins", "ends").alias("cut")).select("row.*", "cut.*"))
 

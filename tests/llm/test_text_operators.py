@@ -88,6 +88,26 @@ def test_a_phrase_repeated_over_and_over_is_few_pieces(spark, phrase):
     assert sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows) == without_repeats(texts, 100)
 
 
+def test_anchors_with_many_pieces_are_compared_by_window_counts(spark, monkeypatch):
+    """One passage in different surroundings, with no anchor small enough for the suffix array."""
+    rng = np.random.default_rng(8)
+    passage = "".join(rng.choice(list("ijklmnop "), 130))
+    sides = ["".join(rng.choice(list("abcdefgh "), 200)) for _ in range(80)]
+    texts = [a + passage + b for a, b in zip(sides[::2], sides[1::2])] + [sides[0][150:] + passage + "end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(substring_dedup, "TOGETHER", 1)
+    own, counted = substring_dedup._counted, []
+
+    def spy(*args):
+        counted.append(own(*args))
+        return counted[-1]
+
+    monkeypatch.setattr(substring_dedup, "_counted", spy)
+    rows = substring_dedup.cut_repeats(docs, 100).collect()
+    assert counted
+    assert sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows) == without_repeats(texts, 100)
+
+
 def test_maximal_repeats_list_all_occurrences():
     bodies = [b"1" + b"abcdefgh" * 10 + b"2", b"3" + b"abcdefgh" * 10 + b"4"]
     found = set(substring_dedup.repeats(bodies, 79))
@@ -124,6 +144,20 @@ def test_licence_rules_prefer_the_longer_match(spark, text, labels):
     assert license_scan.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == labels
 
 
+def test_every_licence_notice_is_found_wherever_it_stands(spark):
+    cases = [
+        ("released under the GNU GPL v3", "gpl"),
+        ("distributed under the AGPL", "agpl"),
+        ("published by MIT, available with Python", ""),
+        *((f"Apache License, {'word ' * n}GNU Lesser General Public License", "apache,lgpl") for n in range(0, 60, 3)),
+        ("word " * 50 + "MIT License " * 60 + "word " * 11 + "licensed under the ISC", "isc,mit"),
+        ("Creative Commons Attribution-ShareAlike License, or the Creative Commons Attribution License", "cc-by,cc-by-sa"),
+    ]
+    rows = license_scan.scan(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)],
+                                                   "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in rows} == {i: labels for i, (_, labels) in enumerate(cases)}
+
+
 def test_secret_spans():
     """All credentials here are made up."""
     hexes, key = "0123456789abcdef01234567", "AKIA" + "Q7" * 8
@@ -144,20 +178,9 @@ def test_random_strings_of_every_alphabet_are_found(alphabet, size):
     drawn = ["".join(rng.choice(list(alphabet), size)) for _ in range(200)]
     caught = sum(any(k == 3 for _, k, _ in secret_scan.find(f"x {s} y")) for s in drawn)
     assert caught > 0.85 * len(drawn)
-def test_every_licence_notice_is_found_wherever_it_stands(spark):
-    cases = [
-        ("released under the GNU GPL v3", "gpl"),
-        ("distributed under the AGPL", "agpl"),
-        ("published by MIT, available with Python", ""),
-        *((f"Apache License, {'word ' * n}GNU Lesser General Public License", "apache,lgpl") for n in range(0, 60, 3)),
-        ("word " * 50 + "MIT License " * 60 + "word " * 11 + "licensed under the ISC", "isc,mit"),
-        ("Creative Commons Attribution-ShareAlike License, or the Creative Commons Attribution License", "cc-by,cc-by-sa"),
-    ]
-    rows = license_scan.scan(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)],
-                                                   "doc_id long, text string")).collect()
-    assert {r.doc_id: r.labels for r in rows} == {i: labels for i, (_, labels) in enumerate(cases)}
 
 
+def test_ordinary_strings_are_not_secrets():
     ordinary = ["how-to-write-a-report-in-2024-for-everyone", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaa1", "1" * 40,
                 "customerrelationshipmanagement2", "internationalisation_of_user_interfaces_v2"]
     # Long runs of hexadecimal digits are a known format of their own, so only the battery's verdict counts.
@@ -192,9 +215,6 @@ def test_rebalancing_edits_the_stored_map(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def library():
-
-
-def test_ordinary_strings_are_not_secrets():
     return Tokenizer.from_file(tokenizer_file())
 
 
@@ -268,6 +288,18 @@ def test_quality_separates_held_out_labels(spark):
     assert ((held["quality"] == 1) == held["kept"]).mean() > 0.97
 
 
+def test_threshold_covers_trusted_documents_beyond_the_fitted_sample(spark, monkeypatch):
+    """Only two documents may be fitted; the threshold still comes from all the others."""
+    monkeypatch.setattr(quality, "TRUSTED_ROWS", 2)
+    monkeypatch.setattr(quality, "MARGIN", 0.0)
+    monkeypatch.setattr(quality, "TRUSTED_LOSS", 0.5)
+    rng = np.random.default_rng(3)
+    texts = [" ".join("".join(rng.choice(list("abcdefgh"[:2 + i % 7]), 5)) for _ in range(80)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = quality.judge(docs, docs.select("doc_id")).toPandas()
+    assert 28 <= (rows["kept"] | rows["base_failed"]).sum() <= 32
+
+
 def test_quality_of_odd_rows(docs, no_docs):
     trusted = docs.select("doc_id").limit(3)
     rows = quality.judge(docs, trusted).toPandas()
@@ -282,15 +314,3 @@ def test_digest_of_kept_bytes(spark):
     texts = spark.read.parquet(f"{folder}/documents.parquet").select("text").toPandas()["text"]
     want = Counter((n, k, s, hashlib.sha256(raw).hexdigest()) for n, k, s, raw in without_repeats(list(texts), 400))
     assert Counter(rows[["n_bytes", "n_removed", "n_spans", "kept_sha256"]].itertuples(index=False, name=None)) == want
-def test_threshold_covers_trusted_documents_beyond_the_fitted_sample(spark, monkeypatch):
-    """Only two documents may be fitted; the threshold still comes from all the others."""
-    monkeypatch.setattr(quality, "TRUSTED_ROWS", 2)
-    monkeypatch.setattr(quality, "MARGIN", 0.0)
-    monkeypatch.setattr(quality, "TRUSTED_LOSS", 0.5)
-    rng = np.random.default_rng(3)
-    texts = [" ".join("".join(rng.choice(list("abcdefgh"[:2 + i % 7]), 5)) for _ in range(80)) for i in range(60)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = quality.judge(docs, docs.select("doc_id")).toPandas()
-    assert 28 <= (rows["kept"] | rows["base_failed"]).sum() <= 32
-
-
