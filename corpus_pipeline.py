@@ -26,14 +26,21 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    kept = quality.judge(docs, quality.trusted_documents(spark, data_dir)).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    judged = quality.with_verdict(docs, quality.trusted_documents(spark, data_dir))
+    return judged.filter("verdict.kept").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id."""
-    found = simhash.near_duplicates(docs)
-    return docs.join(found.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one document of each near-duplicate group, the one with the smallest id.
+
+    Ids may be null (these come last) or repeated, so a row is known by its id and text;
+    of rows that repeat both, one stays.
+    """
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    known = docs.withColumn("row", row)
+    found = simhash.near_duplicates(known, key="row")
+    first = found.filter("doc_id = component_id").select(F.col("doc_id").alias("row")).distinct()
+    return known.join(first, "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
