@@ -14,6 +14,9 @@ from exitwatch.llm import packing, quality, secret_scan, simhash, substring_dedu
 from exitwatch.llm.tables import read
 from exitwatch.sources.workspace import table_path
 
+#: Words of the shortest repeated passage that is cut out.
+PASSAGE_WORDS = 51
+
 
 def _with_text(docs: DataFrame, text) -> DataFrame:
     """The documents with another text, and their length where it is a column."""
@@ -44,8 +47,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of the texts; broken characters at a cut go too."""
-    cut = substring_dedup.cut_repeats(docs)
+    """Cut passages that occur more than once out of the texts; broken characters at a cut go too.
+
+    A passage has ``PASSAGE_WORDS`` words or ``substring_dedup.WINDOW`` bytes at least.
+    """
+    # No text of so many words is shorter: one byte each, and one between two words.
+    cut = substring_dedup.cut_repeats(docs, 2 * PASSAGE_WORDS - 1, least_words=PASSAGE_WORDS)
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(substring_dedup.readable(F.col("kept")))
     return _with_text(cut.withColumn("text", text).select(*docs.columns), F.col("text"))
 
