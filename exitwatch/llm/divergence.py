@@ -44,15 +44,15 @@ def terms_of(text: str) -> list[bytes]:
 
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Occurrences and documents of each term per group; a row without a term names the group."""
+    """Occurrences and documents of each term per group."""
     found: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
 
-    def rows() -> pd.DataFrame:
-        out = [(lang, source, None, 0, 0) for lang, source in found]
-        out += [(*group, term.decode("utf-8", "replace"), n, docs[term])
-                for group, (places, docs) in found.items() for term, n in places.items()]
+    def rows() -> Iterator[pd.DataFrame]:
+        for (lang, source), (places, docs) in found.items():
+            if places:
+                yield pd.DataFrame({"lang": lang, "source": source, "n": places.values(),
+                                    "term": [t.decode("utf-8", "replace") for t in places], "docs": [docs[t] for t in places]})
         found.clear()
-        return pd.DataFrame(out, columns=["lang", "source", "term", "n", "docs"])
 
     for batch in batches:
         for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
@@ -61,8 +61,8 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             places.update(terms)
             docs.update(set(terms))
         if sum(len(places) for places, _ in found.values()) > HELD_TERMS:
-            yield rows()
-    yield rows()
+            yield from rows()
+    yield from rows()
 
 
 def shares(levels: np.ndarray, occurrences: int, terms: int) -> np.ndarray:
@@ -133,17 +133,18 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     prepare_workers(spark)
     given = docs.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(name)
                           for c, name in ((lang, "lang"), (source, "source"), (text, "text"))])
-    counts = cut_lineage(given.mapInPandas(_counted, "lang string, source string, term string, n long, docs long")
-                         .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    terms = cut_lineage(
-        counts.filter("term is not null").groupBy("lang", "term")
-        .agg(F.sum("n").alias("total"), F.sum("docs").alias("docs"), F.collect_list("source").alias("sources"),
-             F.collect_list("n").alias("counts")).filter(F.col("docs") >= MIN_DOCS).drop("docs"))
+    # Dealt by term before any grouping: both groupings then need no shuffle of their own.
+    counts = (given.mapInPandas(_counted, "lang string, source string, term string, n long, docs long")
+              .repartition("lang", "term").groupBy("lang", "term", "source")
+              .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    terms = cut_lineage(counts.groupBy("lang", "term").agg(
+        F.sum("n").alias("total"), F.sum("docs").alias("docs"), F.collect_list("source").alias("sources"),
+        F.collect_list("n").alias("counts")).filter(F.col("docs") >= MIN_DOCS).drop("docs"))
     used = terms.select("lang", "term", "total", F.explode(F.arrays_zip("sources", "counts")).alias("u")).select(
         "lang", "term", "total", F.col("u.sources").alias("source"), F.col("u.counts").alias("n"))
     languages = terms.groupBy("lang").agg(F.sum("total").alias("lang_places"), F.count("*").alias("kept"))
     groups = cut_lineage(
-        counts.filter("term is null").select("lang", "source")
+        given.select("lang", "source").distinct()
         .join(used.groupBy("lang", "source").agg(F.sum("n").alias("places")), ["lang", "source"], "left")
         .join(languages, "lang", "left").fillna(0))
 
