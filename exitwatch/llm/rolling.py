@@ -7,6 +7,13 @@ from functools import lru_cache
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
+_MIX = np.uint64(0xBF58476D1CE4E5B9)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Each value's bits spread over all 64."""
+    values = (values ^ values >> np.uint64(31)) * _MIX
+    return values ^ values >> np.uint64(29)
 
 
 @lru_cache(maxsize=1)

@@ -1,324 +1,306 @@
-"""Removal of byte strings that occur more than once in a corpus.
-
-Every window of 400 bytes has an anchor: the gram in it that is rarest in the corpus,
-and among equally rare ones that with the least hash.  Equal windows have equal
-anchors, so windows need comparing only where anchors are equal.  Rare grams come
-first because a line that a third of all texts contain would otherwise be the anchor
-of the different windows around it, and bring them all into one task.  Neighbouring
-windows with one anchor form a piece.
-
-* Pieces with an anchor of their own hold no repeat; most text ends here.
-* Equal pieces are merged by hash: all their windows are repeated.
-* Where different pieces share an anchor, their bytes are fetched, and the windows
-  that occur twice go into an enhanced suffix array.  Its common-prefix interval tree
-  gives the maximal repeats with all their occurrences.
-* Where very many pieces share an anchor, as around a passage that many texts quote,
-  no task could hold them.  Their windows are hashed and counted across all tasks.
-
-Shuffles carry pieces (a few dozen bytes for about 180 bytes of text); texts are
-shuffled twice, to fetch bytes and to cut the repeats out.
+"""Removal of strings that occur more than once in a corpus, with maximal repeats from suffix arrays.
+
+Texts are sequences of symbols: bytes, or words.  Every window of 400 bytes has an
+anchor, the gram in it with the least hash.  Equal windows have it at the same place,
+so neighbouring windows are cut into blocks at fixed distances from their anchor, and
+equal windows lie in blocks with the same core (the symbols that all windows of a block
+contain).  Documents are dealt into chunks of some megabytes, which learn about the
+rest of the corpus in two steps:
+
+1. A chunk sends the hashes of its blocks, each at most twice, to the buckets that own
+   their cores.  It learns which cores occur nowhere else (most text ends here), which
+   blocks occur again as a whole, and which share a core with a different block.
+2. Of the last kind one sample each is compared.  The core, which all of a group have in
+   common, counts as one symbol; the few symbols around it go into an enhanced suffix
+   array, whose common-prefix interval tree gives the maximal repeats.
+
+A passage that very many documents quote is one block per chunk in the first step, and
+in the second some 200 bytes for each of its different surroundings.  Texts are shuffled
+once; the three passes over the chunks share that shuffle.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from exitwatch.llm.suffix_array import GRAM, Rolling, gram_hashes, maximal_repeats, sliding_least
+from exitwatch.llm.rolling import Sums, mixed
+from exitwatch.llm.suffix_array import repeats, sliding_least
 from exitwatch.llm.tables import prepare_workers, read
-from exitwatch.sources.workspace import cut_lineage
 
 #: Bytes of the shortest repeat that is removed.
 WINDOW = 400
-#: Different pieces of one anchor that a task compares together, at most.
-TOGETHER = 2_000
-#: Bytes hashed at once; longer texts are cut with overlapping windows.
-CHUNK = 1 << 20
-#: Grams are counted in 2**20 hash buckets; a bucket is frequent from this share of all grams on.
-BUCKETS, FREQUENT = 1 << 20, 2.0 ** -17
-
-
-def _frequent(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Gram counts of the buckets that are frequent in this partition, and the total as bucket -1.
-
-    A bucket that is frequent in the corpus is so in some partition; what the others
-    leave out is less than ``FREQUENT`` of their grams.
-    """
-    counts = np.zeros(BUCKETS, np.int64)
-    for batch in batches:
-        data = np.frombuffer("".join(batch["text"]).encode(), np.uint8)
-        for at in range(0, len(data) - GRAM + 1, CHUNK):
-            found = gram_hashes(data[at:at + CHUNK + GRAM - 1]) & np.uint64(BUCKETS - 1)
-            counts += np.bincount(found.view(np.int64), minlength=BUCKETS)
-    often = np.flatnonzero(counts > max(1, FREQUENT * counts.sum()))
-    yield pd.DataFrame({"bucket": np.r_[-1, often], "n": np.r_[counts.sum(), counts[often]]})
-
-
-def gram_levels(texts: DataFrame) -> np.ndarray:
-    """How frequent each bucket of grams is: 0 for ordinary ones, one more for each doubling, up to 15."""
-    counts = (texts.select("text").mapInPandas(_frequent, "bucket long, n long")
-              .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())  # at most one row per bucket
-    counts = counts.set_index("bucket")["n"]
-    share = counts.drop(-1, errors="ignore") / max(1, counts.get(-1, 0)) / FREQUENT
-    levels = np.zeros(BUCKETS, np.uint8)
-    levels[share.index] = np.log2(share.clip(0.5, 2.0 ** 14)) + 1
-    return levels
-
-
-def pieces(data: np.ndarray, sizes: list[int], window: int = WINDOW, levels: np.ndarray | None = None) -> pd.DataFrame:
-    """Pieces of texts that lie one behind the other in ``data``.
-
-    ``levels`` says how frequent the buckets of grams are; anchors come from the lowest.
-    A piece has ``at`` (its first window), ``windows``, ``more`` (equal pieces that
-    follow it without a gap, as where one character or phrase is repeated over and
-    over), ``anchor`` and ``digest``, a hash of its bytes.
-    """
-    ends = np.cumsum(sizes)
-    edge = np.zeros(len(data) + 1, np.int8)
-    long = np.array(sizes) >= window
-    np.add.at(edge, (ends - sizes)[long], 1)
-    np.add.at(edge, (ends - window + 1)[long], -1)
-    starts = np.flatnonzero(np.cumsum(edge[:-1], dtype=np.int8))
-    if not len(starts):
-        return pd.DataFrame({c: np.empty(0, np.int64) for c in ("at", "windows", "more", "anchor", "digest")})
-    rolling = Rolling(data)
-    places = np.arange(len(rolling.grams), dtype=np.uint64)
-    low = np.uint64(0xFFFFFFFF)
-    ranks = rolling.grams >> np.uint64(4) & ~low | places
-    if levels is not None:
-        ranks |= levels[rolling.grams & np.uint64(BUCKETS - 1)].astype(np.uint64) << np.uint64(60)
-    anchors = (sliding_least(ranks, window - GRAM + 1) & low)[starts].astype(np.int64)
-    first = np.flatnonzero(np.r_[True, (np.diff(starts) != 1) | (np.diff(anchors) != 0)])
-    at, windows = starts[first], np.diff(np.r_[first, len(starts)])
-    digest = rolling.spans(at, at + windows + window - 1) + windows.astype(np.uint64)
-    again = np.r_[False, (digest[1:] == digest[:-1]) & (np.diff(at) == windows[:-1])]
-    kept = np.flatnonzero(~again)
-    return pd.DataFrame({"at": at[kept], "windows": windows[kept], "more": np.diff(np.r_[kept, len(at)]) - 1,
-                         "anchor": rolling.grams[anchors[first]][kept].view(np.int64),
-                         "digest": digest[kept].view(np.int64)})
-
-
-def _pieces(window: int, levels: Broadcast):
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[tuple[object, int, int, bytes]] = []  # document, hash of its text, offset, bytes
-
-        def flush() -> pd.DataFrame:
-            data = np.frombuffer(b"".join(h[3] for h in held), np.uint8)
-            sizes = [len(h[3]) for h in held]
-            found = pieces(data, sizes, window, levels.value)
-            begins = np.cumsum(sizes) - sizes
-            own = np.searchsorted(begins, found["at"], "right") - 1
-            found.insert(0, "doc_id", pd.Series([h[0] for h in held], dtype=object).iloc[own].to_numpy())
-            found.insert(1, "text_hash", np.array([h[1] for h in held], np.int64)[own])
-            found.insert(2, "start", found["at"] - begins[own] + np.array([h[2] for h in held])[own])
-            held.clear()
-            return found.drop(columns="at")
-
-        size = 0
+#: Symbols of the grams that anchor windows, where windows are that long.
+GRAM = 8
+#: Bytes of text in a chunk, and about how many have their blocks in one bucket.
+CHUNK_BYTES, BUCKET_BYTES = 8 << 20, 64 << 20
+#: Symbols hashed at once.
+STEP = 1 << 20
+#: Bytes of a word that fit in one symbol; longer words are several.
+WORD_PART = 7
+
+_SPACE = re.compile(rb"[\t-\r ]")
+_IS_WORD = ~np.isin(np.arange(256), list(b"\t\n\v\f\r "))
+_REPEATED, _SAMPLE = 1, 2
+
+
+class Symbols:
+    """The symbols of some texts, one behind the other, and where they stand in the bytes of the text."""
+
+    def __init__(self, raws: list[bytes], words: bool):
+        self.raws, self.words = raws, words
+        if not words:
+            self.values = np.frombuffer(b"".join(raws), np.uint8)
+            self.ends = np.cumsum([len(r) for r in raws], dtype=np.int64)
+            return
+        raw = b" ".join(raws)
+        begins, stops, values, at = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)], 0
+        while at < len(raw):
+            space = _SPACE.search(raw, at + STEP)  # so that no word is cut
+            end = space.start() if space else len(raw)
+            found = self._parts(np.frombuffer(raw, np.uint8, end - at, at))
+            begins.append(found[0] + at)
+            stops.append(found[1] + at)
+            values.append(found[2])
+            at = end
+        self.begins, self.stops, self.values = map(np.concatenate, (begins, stops, values))
+        self.texts = np.cumsum([0, *(len(r) + 1 for r in raws)])
+        self.ends = np.searchsorted(self.begins, self.texts[1:])
+
+    @staticmethod
+    def _parts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Begin, end and value (bytes and length) of each word, or of each part of a longer one."""
+        word = np.append(_IS_WORD[data], False)
+        place = np.arange(len(word), dtype=np.int32)
+        new = word & ~np.r_[False, word[:-1]]
+        new |= word & ((place - np.maximum.accumulate(np.where(new, place, 0))) % WORD_PART == 0)
+        begins, stops = np.flatnonzero(new), np.flatnonzero(word[:-1] & (new[1:] | ~word[1:])) + 1
+        values = (stops - begins).astype(np.uint64) << np.uint64(56)
+        for i in range(WORD_PART):
+            here = np.flatnonzero(stops - begins > i)
+            values[here] |= data[begins[here] + i].astype(np.uint64) << np.uint64(8 * i)
+        return begins, stops, values
+
+    def runs(self, gone: np.ndarray) -> Iterator[tuple[bytes, list[tuple[int, int]]]]:
+        """Each text with the byte ranges of its marked symbols."""
+        first = 0
+        for i, (raw, end) in enumerate(zip(self.raws, self.ends.tolist())):
+            edges = np.flatnonzero(np.diff(gone[first:end], prepend=False, append=False))
+            a, b = edges[::2], edges[1::2]
+            if self.words:
+                a, b = self.begins[a + first] - self.texts[i], self.stops[b + first - 1] - self.texts[i]
+            yield raw, list(zip(a.tolist(), b.tolist()))
+            first = end
+
+
+class Blocks:
+    """Blocks of the windows of some texts, with the hashes of their cores and of their whole content."""
+
+    def __init__(self, texts: Symbols, window: int):
+        self.window, self.step, gram = window, max(1, window // 4), min(GRAM, window)
+        values, inside = texts.values, np.ones(len(texts.values), bool)
+        begin = 0
+        for end in texts.ends.tolist():
+            inside[max(begin, end - window + 1):end] = False
+            begin = end
+        found = [np.empty((5, 0), np.uint64)]
+        low = np.uint64(0xFFFFFFFF)
+        for at in range(0, len(values), STEP):
+            starts = np.flatnonzero(inside[at:at + STEP])
+            if not len(starts):
+                continue
+            sums = Sums(mixed(values[at:at + STEP + window - 1].astype(np.uint64) + np.uint64(1)))
+            places = np.arange(len(sums.sums) - gram)
+            ranks = mixed(sums.spans(places, places + gram)) & ~low | places.astype(np.uint64)
+            anchors = (sliding_least(ranks, window - gram + 1) & low)[starts].astype(np.int64)
+            steps = (anchors - starts) // self.step
+            new = (np.diff(starts) != 1) | (np.diff(anchors) != 0) | (np.diff(steps) != 0)
+            first = np.flatnonzero(np.r_[True, new])
+            begins, lasts = starts[first], starts[np.r_[first[1:], len(starts)] - 1]
+            cores = (anchors - steps * self.step)[first]
+            found.append(np.stack([
+                (begins + at).astype(np.uint64), (lasts + at).astype(np.uint64), (cores + at).astype(np.uint64),
+                mixed(sums.spans(cores, cores + window - self.step + 1)),
+                mixed(sums.spans(begins, lasts + window) + (lasts - begins).astype(np.uint64))]))
+        table = np.concatenate(found, axis=1)
+        #: First and last window, and where the core begins.
+        self.first, self.last, self.at = table[:3].astype(np.int64)
+        self.core, self.content = table[3], table[4]
+        self.order = np.lexsort((self.content, self.core))
+        self.new = _new(self.core[self.order], self.content[self.order])
+
+    def codes(self, answers: list[bytes]) -> np.ndarray:
+        """What the buckets say about each block."""
+        out = np.zeros(len(self.core), np.uint8)
+        if answers:
+            out[self.order] = np.frombuffer(b"".join(answers), np.uint8)[np.cumsum(self.new) - 1]
+        return out
+
+
+def _new(*columns: np.ndarray) -> np.ndarray:
+    """Where sorted rows differ from the one before."""
+    return np.r_[True, np.any([c[1:] != c[:-1] for c in columns], axis=0)][:len(columns[0])]
+
+
+def questions(blocks: Blocks, span: int) -> tuple[list[int], list[bytes], list[bytes]]:
+    """Cores and contents for each bucket of ``span`` cores, sorted; blocks found twice or more go twice."""
+    order = blocks.order[blocks.new | np.r_[False, blocks.new[:-1]][:len(blocks.new)]]
+    core, content = blocks.core[order], blocks.content[order]
+    buckets = core // np.uint64(span)
+    cuts = np.r_[np.flatnonzero(_new(buckets)), len(core)].tolist()
+    parts = list(zip(cuts, cuts[1:]))
+    return ([int(buckets[a]) for a, _ in parts], [core[a:b].tobytes() for a, b in parts],
+            [content[a:b].tobytes() for a, b in parts])
+
+
+def compared(cores: list[bytes], contents: list[bytes]) -> list[bytes]:
+    """For each chunk's different blocks: repeated as a whole, and to be sent as the sample of its content."""
+    sizes = [len(c) // 8 for c in cores]
+    core, content = (np.frombuffer(b"".join(c), np.uint64) for c in (cores, contents))
+    chunk = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((content, core))  # stable: the first chunk comes first
+    new_core, new = _new(core[order]), _new(core[order], content[order])
+    own = np.cumsum(new) - 1
+    group = np.cumsum(new_core)[new] - 1
+    contested = (np.bincount(group) > 1)[group][own]
+    codes = np.empty(len(core), np.uint8)
+    codes[order] = _REPEATED * (np.bincount(own) > 1)[own] + _SAMPLE * (contested & new)
+    kept = codes[_new(chunk, core, content)]
+    ends = np.cumsum([0, *np.bincount(chunk[_new(chunk, core, content)], minlength=len(sizes))])
+    return [kept[a:b].tobytes() for a, b in zip(ends, ends[1:])]
+
+
+def _maximal(window: int):
+    step = max(1, window // 4)
+
+    def found(rows: pd.DataFrame) -> pd.DataFrame:
+        parts = [p for pair in zip(rows["before"], rows["after"]) for p in pair]
+        sizes = np.array([len(p) for p in parts], np.int64) // 8
+        flat = np.frombuffer(b"".join(parts), np.uint64)
+        core = rows["core"].to_numpy(np.int64).view(np.uint64) | np.uint64(1 << 63)
+        values = np.insert(flat, np.cumsum(sizes)[::2], core)
+        hits = np.array(list(repeats(values, sizes[::2] + sizes[1::2] + 1, step)), np.int64).reshape(-1, 4)
+        hits = hits[rows["open"].to_numpy(bool)[hits[:, 1]]]
+        return rows[["chunk", "core", "content"]].iloc[hits[:, 1]].assign(first=hits[:, 2], last=hits[:, 3] - step)
+
+    def maximal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Repeats among the blocks of each core; the input is sorted by core."""
+        held: list[pd.DataFrame] = []
         for batch in batches:
-            for doc, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"]):
-                raw = (text or "").encode()
-                for at in range(0, len(raw) - window + 1, CHUNK):
-                    held.append((doc, text_hash, at, raw[at:at + CHUNK + window - 1]))
-                    size += len(held[-1][3])
-                    if size >= CHUNK:
-                        yield flush()
-                        size = 0
+            if len(batch):
+                held.append(batch)
+                if batch["core"].iloc[-1] != held[0]["core"].iloc[0]:
+                    rows = pd.concat(held)
+                    whole = int(np.searchsorted(rows["core"], rows["core"].iloc[-1]))
+                    yield found(rows.iloc[:whole])
+                    held = [rows.iloc[whole:]]
         if held:
-            yield flush()
-
-    return cut
-
-
-def repeats(bodies: list[bytes], window: int = WINDOW) -> Iterator[tuple[int, int, int, int]]:
-    """Maximal repeats among byte strings: (group, string, start, end) for each occurrence.
-
-    An occurrence is listed with the longest repeat that starts there.
-    """
-    data = np.frombuffer(b"".join(bodies), np.uint8)
-    sizes = np.array([len(b) for b in bodies])
-    begins = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(bodies)), sizes - window + 1)
-    offset = np.arange(len(owner)) - np.repeat(np.cumsum(sizes - window + 1) - (sizes - window + 1),
-                                               sizes - window + 1)
-    starts = begins[owner] + offset
-    hashes = Rolling(data).spans(starts, starts + window)
-    order = np.argsort(hashes, kind="stable")
-    classes = np.flatnonzero(np.r_[True, np.diff(hashes[order]) != 0])
-    # The byte before a window, or a number of its own at the start of a string.
-    before = np.where(offset > 0, data[starts - 1].astype(np.int64), 256 + owner)[order]
-    differ = np.minimum.reduceat(before, classes) != np.maximum.reduceat(before, classes)
-    last = np.r_[classes[1:], len(order)]
-    group = 0
-    for a, b in zip(classes[differ], last[differ]):
-        members = sorted((bodies[owner[i]][offset[i]:], int(owner[i]), int(offset[i]), int(left))
-                         for i, left in zip(order[a:b], before[a:b]))
-        longest = [(0, 0)] * len(members)
-        for length, first, end in maximal_repeats([m[0] for m in members], [m[3] for m in members], window):
-            group += 1
-            for i in range(first, end + 1):
-                if length > longest[i][0]:
-                    longest[i] = (length, group)
-        for (_, string, start, _), (length, own) in zip(members, longest):
-            if length:
-                yield own, string, start, start + length
-
-
-def _repeats(window: int):
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Repeats among the pieces of each anchor; the input is sorted by anchor."""
-        held = pd.DataFrame({"anchor": [], "digest": [], "body": []})
-
-        def found(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.drop_duplicates(["anchor", "digest"])
-            hits = np.array(list(repeats(rows["body"].tolist(), window)) if len(rows) else [], np.int64).reshape(-1, 4)
-            own = rows.iloc[hits[:, 1]]
-            return pd.DataFrame({"anchor": own["anchor"].to_numpy(np.int64), "digest": own["digest"].to_numpy(np.int64),
-                                 "from": hits[:, 2], "to": hits[:, 3]})
+            yield found(pd.concat(held))
 
-        for batch in batches:
-            held = pd.concat([held, batch]) if len(held) else batch
-            whole = int(np.searchsorted(held["anchor"], held["anchor"].iloc[-1])) if len(held) else 0
-            if whole:
-                yield found(held.iloc[:whole])
-                held = held.iloc[whole:]
-        yield found(held)
-
-    return compared
-
-
-def _fetch(window: int):
-    def fetched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for text, *wanted in zip(batch["text"], batch["start"], batch["windows"], batch["anchor"], batch["digest"]):
-                raw = text.encode()
-                rows += [(anchor, digest, raw[at:at + n + window - 1]) for at, n, anchor, digest in zip(*wanted)]
-            yield pd.DataFrame(rows, columns=["anchor", "digest", "body"])
+    return maximal
 
-    return fetched
 
-
-def _window_hashes(window: int):
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for body in batch["body"]:
-                starts = np.arange(len(body) - window + 1)
-                rows.append(Rolling(np.frombuffer(body, np.uint8)).spans(starts, starts + window).view(np.int64))
-            yield batch[["anchor", "digest"]].assign(hashes=rows)
-
-    return hashed
+def kept_bytes(raw: bytes, runs: list[tuple[int, int]], least_words: int) -> tuple[int, int, int, bytes]:
+    """Length, removed bytes and runs, and the rest; runs of fewer words than wanted stay unless they are long."""
+    runs = [(a, b) for a, b in runs if b - a >= WINDOW or len(raw[a:b].split()) >= least_words]
+    edges = [0, *(at for run in runs for at in run), len(raw)]
+    return (len(raw), sum(b - a for a, b in runs), len(runs),
+            b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2])))
 
 
-def _joined(window: int):
-    def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Runs of overlapping windows, from the places of the windows in each piece."""
-        for batch in batches:
-            rows = []
-            for anchor, digest, places in zip(batch["anchor"], batch["digest"], batch["places"]):
-                at = np.sort(places)
-                ends = np.flatnonzero(np.r_[np.diff(at) > window, True])
-                begins = np.r_[0, ends[:-1] + 1]
-                rows += [(anchor, digest, a, b + window) for a, b in zip(at[begins], at[ends])]
-            yield pd.DataFrame(rows, columns=["anchor", "digest", "from", "to"])
-
-    return joined
-
-
-def _counted(bodies: DataFrame, window: int) -> DataFrame:
-    """Parts of pieces whose windows occur twice among the pieces of their anchor."""
-    hashed = cut_lineage(bodies.mapInPandas(_window_hashes(window), "anchor long, digest long, hashes array<long>"))
-    windows = hashed.select("anchor", "digest", F.posexplode("hashes").alias("place", "hash"))
-    twice = cut_lineage(windows.groupBy("anchor", "hash").agg(F.count("*").alias("n")).filter("n > 1").drop("n"))
-    return (windows.join(twice, ["anchor", "hash"]).groupBy("anchor", "digest")
-            .agg(F.collect_list("place").alias("places"))
-            .mapInPandas(_joined(window), "anchor long, digest long, `from` long, `to` long"))
-
-
-def _keep(least_words: int):
-    def keep(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, begins, ends in batches:
-            rows = []
-            for text, first, last in zip(texts, begins, ends):
-                raw, runs = (text or "").encode(), []
-                for a, b in sorted(zip(first, last)) if first is not None else ():
-                    if runs and a <= runs[-1][1]:
-                        runs[-1][1] = max(runs[-1][1], b)
-                    else:
-                        runs.append([a, b])
-                runs = [(a, b) for a, b in runs if b - a >= WINDOW or len(raw[a:b].split()) >= least_words]
-                edges = [0, *(at for run in runs for at in run), len(raw)]
-                rows.append((len(raw), sum(b - a for a, b in runs), len(runs),
-                             b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))))
-            yield pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
-
-    return keep
-
-
-def cut_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text",
+def cut_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text: str = "text", words: bool = False,
                 least_words: int = 0) -> DataFrame:
-    """Remove every byte that lies in a ``window``-byte string found more than once.
+    """Remove every symbol that lies in a string of ``window`` symbols found more than once.
 
+    Symbols are bytes or, with ``words``, words (of which long ones count as several).
     Strings are judged on the texts as given, overlaps and repeats inside one text
-    included, and never cross texts.  Adds ``n_bytes``, ``n_removed``, ``n_spans``
-    (maximal removed runs) and ``kept`` (the remaining bytes) to the input's columns.
-    Runs of fewer than ``least_words`` words stay, unless they have ``WINDOW`` bytes.
-    A null text counts as empty.  Of rows that repeat a text of at least ``window``
-    bytes nothing is kept, whatever their ids.
+    included, and never cross texts.  Runs of fewer than ``least_words`` words stay,
+    unless they have ``WINDOW`` bytes.
+
+    Returns one row per row of the input: ``row`` (a struct of all its columns, so that no
+    name can clash), ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and
+    ``kept`` (the remaining bytes).  A null text counts as empty; ids may be null or
+    repeated; an empty table gives no rows.
     """
     prepare_workers(docs.sparkSession)
-    named = docs.select(F.struct("*").alias("row"), F.col(f"`{key}`").alias("doc_id"), F.col(f"`{text}`").alias("text"),
-                        F.xxhash64(f"`{text}`").alias("text_hash"))
-    texts = named.select("doc_id", "text_hash", "text").filter(F.octet_length("text") >= window)
-    kind = docs.schema[key].dataType.simpleString()
-    levels = docs.sparkSession.sparkContext.broadcast(gram_levels(texts))
-    cut = cut_lineage(texts.mapInPandas(
-        _pieces(window, levels), f"doc_id {kind}, text_hash long, start long, windows long, more long, anchor long, digest long"))
-    copies = F.sum(F.when(F.col("more") > 0, 2).otherwise(1))
-    # Stored first, like the spans below: Spark splits a hot key's rows only where a join reads its sides plainly.
-    common = cut_lineage(cut.groupBy("anchor").agg(copies.alias("n")).filter("n > 1").select("anchor"))
-    shared = cut_lineage(cut.join(common, "anchor"))
-    contents = shared.groupBy("anchor", "digest").agg(
-        copies.alias("copies"), F.max("windows").alias("windows"),
-        F.min(F.struct("doc_id", "text_hash", "start")).alias("sample"))
-    rivals = cut_lineage(contents.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1"))
-
-    def bodies(anchors: DataFrame) -> DataFrame:
-        wanted = (contents.join(anchors.select("anchor"), "anchor").select("sample.*", "windows", "anchor", "digest")
-                  .groupBy("doc_id", "text_hash")
-                  .agg(F.collect_list(F.struct("start", "windows", "anchor", "digest")).alias("p"))
-                  .select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"),
-                          *[F.col(f"p.{c}").alias(c) for c in ("start", "windows", "anchor", "digest")]))
-        return (texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
-                .select("text", "start", "windows", "anchor", "digest")
-                .mapInPandas(_fetch(window), "anchor long, digest long, body binary"))
-
-    few, many = rivals.filter(F.col("n") <= TOGETHER), rivals.filter(F.col("n") > TOGETHER)
-    partial = (bodies(few).repartition("anchor").sortWithinPartitions("anchor")
-               .mapInPandas(_repeats(window), "anchor long, digest long, `from` long, `to` long"))
-    if not many.isEmpty():
-        partial = partial.unionByName(_counted(bodies(many), window))
-    whole = contents.filter("copies > 1").select("anchor", "digest", F.lit(0).cast("long").alias("from"),
-                                                 (F.col("windows") + window - 1).alias("to"))
-    covered = cut_lineage(whole.unionByName(partial).groupBy("anchor", "digest")
-                          .agg(F.collect_list(F.struct("from", "to")).alias("spans")))
-
-    def moved(side: str, by: Column) -> Column:
-        return F.flatten(F.collect_list(F.transform(f"spans.{side}", lambda x: x + by)))
-
-    removed = (shared.join(covered, ["anchor", "digest"]).groupBy("doc_id", "text_hash")
-               .agg(moved("from", F.col("start")).alias("begins"),
-                    moved("to", F.col("start") + F.col("more") * F.col("windows")).alias("ends"))
-               .withColumnsRenamed({"doc_id": "id", "text_hash": "hash"}))
-    keep = F.pandas_udf(_keep(least_words), "n_bytes long, n_removed long, n_spans long, kept binary")
-    return (named.join(removed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
-            .select("row", keep("text", "begins", "ends").alias("cut")).select("row.*", "cut.*"))
+    size = docs.agg(F.sum(F.octet_length(f"`{text}`"))).first()[0] or 0
+    span = (1 << 64) // (1 + size // BUCKET_BYTES) - 1
+    chunks = docs.select(F.struct("*").alias("row"), F.pmod(F.xxhash64(f"`{key}`", f"`{text}`"),
+                                                            F.lit(1 + size // CHUNK_BYTES)).alias("chunk"))
+
+    def symbols(rows: pa.Table) -> Symbols:
+        texts = rows["row"].combine_chunks().field(text)
+        return Symbols(pc.fill_null(texts, "").cast(pa.binary()).to_pylist(), words)
+
+    def codes(blocks: Blocks, answers: pa.Table) -> np.ndarray:
+        told = answers.filter(pc.is_valid(answers["bucket"])).sort_by("bucket")
+        return blocks.codes(told["codes"].to_pylist())
+
+    def ask(rows: pa.Table) -> pa.Table:
+        buckets, cores, contents = questions(Blocks(symbols(rows), window), span)
+        chunk = pa.array([rows["chunk"][0].as_py()] * len(buckets), pa.int64())
+        return pa.table({"chunk": chunk, "bucket": pa.array(buckets, pa.int64()), "cores": pa.array(cores, pa.binary()),
+                         "contents": pa.array(contents, pa.binary())})
+
+    def answer(asked: pa.Table) -> pa.Table:
+        found = compared(asked["cores"].to_pylist(), asked["contents"].to_pylist())
+        return pa.table({"chunk": asked["chunk"], "bucket": asked["bucket"], "codes": pa.array(found, pa.binary())})
+
+    def samples(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = symbols(rows)
+        blocks = Blocks(texts, window)
+        told = codes(blocks, answers)
+        chosen = blocks.order[blocks.new]
+        chosen = chosen[told[chosen] & _SAMPLE > 0]
+        after = blocks.at[chosen] + window - blocks.step + 1
+
+        def content(begins: np.ndarray, ends: np.ndarray) -> pa.Array:
+            return pa.array([texts.values[a:b].astype(np.uint64).tobytes() for a, b in zip(begins, ends)], pa.binary())
+
+        return pa.table({"chunk": pa.array(np.full(len(chosen), rows["chunk"][0].as_py()), pa.int64()),
+                         "core": blocks.core[chosen].view(np.int64), "content": blocks.content[chosen].view(np.int64),
+                         "open": told[chosen] & _REPEATED == 0,
+                         "before": content(blocks.first[chosen], blocks.at[chosen]),
+                         "after": content(after, blocks.last[chosen] + window)})
+
+    def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = symbols(rows)
+        blocks = Blocks(texts, window)
+        whole = codes(blocks, answers) & _REPEATED > 0
+        parts = answers.filter(pc.is_valid(answers["core"]))
+        # A block that is repeated in part is the only one with its content.
+        place = {pair: i for i, pair in enumerate(zip(blocks.core.view(np.int64).tolist(),
+                                                      blocks.content.view(np.int64).tolist()))} if len(parts) else {}
+        at = blocks.first[[place[p] for p in zip(parts["core"].to_pylist(), parts["content"].to_pylist())]] \
+            if len(parts) else np.empty(0, np.int64)
+        depth = np.zeros(len(texts.values) + 1, np.int32)
+        np.add.at(depth, np.r_[blocks.first[whole], at + parts["first"].to_numpy()], 1)
+        np.subtract.at(depth, np.r_[blocks.last[whole], at + parts["last"].to_numpy()] + window, 1)
+        gone = np.cumsum(depth[:-1], dtype=np.int32) > 0
+        out = [kept_bytes(raw, runs, least_words) for raw, runs in texts.runs(gone)]
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        return pa.table([rows["row"], *(pa.array(c, kind) for c, kind in zip(zip(*out), kinds))],
+                        ["row", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    by_chunk = chunks.groupBy("chunk")
+    told = (by_chunk.applyInArrow(ask, "chunk long, bucket long, cores binary, contents binary")
+            .groupBy("bucket").applyInArrow(answer, "chunk long, bucket long, codes binary"))
+    partly = (by_chunk.cogroup(told.groupBy("chunk")).applyInArrow(
+        samples, "chunk long, core long, content long, open boolean, before binary, after binary")
+        .repartition("core").sortWithinPartitions("core")
+        .mapInPandas(_maximal(window), "chunk long, core long, content long, first long, last long"))
+    results = T.StructType([T.StructField("row", docs.schema), T.StructField("n_bytes", T.LongType()),
+                            T.StructField("n_removed", T.LongType()), T.StructField("n_spans", T.LongType()),
+                            T.StructField("kept", T.BinaryType())])
+    return by_chunk.cogroup(told.unionByName(partly, allowMissingColumns=True).groupBy("chunk")).applyInArrow(cut, results)
 
 
 def readable(kept: Column) -> Column:
@@ -333,5 +315,5 @@ def readable(kept: Column) -> Column:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes removed from every document, and a digest of what is left."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    return cut_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans",
+    return cut_repeats(docs).select("row.doc_id", "n_bytes", "n_removed", "n_spans",
                                     F.sha2("kept", 256).alias("kept_sha256"))

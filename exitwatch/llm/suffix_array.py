@@ -1,51 +1,12 @@
-"""Rolling hashes of byte arrays, and maximal repeats from an enhanced suffix array."""
+"""Maximal repeats from an enhanced suffix array."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 
-#: Bytes that one hashed gram covers (a power of two).
-GRAM = 32
-_BASE = 0x9E3779B97F4A7C15
-_LEFT, _RIGHT = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-@lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base and of its inverse, modulo 2**64."""
-    out = []
-    for base in (_BASE, pow(_BASE, -1, 1 << 64)):
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        out.append(np.cumprod(steps, dtype=np.uint64))
-    return out[0], out[1]
-
-
-def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """Hashes of all grams of a byte array of at least one gram."""
-    grams, step = data.astype(np.uint64) + np.uint64(1), 1
-    while step < GRAM:
-        grams = grams[:-step] * _LEFT + grams[step:] * _RIGHT
-        grams ^= grams >> np.uint64(29)
-        step *= 2
-    return grams
-
-
-class Rolling:
-    """Hashes of all grams of a byte array, and of any longer span in constant time."""
-
-    def __init__(self, data: np.ndarray):
-        self.grams = grams = gram_hashes(data)
-        powers, self.inverse = _powers(1 << max(20, len(data).bit_length()))
-        self.sums = np.zeros(len(grams) + 1, np.uint64)
-        np.cumsum(grams * powers[:len(grams)], out=self.sums[1:])
-
-    def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hashes of the bytes from ``start`` to ``end`` (exclusive), of at least one gram."""
-        return (self.sums[end - GRAM + 1] - self.sums[start]) * self.inverse[start]
+from exitwatch.llm.rolling import Sums, mixed
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -59,26 +20,27 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(after[:size], before[width - 1:width - 1 + size])
 
 
-def common_prefix(a: bytes, b: bytes) -> int:
+def common_prefix(a: bytes, b: bytes, unit: int = 1) -> int:
+    """Symbols of ``unit`` bytes that two strings have in common at their start."""
     size = min(len(a), len(b))
     differ = np.flatnonzero(np.frombuffer(a, np.uint8, size) != np.frombuffer(b, np.uint8, size))
-    return int(differ[0]) if len(differ) else size
+    return (int(differ[0]) if len(differ) else size) // unit
 
 
-def maximal_repeats(suffixes: list[bytes], before: list[int], least: int) -> Iterator[tuple[int, int, int]]:
+def maximal_repeats(suffixes: list[bytes], before: list[int], least: int, unit: int = 1) -> Iterator[tuple[int, int, int]]:
     """Repeat groups of sorted suffixes: (length, first, last suffix), inner groups first.
 
     The common prefixes of neighbours form a tree of intervals, which one scan with a
-    stack yields from the leaves up.  ``before`` is the byte before each suffix, or a
+    stack yields from the leaves up.  ``before`` is the symbol before each suffix, or a
     number that occurs once where there is none.  Only intervals whose suffixes differ
     in it are repeats that can't be extended to the left; the others are parts of a
     longer repeat that starts earlier.  A group holds all its occurrences, those of
-    its inner groups included.
+    its inner groups included.  Symbols have ``unit`` bytes.
     """
     diverse = -1
-    stack: list[list[int]] = []  # common prefix, first suffix, the byte before all of them
+    stack: list[list[int]] = []  # common prefix, first suffix, the symbol before all of them
     for i in range(1, len(suffixes) + 1):
-        shared = common_prefix(suffixes[i - 1], suffixes[i]) if i < len(suffixes) else 0
+        shared = common_prefix(suffixes[i - 1], suffixes[i], unit) if i < len(suffixes) else 0
         first, left = i - 1, before[i - 1]
         while stack and stack[-1][0] > shared:
             length, first, own = stack.pop()
@@ -90,3 +52,39 @@ def maximal_repeats(suffixes: list[bytes], before: list[int], least: int) -> Ite
                 stack[-1][2] = stack[-1][2] if stack[-1][2] == left else diverse
             else:
                 stack.append([shared, first, left])
+
+
+def repeats(values: np.ndarray, sizes: np.ndarray, least: int) -> Iterator[tuple[int, int, int, int]]:
+    """Maximal repeats among strings of symbols below 2**62 or from 2**63 on, which lie one behind the other.
+
+    Yields (group, string, start, end) for each occurrence, with the longest repeat of at
+    least ``least`` symbols that starts there.
+    """
+    ends = np.cumsum(sizes)
+    count = np.maximum(sizes - least + 1, 0)
+    owner = np.repeat(np.arange(len(sizes)), count)
+    offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    starts = (ends - sizes)[owner] + offset
+    if not len(starts):
+        return
+    # Suffixes that share no first ``least`` symbols with another have no repeat: only equal ones are sorted in full.
+    hashes = Sums(mixed(values)).spans(starts, starts + least)
+    order = np.argsort(hashes, kind="stable")
+    classes = np.flatnonzero(np.r_[True, np.diff(hashes[order]) != 0])
+    before = np.where(offset > 0, values[starts - 1], np.uint64(1 << 62) + owner.astype(np.uint64))[order]
+    differ = np.minimum.reduceat(before, classes) != np.maximum.reduceat(before, classes)
+    last = np.r_[classes[1:], len(order)]
+    text = values.astype(">u8").tobytes()
+    group = 0
+    for a, b in zip(classes[differ], last[differ]):
+        members = sorted((text[8 * int(starts[i]):8 * int(ends[owner[i]])], int(owner[i]), int(offset[i]), int(left))
+                         for i, left in zip(order[a:b], before[a:b]))
+        longest = [(0, 0)] * len(members)
+        for length, first, end in maximal_repeats([m[0] for m in members], [m[3] for m in members], least, 8):
+            group += 1
+            for i in range(first, end + 1):
+                if length > longest[i][0]:
+                    longest[i] = (length, group)
+        for (_, string, start, _), (length, own) in zip(members, longest):
+            if length:
+                yield own, string, start, start + length

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitwatch.llm.rolling import Sums
+from exitwatch.llm.rolling import Sums, mixed
 from exitwatch.llm.tables import prepare_workers, read
 
 #: Words of a window.
@@ -40,12 +40,6 @@ STEP = 1 << 20
 _SPACE = re.compile(rb"[\t-\r ]")
 _IS_WORD = ~np.isin(np.arange(256), list(b"\t\n\v\f\r "))
 _BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
-_MIX = np.uint64(0xBF58476D1CE4E5B9)
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ values >> np.uint64(31)) * _MIX
-    return values ^ values >> np.uint64(29)
 
 
 def word_hashes(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +51,7 @@ def word_hashes(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
         data = np.frombuffer(raw, np.uint8, end - at, at)
         edges = np.flatnonzero(np.diff(_IS_WORD[data], prepend=False, append=False))
         starts.append(edges[::2] + at)
-        hashes.append(_mixed(Sums(_BYTE_VALUES[data]).spans(edges[::2], edges[1::2])))
+        hashes.append(mixed(Sums(_BYTE_VALUES[data]).spans(edges[::2], edges[1::2])))
         at = end
     return np.concatenate(starts), np.concatenate(hashes)
 
@@ -73,9 +67,9 @@ class Windows:
         self.ends = np.searchsorted(starts, ends)
         last = np.repeat(self.ends, np.diff(self.ends, prepend=0))
         self.first = np.flatnonzero(np.arange(len(words)) + size <= last)
-        self.hashes = _mixed(Sums(words).spans(self.first, self.first + size))
-        cells = _mixed(Sums(_mixed(words)).spans(self.first, self.first + size))
-        self.cells = [np.uint64(row * width) + _mixed(cells + np.uint64(row)) % np.uint64(width) for row in range(DEPTH)]
+        self.hashes = mixed(Sums(words).spans(self.first, self.first + size))
+        cells = mixed(Sums(mixed(words)).spans(self.first, self.first + size))
+        self.cells = [np.uint64(row * width) + mixed(cells + np.uint64(row)) % np.uint64(width) for row in range(DEPTH)]
 
 
 def packed(numbers: np.ndarray) -> bytes:

@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from exitwatch.llm import bpe, license_scan, packing, quality, secret_scan, simhash, slot_shards, substring_dedup
+from exitwatch.llm import bpe, license_scan, packing, quality, secret_scan, simhash, slot_shards, substring_dedup, suffix_array
 from exitwatch.llm.tables import tokenizer_file
 
 PROSE = "".join(chr(97 + (i * i * 7 + i // 3) % 26) + " " * (i % 5 == 4) for i in range(3000))
@@ -51,66 +51,84 @@ def without_repeats(texts: list[str | None], window: int) -> list[tuple]:
     return sorted(out)
 
 
-@pytest.mark.parametrize("window", [60, 400])
-def test_repeated_strings_are_cut_out(docs, no_docs, window):
+def words_without_repeats(texts: list[str | None], window: int) -> list[tuple]:
+    """The same for words of at most seven bytes."""
+    split = [re.findall("[^\x20\x09-\x0D]+", t or "") for t in texts]
+    counts = Counter(tuple(w[i:i + window]) for w in split for i in range(len(w) - window + 1))
+    out = []
+    for words in split:
+        gone = {i + k for i in range(len(words) - window + 1) if counts[tuple(words[i:i + window])] > 1
+                for k in range(window)}
+        out.append([w for i, w in enumerate(words) if i not in gone])
+    return sorted(out)
+
+
+def cut(docs, window: int) -> list[tuple]:
     rows = substring_dedup.cut_repeats(docs, window).collect()
-    assert sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows) == without_repeats(TEXTS, window)
+    return sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows)
+
+
+@pytest.mark.parametrize("window, chunk, bucket", [(5, 300, 1000), (60, 8 << 20, 64 << 20), (60, 2000, 500), (400, 3000, 9000)])
+def test_repeated_strings_are_cut_out(docs, no_docs, monkeypatch, window, chunk, bucket):
+    """Also with many chunks and buckets."""
+    monkeypatch.setattr(substring_dedup, "CHUNK_BYTES", chunk)
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", bucket)
+    assert cut(docs, window) == without_repeats(TEXTS, window)
     assert substring_dedup.cut_repeats(no_docs).count() == 0
 
 
-def test_a_line_in_every_text_anchors_no_unlike_windows(spark):
-    """Texts around one common line share no anchor, and the repeats found stay exact."""
-    rng = np.random.default_rng(5)
-    line = "".join(rng.choice(list("ijklmnop "), 150))
-    sides = ["".join(rng.choice(list("abcdefgh "), 300)) for _ in range(600)]
-    texts = [a + line + b for a, b in zip(sides[::2], sides[1::2])]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    levels = substring_dedup.gram_levels(docs)
-    data, sizes = np.frombuffer("".join(texts).encode(), np.uint8), [len(t) for t in texts]
+def test_rows_keep_all_their_columns(spark):
+    """Names that the result uses too, a null and a very large id, and types that pandas would change."""
+    rows = [(2 ** 60 + 1, "a", 5, "k", [1, None]), (None, None, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_removed int, kept string, chunk array<int>")
+    assert sorted(map(str, substring_dedup.cut_repeats(docs).select("row.*").collect())) == sorted(map(str, docs.collect()))
 
-    def largest(levels):
-        return substring_dedup.pieces(data, sizes, 200, levels).groupby("anchor").size().max()
 
-    assert largest(None) > 100
-    assert largest(levels) <= 5
-    for window in (60, 200):
-        rows = substring_dedup.cut_repeats(docs, window).collect()
-        assert sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows) == without_repeats(texts, window)
+@pytest.mark.parametrize("passage, side", [(150, 300), (130, 200), (101, 40)])
+def test_a_passage_in_many_different_texts(spark, monkeypatch, passage, side):
+    """All surroundings differ, so every text has blocks of its own around the same core."""
+    monkeypatch.setattr(substring_dedup, "CHUNK_BYTES", 20_000)
+    rng = np.random.default_rng(passage)
+    line = "".join(rng.choice(list("ijklmnop "), passage))
+    sides = ["".join(rng.choice(list("abcdefgh "), side)) for _ in range(400)]
+    texts = [a + line + b for a, b in zip(sides[::2], sides[1::2])] + [sides[0][side // 2:] + line + "end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for window in (60, 100):
+        assert cut(docs, window) == without_repeats(texts, window)
 
 
 @pytest.mark.parametrize("phrase", ["x", "over and ", "again, ten times or a hundred. "])
-def test_a_phrase_repeated_over_and_over_is_few_pieces(spark, phrase):
+def test_a_phrase_repeated_over_and_over(spark, phrase):
     texts = ["Before it. " + phrase * 150 + "After.", phrase * 40, phrase * 9 + "End"]
-    data, sizes = np.frombuffer("".join(texts).encode(), np.uint8), [len(t) for t in texts]
-    assert len(substring_dedup.pieces(data, sizes, 100)) < 30
+    raws = [t.encode() for t in texts]
+    blocks = substring_dedup.Blocks(substring_dedup.Symbols(raws, False), 100)
+    assert blocks.new.sum() < 40  # different ones, whatever the number of repeats
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = substring_dedup.cut_repeats(docs, 100).collect()
-    assert sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows) == without_repeats(texts, 100)
+    assert cut(docs, 100) == without_repeats(texts, 100)
 
 
-def test_anchors_with_many_pieces_are_compared_by_window_counts(spark, monkeypatch):
-    """One passage in different surroundings, with no anchor small enough for the suffix array."""
-    rng = np.random.default_rng(8)
-    passage = "".join(rng.choice(list("ijklmnop "), 130))
-    sides = ["".join(rng.choice(list("abcdefgh "), 200)) for _ in range(80)]
-    texts = [a + passage + b for a, b in zip(sides[::2], sides[1::2])] + [sides[0][150:] + passage + "end"]
+def test_repeated_words_are_cut_out(spark):
+    rng = np.random.default_rng(4)
+    words = ["Ünï", "a", "seven77", *(f"w{i}" for i in range(60))]
+    parts = [" ".join(rng.choice(words, 30)) for _ in range(30)]
+    texts = [None, "", " ", *("\n ".join(rng.choice(parts, 4)) for _ in range(40)), parts[0], "a " * 500]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    monkeypatch.setattr(substring_dedup, "TOGETHER", 1)
-    own, counted = substring_dedup._counted, []
+    for window in (6, 25, 51):
+        rows = substring_dedup.cut_repeats(docs, window, words=True).collect()
+        assert sorted(bytes(r.kept).decode().split() for r in rows) == words_without_repeats(texts, window)
 
-    def spy(*args):
-        counted.append(own(*args))
-        return counted[-1]
 
-    monkeypatch.setattr(substring_dedup, "_counted", spy)
-    rows = substring_dedup.cut_repeats(docs, 100).collect()
-    assert counted
-    assert sorted((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows) == without_repeats(texts, 100)
+def test_long_words_are_several_symbols():
+    symbols = substring_dedup.Symbols([b"internationally a", b"", b" tiny\x00"], True)
+    assert (symbols.begins.tolist(), symbols.stops.tolist()) == ([0, 7, 14, 16, 20], [7, 14, 15, 17, 25])
+    assert symbols.ends.tolist() == [4, 4, 5]
+    assert len(set(symbols.values.tolist())) == 5
 
 
 def test_maximal_repeats_list_all_occurrences():
     bodies = [b"1" + b"abcdefgh" * 10 + b"2", b"3" + b"abcdefgh" * 10 + b"4"]
-    found = set(substring_dedup.repeats(bodies, 79))
+    values = np.frombuffer(b"".join(bodies), np.uint8).astype(np.uint64)
+    found = set(suffix_array.repeats(values, np.array([82, 82]), 79))
     assert {(string, start, end) for _, string, start, end in found} >= {(0, 1, 81), (1, 1, 81)}
 
 
