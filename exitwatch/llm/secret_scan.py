@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +33,8 @@ _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+#: Words joined by capitals, as in the names of classes; random characters hardly ever look like this.
+_NAME = re.compile(r"(?:[A-Z]?(?:[a-z]++|[0-9]++)|[/_+-])++")
 #: Letters from common to rare, so that words fill few cells of an alphabet of one case.
 _LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
 #: Alphabets by inferred encoding, the narrowest first.
@@ -85,9 +89,12 @@ def _serial(codes: list[int]) -> float:
 def randomness(text: str) -> float | None:
     """p-value of "these characters are random draws"; None where no encoding fits.
 
-    Strings without both letters and digits are ordinary words or numbers.
+    Strings without both letters and digits are ordinary words or numbers, and so are
+    names of several words in mixed case.
     """
     body = text.rstrip("=")
+    if 1 < sum(c.isupper() for c in body) <= sum(c.islower() for c in body) / 2 and _NAME.fullmatch(body):
+        return None
     letters = sum(c.isalpha() for c in body)
     if not letters or letters == len(body) or not any(c.isdigit() for c in body):
         return None
@@ -114,11 +121,15 @@ def find(text: str) -> list[tuple[int, int, int]]:
     spans = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     spans += [(m.start(), kind, m.end()) for kind, pattern in ((1, _ACCESS), (2, _HEX))
               for m in pattern.finditer(text)]
+    spans.sort()
+    starts, ends = [a for a, _, _ in spans], [0, *accumulate((b for _, _, b in spans), max)]
     judged = []
     for m in _CANDIDATE.finditer(text):
-        p = randomness(m[0])
-        if p is not None and not any(a < m.end() and m.start() < b for a, _, b in spans):
-            judged.append((m.start(), m.end(), p))
+        # Known spans that begin before the candidate's end must all end before its start.
+        if ends[bisect_left(starts, m.end())] <= m.start():
+            p = randomness(m[0])
+            if p is not None:
+                judged.append((m.start(), m.end(), p))
     for (start, end, _), ordinary in zip(judged, dismissed([(p, b - a) for a, b, p in judged])):
         if not ordinary:
             spans.append((start, 3, end))

@@ -1,6 +1,6 @@
 """Removal of strings that occur more than once in a corpus, with maximal repeats from suffix arrays.
 
-Texts are sequences of symbols: bytes, or words.  Every window of 400 bytes has an
+Texts are sequences of symbols: bytes, or words and punctuation marks.  Every window of 400 bytes has an
 anchor, the gram in it with the least hash.  Equal windows have it at the same place,
 so neighbouring windows are cut into blocks at fixed distances from their anchor, and
 equal windows lie in blocks with the same core (the symbols that all windows of a block
@@ -48,7 +48,8 @@ STEP = 1 << 20
 WORD_PART = 7
 
 _SPACE = re.compile(rb"[\t-\r ]")
-_IS_WORD = ~np.isin(np.arange(256), list(b"\t\n\v\f\r "))
+#: 0 for white space, 1 for the bytes of words, 2 for other characters, which are symbols of their own.
+_KINDS = np.array([0 if b in b"\t\n\v\f\r " else 1 if b > 127 or chr(b).isalnum() else 2 for b in range(256)], np.uint8)
 _REPEATED, _SAMPLE = 1, 2
 
 
@@ -77,12 +78,12 @@ class Symbols:
 
     @staticmethod
     def _parts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Begin, end and value (bytes and length) of each word, or of each part of a longer one."""
-        word = np.append(_IS_WORD[data], False)
-        place = np.arange(len(word), dtype=np.int32)
-        new = word & ~np.r_[False, word[:-1]]
-        new |= word & ((place - np.maximum.accumulate(np.where(new, place, 0))) % WORD_PART == 0)
-        begins, stops = np.flatnonzero(new), np.flatnonzero(word[:-1] & (new[1:] | ~word[1:])) + 1
+        """Begin, end and value (bytes and length) of each word, part of a longer one, or other character."""
+        kind = np.append(_KINDS[data], 0)
+        place = np.arange(len(kind), dtype=np.int32)
+        new = (kind == 2) | (kind == 1) & (np.r_[0, kind[:-1]] != 1)
+        new |= (kind == 1) & ((place - np.maximum.accumulate(np.where(new, place, 0))) % WORD_PART == 0)
+        begins, stops = np.flatnonzero(new), np.flatnonzero((kind[:-1] > 0) & (new[1:] | (kind[1:] == 0))) + 1
         values = (stops - begins).astype(np.uint64) << np.uint64(56)
         for i in range(WORD_PART):
             here = np.flatnonzero(stops - begins > i)
@@ -220,7 +221,7 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text
                 least_words: int = 0) -> DataFrame:
     """Remove every symbol that lies in a string of ``window`` symbols found more than once.
 
-    Symbols are bytes or, with ``words``, words (of which long ones count as several).
+    Symbols are bytes or, with ``words``, words and punctuation marks (long words count as several).
     Strings are judged on the texts as given, overlaps and repeats inside one text
     included, and never cross texts.  Runs of fewer than ``least_words`` words stay,
     unless they have ``WINDOW`` bytes.

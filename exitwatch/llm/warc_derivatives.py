@@ -23,26 +23,36 @@ from exitwatch.llm.tables import prepare_workers
 _BLOCKS = {"p", "div", "br", "li", "ul", "ol", "tr", "table", "h1", "h2", "h3", "h4", "h5", "h6", "article",
            "section", "header", "footer", "nav", "main", "aside", "blockquote", "pre", "title"}
 _HIDDEN = {"script", "style", "noscript", "template"}
+_TITLE, _TITLE_END = re.compile(r"(?i)<title\b[^>]*>"), re.compile(r"(?i)</title\b")
 
 
 class Page(HTMLParser):
-    """Title, language, links and visible text of one HTML page."""
+    """Title, language, links and visible text of one HTML page, however broken.
+
+    The text of a title that is never closed belongs to the page's text.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.title, self.language, self.links, self.parts = "", "", [], []
         self.hidden, self.in_title = 0, False
-        self.feed(html)
+        self.feed(html if _TITLE_END.search(html) else _TITLE.sub(" ", html))
         self.close()
         lines = (" ".join(line.split()) for line in "".join(self.parts).split("\n"))
         self.text = "\n".join(line for line in lines if line)
 
+    def parse_html_declaration(self, i: int) -> int:
+        try:
+            return super().parse_html_declaration(i)
+        except AssertionError:  # a declaration of no known kind, such as <![foo[
+            return self.parse_bogus_comment(i)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         values = dict(attrs)
         if tag == "html":
-            self.language = values.get("lang") or ""
+            self.language = " ".join((values.get("lang") or "").split())
         elif tag == "a" and values.get("href"):
-            self.links.append(re.sub(r"[\r\n]+", " ", values["href"]))
+            self.links.append(" ".join(values["href"].splitlines()))
         self.hidden += tag in _HIDDEN
         self.in_title |= tag == "title"
         if tag in _BLOCKS:
@@ -84,7 +94,8 @@ def derive(responses: DataFrame) -> DataFrame:
     """A metadata and a conversion record for every response.
 
     ``responses`` has ``record_id``, ``target_uri``, ``date``, ``http_headers``,
-    ``payload`` (HTML) and ``payload_digest``; its other columns are carried along.
+    ``payload`` (HTML) and ``payload_digest``; its other columns are carried along, with
+    ``response_`` before a name that the result has itself.
     Returns ``warc_type``, ``warc_record_id``, ``refers_to``, ``target_uri``, ``date``,
     ``source_headers``, ``source_digest``, ``content_type``, ``block``,
     ``block_digest``, ``content_length`` and ``record``, the whole record as text
@@ -93,10 +104,12 @@ def derive(responses: DataFrame) -> DataFrame:
     """
     prepare_workers(responses.sparkSession)
     own = ["record_id", "target_uri", "date", "http_headers", "payload", "payload_digest"]
-    rest = [F.col(f"`{c}`") for c in responses.columns if c not in own]
+    others = [c for c in responses.columns if c not in own]
     page = F.pandas_udf(_pages, "title string, language string, links array<string>, text string")
     filled = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in own if c != "payload"]
-    read = responses.select(*rest, *filled, page(F.col("payload")).alias("page"))
+    # Other columns wait in a struct, where their names can't clash.
+    read = responses.select(F.struct(*own, *[F.col(f"`{c}`") for c in others]).alias("response"), *filled,
+                            page(F.col("payload")).alias("page"))
     conversion_id = _record_id(F.col("record_id"), "conversion")
     fields = F.concat(
         F.lit("title: "), F.col("page.title"), F.lit("\r\nlanguage: "), F.col("page.language"),
@@ -108,7 +121,7 @@ def derive(responses: DataFrame) -> DataFrame:
         F.struct(F.lit("conversion").alias("warc_type"), conversion_id.alias("id"),
                  F.lit("text/plain; charset=utf-8").alias("content_type"), F.col("page.text").alias("block")))
     records = read.withColumn("new", F.explode(kinds)).select(
-        *rest, F.col("new.warc_type").alias("warc_type"), F.col("new.id").alias("warc_record_id"),
+        "response", F.col("new.warc_type").alias("warc_type"), F.col("new.id").alias("warc_record_id"),
         F.col("record_id").alias("refers_to"), "target_uri", "date",
         F.col("http_headers").alias("source_headers"), F.col("payload_digest").alias("source_digest"),
         F.col("new.content_type").alias("content_type"), F.col("new.block").alias("block"))
@@ -122,7 +135,10 @@ def derive(responses: DataFrame) -> DataFrame:
              ("WARC-Source-HTTP-Headers", folded), ("WARC-Block-Digest", F.col("block_digest")),
              ("Content-Type", F.col("content_type")), ("Content-Length", F.col("content_length").cast("string")))
     head = [part for name, value in lines for part in (F.lit(f"{name}: "), value, F.lit("\r\n"))]
-    return records.withColumn("record", F.concat(F.lit("WARC/1.1\r\n"), *head, F.lit("\r\n"), F.col("block")))
+    records = records.withColumn("record", F.concat(F.lit("WARC/1.1\r\n"), *head, F.lit("\r\n"), F.col("block")))
+    result = [c for c in records.columns if c != "response"]
+    carried = [F.col("response").getField(c).alias(f"response_{c}" if c in result else c) for c in others]
+    return records.select(*carried, *result)
 
 
 def write(records: DataFrame, path: str) -> None:

@@ -42,3 +42,41 @@ def test_quality_rules_judge_each_row_by_itself(spark):
     docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in texts], SCHEMA)
     left = corpus_pipeline.quality_rules(spark, docs, folder).collect()
     assert sorted((str(r.doc_id), r.text) for r in left) == sorted((str(i), t) for i, t in texts[:3])
+
+
+#: Every name that an operator adds to its rows, as extra columns of the documents.
+EXTRA = ["row", "doc", "verdict", "cut", "kept", "n_removed", "n_bytes", "n_spans", "chunk", "print", "component_id",
+         "fingerprint", "text_hash", "unnamed"]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_stages_take_empty_tables_odd_rows_and_clashing_columns(spark, name, stage):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    texts = [None, "", prose(1, 200), prose(2, 80) + " password = Zk29xQ71mm", prose(1, 200)]
+    docs = spark.createDataFrame([(i, t, len(t or ""), *range(len(EXTRA))) for i, t in enumerate(texts)],
+                                 SCHEMA + "".join(f", {c} int" for c in EXTRA))
+    assert stage(spark, docs.limit(0), folder).count() == 0
+    found = stage(spark, docs, folder)
+    rows = found.collect()
+    if name != "packing":
+        assert found.columns == docs.columns
+        assert all([r[c] for c in EXTRA] == list(range(len(EXTRA))) for r in rows)
+        assert all(r.n_chars == len(r.text or "") for r in rows)
+
+
+def test_secrets_are_replaced(spark):
+    """The credentials are made up for the test."""
+    texts = ["the password = Zk29xQ71mm was here", "nothing to hide"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], SCHEMA)
+    left = [r.text for r in corpus_pipeline.secrets(spark, docs, "").orderBy("doc_id").collect()]
+    assert "Zk29xQ71mm" not in left[0] and left[0].startswith("the ") and left[0].endswith(" was here")
+    assert left[1] == texts[1]
+
+
+def test_packing_places_every_document(spark):
+    docs = spark.createDataFrame([(i, prose(i, 50 * i), 0) for i in range(1, 30)], SCHEMA)
+    pieces = corpus_pipeline.packed_sequences(spark, docs, "").collect()
+    assert {p.doc_id for p in pieces} == set(range(1, 30))
+    for doc in range(1, 30):
+        own = sorted((p.start, p.length) for p in pieces if p.doc_id == doc)
+        assert [a for a, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))]

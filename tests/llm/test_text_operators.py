@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 import string
+import time
 import zlib
 from collections import Counter
 
@@ -120,9 +121,9 @@ def test_repeated_words_are_cut_out(spark):
 
 def test_long_words_are_several_symbols():
     symbols = substring_dedup.Symbols([b"internationally a", b"", b" tiny\x00"], True)
-    assert (symbols.begins.tolist(), symbols.stops.tolist()) == ([0, 7, 14, 16, 20], [7, 14, 15, 17, 25])
-    assert symbols.ends.tolist() == [4, 4, 5]
-    assert len(set(symbols.values.tolist())) == 5
+    assert (symbols.begins.tolist(), symbols.stops.tolist()) == ([0, 7, 14, 16, 20, 24], [7, 14, 15, 17, 24, 25])
+    assert symbols.ends.tolist() == [4, 4, 6]
+    assert len(set(symbols.values.tolist())) == 6
 
 
 def test_maximal_repeats_list_all_occurrences():
@@ -205,6 +206,43 @@ def test_ordinary_strings_are_not_secrets():
     assert not any(k == 3 for s in ordinary for _, k, _ in secret_scan.find(s))
 
 
+def base_spans(text: str) -> list[tuple[int, int, int]]:
+    """Spans of the known formats by searching on from the end of each match."""
+    patterns = (r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]"""
+                r"""|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", "(AKIA)[A-Z0-9]+", "()[0-9a-f]+")
+    least, spans = (6, 20, 24), []
+    for kind, pattern in enumerate(patterns):
+        at = 0
+        while m := re.compile(pattern).search(text, at):
+            at = m.end()
+            if len(m[2] if kind == 0 else m[0]) >= least[kind]:
+                spans.append((m.start(), kind, m.end()))
+    return sorted(spans)
+
+
+def test_known_formats_match_the_plain_search():
+    """Texts are random pieces of keys and words, made up for the test."""
+    rng = np.random.default_rng(9)
+    pieces = ["password", "PassWd", "api_key", "apikey", "secret", "token", "AKIA", "ABCDEFGH1234", "0123456789abcdef", "'", '"',
+              " ", "=", ":", "\n", "deadbeef", "é", "ſecret", "x", ".", "A1B2C3"]
+    for _ in range(3000):
+        text = "".join(rng.choice(pieces, rng.integers(1, 14)))
+        assert [s for s in secret_scan.find(text) if s[1] < 3] == base_spans(text), text
+
+
+def test_texts_full_of_hashes_take_linear_time():
+    """The hashes are made up for the test."""
+    text = " ".join(hashlib.md5(str(i).encode()).hexdigest() for i in range(100_000))
+    started = time.monotonic()
+    assert len(secret_scan.find(text)) == 100_000
+    assert time.monotonic() - started < 30
+
+
+def test_names_in_code_are_not_secrets():
+    names = ["MyLongClassNameForTesting2", "TestHttpServerV2ResponseParser", "convertUtf8ToUtf16LittleEndian"]
+    assert all(secret_scan.find(f"class {name}: pass") == [] for name in names)
+
+
 def test_secret_scan_of_odd_rows(docs, no_docs):
     assert secret_scan.scan(docs).count() == len(TEXTS) and secret_scan.scan(no_docs).count() == 0
 

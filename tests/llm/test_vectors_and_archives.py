@@ -69,3 +69,33 @@ def test_null_and_missing_responses(responses, tmp_path):
     assert records.count() == 4 and records.filter("record IS NULL").count() == 0
     assert warc_derivatives.derive(responses.limit(0)).count() == 0
     warc_derivatives.write(records, str(tmp_path / "warc"))
+
+
+#: Broken markup, made up for the test, and what has to be left of it.
+BROKEN = {
+    "<p>a</p><![foo[ bar ]]><p>b</p>": "a\nb", "<p>a</p><![ if x ]><p>b</p>": "a\nb", "<!": None, "<![": None, "<a": None,
+    "<!DOCTYPE [": None, "<title>Head<p>Body text</p>": "Head\nBody text", "</p></p><p a='1' a=2 >x</p": None,
+    "<title>T</title><![endif]--><p>x": "x", "&#xD800;&#9999999999; &bogus; <p>x</p>": None, "\x00<p>\x00</p>": None}
+
+
+def test_broken_pages(spark):
+    rows = [(i, html) for i, html in enumerate(BROKEN)]
+    table = spark.createDataFrame(rows, "id long, payload string").selectExpr(
+        "id", "payload", *(f"'' as {c}" for c in ("record_id", "target_uri", "date", "http_headers", "payload_digest")))
+    found = {r.id: r.block for r in warc_derivatives.derive(table).filter("warc_type = 'conversion'").collect()}
+    assert len(found) == len(BROKEN)
+    assert all(want is None or found[i] == want for i, want in enumerate(BROKEN.values()))
+
+
+def test_line_breaks_in_attributes_make_no_fields(responses):
+    html = "<html lang='en\r\noutlink: http://false.example'><a href='/a\nb\u2028c'>x</a></html>"
+    row = warc_derivatives.derive(responses.limit(1).withColumn("payload", F.lit(html))).filter("warc_type = 'metadata'").first()
+    assert [line.split(": ")[0] for line in row.block.splitlines()] == ["title", "language", "derived-text", "outlink"]
+
+
+def test_other_columns_are_carried_whatever_their_names(responses):
+    extra = ["page", "block", "new", "response", "record", "warc_type", "kinds"]
+    records = warc_derivatives.derive(responses.withColumns({c: F.lit(i) for i, c in enumerate(extra)}))
+    row = records.first().asDict()
+    assert [row[f"response_{c}" if c in ("block", "record", "warc_type") else c] for c in extra] == list(range(len(extra)))
+    assert len(records.columns) == len(set(records.columns))
