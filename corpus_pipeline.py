@@ -18,6 +18,11 @@ from exitwatch.sources.workspace import table_path
 PASSAGE_WORDS = 51
 
 
+def _nested(docs: DataFrame) -> DataFrame:
+    """Id and text beside all columns in ``doc``, where no name can clash with those that a stage adds."""
+    return docs.select("doc_id", "text", F.struct("*").alias("doc"))
+
+
 def _with_text(docs: DataFrame, text) -> DataFrame:
     """The documents with another text, and their length where it is a column."""
     changed = docs.withColumn("text", text)
@@ -29,8 +34,8 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    judged = quality.with_verdict(docs, quality.trusted_documents(spark, data_dir))
-    return judged.filter("verdict.kept").select(*docs.columns)
+    judged = quality.with_verdict(_nested(docs), quality.trusted_documents(spark, data_dir))
+    return judged.filter("verdict.kept").select("doc.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,10 +45,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     of rows that repeat both, one stays.
     """
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    known = docs.withColumn("row", row)
+    known = _nested(docs).withColumn("row", row)
     found = simhash.near_duplicates(known, key="row")
     first = found.filter("doc_id = component_id").select(F.col("doc_id").alias("row")).distinct()
-    return known.join(first, "row", "left_semi").dropDuplicates(["row"]).select(*docs.columns)
+    return known.join(first, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,10 +56,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     A passage has ``PASSAGE_WORDS`` words or ``substring_dedup.WINDOW`` bytes at least.
     """
-    # No text of so many words is shorter: one byte each, and one between two words.
-    cut = substring_dedup.cut_repeats(docs, 2 * PASSAGE_WORDS - 1, least_words=PASSAGE_WORDS)
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(substring_dedup.readable(F.col("kept")))
-    return _with_text(cut.withColumn("text", text).select(*docs.columns), F.col("text"))
+    cut = substring_dedup.cut_repeats(docs, PASSAGE_WORDS, words=True, least_words=PASSAGE_WORDS)
+    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(substring_dedup.readable(F.col("kept")))
+    row = F.col("row")
+    return _with_text(cut.select(*[text.alias(c) if c == "text" else row.getField(c).alias(c) for c in docs.columns]),
+                      F.col("text"))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
