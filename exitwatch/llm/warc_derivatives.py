@@ -42,10 +42,10 @@ class Page(HTMLParser):
         self.text = "\n".join(line for line in lines if line)
 
     def parse_html_declaration(self, i: int) -> int:
-        try:
-            return super().parse_html_declaration(i)
-        except AssertionError:  # a declaration of no known kind, such as <![foo[
+        # As in browsers, <![if IE]> and the like are comments, of whatever kind they claim to be.
+        if self.rawdata.startswith("<![", i) and not self.rawdata.startswith("<![CDATA[", i):
             return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         values = dict(attrs)
