@@ -237,16 +237,18 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text
     chunks = docs.select(F.struct("*").alias("row"), F.pmod(F.xxhash64(f"`{key}`", f"`{text}`"),
                                                             F.lit(1 + size // CHUNK_BYTES)).alias("chunk"))
 
-    def symbols(rows: pa.Table) -> Symbols:
-        texts = rows["row"].combine_chunks().field(text)
-        return Symbols(pc.fill_null(texts, "").cast(pa.binary()).to_pylist(), words)
+    def ordered(rows: pa.Table) -> tuple[pa.Table, Symbols]:
+        """A chunk's rows in the order of their texts: blocks must be the same in every pass."""
+        raws = pc.fill_null(rows["row"].combine_chunks().field(text), "").cast(pa.binary()).to_pylist()
+        order = sorted(range(len(raws)), key=raws.__getitem__)
+        return rows.take(order), Symbols([raws[i] for i in order], words)
 
     def codes(blocks: Blocks, answers: pa.Table) -> np.ndarray:
         told = answers.filter(pc.is_valid(answers["bucket"])).sort_by("bucket")
         return blocks.codes(told["codes"].to_pylist())
 
     def ask(rows: pa.Table) -> pa.Table:
-        buckets, cores, contents = questions(Blocks(symbols(rows), window), span)
+        buckets, cores, contents = questions(Blocks(ordered(rows)[1], window), span)
         chunk = pa.array([rows["chunk"][0].as_py()] * len(buckets), pa.int64())
         return pa.table({"chunk": chunk, "bucket": pa.array(buckets, pa.int64()), "cores": pa.array(cores, pa.binary()),
                          "contents": pa.array(contents, pa.binary())})
@@ -256,7 +258,7 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text
         return pa.table({"chunk": asked["chunk"], "bucket": asked["bucket"], "codes": pa.array(found, pa.binary())})
 
     def samples(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = symbols(rows)
+        _, texts = ordered(rows)
         blocks = Blocks(texts, window)
         told = codes(blocks, answers)
         chosen = blocks.order[blocks.new]
@@ -273,7 +275,7 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text
                          "after": content(after, blocks.last[chosen] + window)})
 
     def cut(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        texts = symbols(rows)
+        rows, texts = ordered(rows)
         blocks = Blocks(texts, window)
         whole = codes(blocks, answers) & _REPEATED > 0
         parts = answers.filter(pc.is_valid(answers["core"]))

@@ -74,6 +74,7 @@ def test_repeated_strings_are_cut_out(docs, no_docs, monkeypatch, window, chunk,
     """Also with many chunks and buckets."""
     monkeypatch.setattr(substring_dedup, "CHUNK_BYTES", chunk)
     monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", bucket)
+    monkeypatch.setattr(substring_dedup, "STEP", 997)  # hashed in parts, whatever the order of the rows
     assert cut(docs, window) == without_repeats(TEXTS, window)
     assert substring_dedup.cut_repeats(no_docs).count() == 0
 
