@@ -31,7 +31,7 @@ class Sums:
     """Weighted running sums of 64-bit values, which give the hash of every span."""
 
     def __init__(self, values: np.ndarray):
-        weights, self.inverse = powers(1 << max(21, len(values).bit_length()))
+        weights, self.inverse = powers(1 << max(19, len(values).bit_length()))
         self.sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * weights[:len(values)], out=self.sums[1:])
 

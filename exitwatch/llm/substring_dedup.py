@@ -43,7 +43,7 @@ GRAM = 8
 #: Bytes of text in a chunk, and about how many have their blocks in one bucket.
 CHUNK_BYTES, BUCKET_BYTES = 8 << 20, 64 << 20
 #: Symbols hashed at once.
-STEP = 1 << 20
+STEP = 1 << 18
 #: Bytes of a word that fit in one symbol; longer words are several.
 WORD_PART = 7
 
@@ -280,10 +280,9 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, key: str = "doc_id", text
         whole = codes(blocks, answers) & _REPEATED > 0
         parts = answers.filter(pc.is_valid(answers["core"]))
         # A block that is repeated in part is the only one with its content.
-        place = {pair: i for i, pair in enumerate(zip(blocks.core.view(np.int64).tolist(),
-                                                      blocks.content.view(np.int64).tolist()))} if len(parts) else {}
-        at = blocks.first[[place[p] for p in zip(parts["core"].to_pylist(), parts["content"].to_pylist())]] \
-            if len(parts) else np.empty(0, np.int64)
+        by_content = np.argsort(blocks.content)
+        wanted = parts["content"].to_numpy().astype(np.int64).view(np.uint64)
+        at = blocks.first[by_content[np.searchsorted(blocks.content[by_content], wanted)]]
         depth = np.zeros(len(texts.values) + 1, np.int32)
         np.add.at(depth, np.r_[blocks.first[whole], at + parts["first"].to_numpy()], 1)
         np.subtract.at(depth, np.r_[blocks.last[whole], at + parts["last"].to_numpy()] + window, 1)
