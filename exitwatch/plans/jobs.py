@@ -56,7 +56,8 @@ def finance_panel_from_files(spark: SparkSession, files: Mapping[int, str]) -> D
     Columns are matched by trimmed name and absent ones are null.  Only empty cells are
     null: tokens such as ``NA`` stay text in flags and are junk in measures.
     """
-    return _written_finance_panel(read_period_files(spark, files, FINANCE_FILINGS_SCHEMA, null_tokens=("",)))
+    return _written_finance_panel(read_period_files(spark, files, FINANCE_FILINGS_SCHEMA, null_tokens=("",),
+                                                    split=True))
 
 
 def enrollment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -555,13 +556,14 @@ def finance_panel_upsert(spark: SparkSession, data_dir: str,
     p = Pipeline(spark, data_dir)
     keyed, rejected = panels.split_null_keys(p.filings, ("unitid", "year"))
     write_table(rejected, "finance_upsert_quarantine")
-    at = F.col("submitted_at") < F.lit(cutoff).cast("timestamp_ntz")
+    # Rows without an arrival time count as early ones.
+    at = F.coalesce(F.col("submitted_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(True))
     store = table_path(spark, "finance_panel_store")
     staging = f"{store}_staging"
     latest_raw(keyed.where(at)).write.partitionBy(*STORE_PARTITIONS).parquet(store)
     batch = latest_raw(keyed.where(~at))
     for attempt in range(2):
-        # The batch keeps its id, so the second application reuses the staged merge.
+        # The batch keeps its id; the second application merges it again and changes nothing.
         upsert_partitions(batch, f"after-{cutoff[:10]}", store, staging, FINANCE_STORE_SCHEMA,
                           STORE_PARTITIONS, latest_raw)
     return finance_panel_from_store(read_finance_store(spark, store))

@@ -245,9 +245,9 @@ def model_run(p: Pipeline, params: ModelParams = DEFAULT_MODEL) -> "ModelRun":
 
 
 def code_fingerprint() -> str:
-    """Hash of the modules that features and models come from."""
-    digest = hashlib.sha256()
+    """Hash of the modules that features and models come from, and of the settings."""
     root = files("exitwatch")
+    digest = hashlib.sha256(root.joinpath("config.py").read_bytes())
     for part in ("functions", "operators", "plans", "sources"):
         for module in sorted(root.joinpath(part).iterdir(), key=lambda m: m.name):
             if module.name.endswith(".py"):

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from exitwatch.sources.csv_records import csv_records, parsed_records
 from exitwatch.sources.tables import conform
 
 # Cells that mean "missing" in survey CSV exports (the common data-frame library defaults).
@@ -31,19 +32,20 @@ LATIN1 = "ISO-8859-1"
 
 def read_csv(spark: SparkSession, path: str, encoding: str = UTF8,
              columns: Sequence[str] | None = None,
-             null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
+             null_tokens: Iterable[str] = NULL_TOKENS, split: bool = False) -> DataFrame:
     """Read a headed CSV file with every column as text and null tokens as null.
 
     ``path`` is a file or a folder of files with one header.  Quoted cells may hold line
-    breaks, so each file is read by one task.  ``columns`` (matched by trimmed name)
-    limits the read to those columns.
+    breaks, so each file is read by one task, unless ``split`` is set: then many tasks read
+    it, which takes a file that quotes as exports do (see ``csv_records``).  ``columns``
+    (matched by trimmed name) limits the read to those columns.
     """
     df = (spark.read.option("header", True).option("escape", '"').option("encoding", encoding)
           .option("inferSchema", False).option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False).csv(path))
     # Header cells lose a byte-order mark and surrounding spaces.
     names = [c.replace("﻿", "").strip() for c in df.columns]
-    df = df.toDF(*names)
+    df = parsed_records(csv_records(spark, path, encoding), names) if split else df.toDF(*names)
     if columns is not None:
         wanted = {c.strip().lower() for c in columns}
         df = df.select(*[f"`{c}`" for c in names if c.lower() in wanted])
@@ -72,15 +74,16 @@ def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_period_files(spark: SparkSession, manifest: Mapping[int, str], schema: T.StructType,
                       period_col: str = "year", encoding: str = UTF8,
-                      null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
+                      null_tokens: Iterable[str] = NULL_TOKENS, split: bool = False) -> DataFrame:
     """One reader per period file; each row stamped with its period; periods stacked by name.
 
     ``schema`` declares the wanted columns (without ``period_col``); absent ones are null.
+    ``split`` lets many tasks read one file, as in ``read_csv``.
     """
     wanted = T.StructType([f for f in schema.fields if f.name != period_col])
     frames = []
     for period, path in sorted(manifest.items()):
-        typed = _typed(read_csv(spark, path, encoding, null_tokens=null_tokens), wanted)
+        typed = _typed(read_csv(spark, path, encoding, null_tokens=null_tokens, split=split), wanted)
         frames.append(typed.withColumn(period_col, F.lit(int(period)).cast("int")))
     out = frames[0]
     for f in frames[1:]:

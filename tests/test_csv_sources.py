@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 
-from exitwatch.sources.csv_files import LATIN1, read_period_files, read_typed_csv
+import numpy as np
+import pytest
+
+from exitwatch.sources.csv_files import LATIN1, read_csv, read_period_files, read_typed_csv
+from exitwatch.sources.csv_records import open_parts
 from exitwatch.sources.tables import DIRECTORY_LEGACY_SCHEMA, FINANCE_FILINGS_SCHEMA
 
 
@@ -69,3 +73,35 @@ def test_quoted_cells_keep_line_breaks_quotes_and_commas(spark, tmp_path):
                'UNITID,INSTNM,STABBR,CONTROL,SECTOR\n1,"Two\nlines, ""quoted"" \\",VT,2,2\n2,Plain,NY,2,2\n')
     got = {r.unitid: r.instnm for r in read_typed_csv(spark, p, DIRECTORY_LEGACY_SCHEMA).collect()}
     assert got == {1: 'Two\nlines, "quoted" \\', 2: "Plain"}
+
+
+@pytest.mark.parametrize("encoding, end", [("utf-8-sig", "\n"), ("latin-1", "\r\n")])
+def test_one_large_file_is_split_at_record_ends(spark, tmp_path, encoding, end):
+    """Cells hold line breaks, quotes and commas, some of them over many parts of the file."""
+    rng = np.random.default_rng(2)
+    cells = ["plain", "", '"two\nlines"', '"a ""quoted"" word"', '"1,5"', '"\n\n"', '"x\n' + "long line\n" * 300 + '"', "café", " pad ",
+             '""', '"""\n"""', "back\\slash"]
+    lines = ["ID,Name  ,Note", *(f"{i},{a},{b}" for i, (a, b) in enumerate(rng.choice(cells, (2000, 2))))]
+    path = _write(os.path.join(tmp_path, "large.csv"), end.join(lines) + end, encoding)
+    spark_encoding = LATIN1 if encoding == "latin-1" else "UTF-8"
+    want = read_csv(spark, path, spark_encoding).collect()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        split = read_csv(spark, path, spark_encoding, split=True)
+        assert split.columns == ["ID", "Name", "Note"]
+        got = split.collect()
+        assert spark.read.text(path).rdd.getNumPartitions() > 50
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(got) == 2000
+    assert sorted(got, key=lambda r: int(r.ID)) == want
+
+
+def test_parts_that_begin_inside_quotes():
+    assert open_parts([("b", 0, 2), ("a", 20, 0), ("a", 0, 3), ("a", 10, 2), ("a", 30, 1)]) == {
+        ("a", 0): False, ("a", 10): True, ("a", 20): True, ("a", 30): True, ("b", 0): False}
+    with pytest.raises(ValueError, match="odd number of quotes"):
+        open_parts([("a", 0, 1), ("b", 0, 2)])
