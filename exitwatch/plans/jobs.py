@@ -19,9 +19,9 @@ from exitwatch.config import ENDOWMENT_INDICATOR, FINANCE_MEASURES, MATRIX_FEATU
 from exitwatch.functions import cell_kind
 from exitwatch.plans import audits, directory, panels, scoring
 from exitwatch.plans.pipeline import Pipeline
-from exitwatch.sources.csv_files import read_period_files
+from exitwatch.sources.csv_files import BY_MARK, read_period_files
 from exitwatch.sources.sinks import report, write_csv_report, write_table
-from exitwatch.sources.tables import FINANCE_FILINGS_SCHEMA, finance_filings
+from exitwatch.sources.tables import DIRECTORY_YEARLY_SCHEMA, FINANCE_FILINGS_SCHEMA, finance_filings
 
 log = logging.getLogger("exitwatch")
 
@@ -60,6 +60,21 @@ def finance_panel_from_files(spark: SparkSession, files: Mapping[int, str]) -> D
                                                     split=True))
 
 
+def directory_from_files(spark: SparkSession, files: Mapping[int, str]) -> DataFrame:
+    """All distinct listings of yearly directory files, one file or folder per snapshot year.
+
+    Files with a byte-order mark are UTF-8, others Latin-1.  Columns are matched by name and
+    absent ones are null; an empty cell is null, any other text stays as it is.
+    """
+    listings = read_period_files(spark, files, DIRECTORY_YEARLY_SCHEMA, "snapshot_year", BY_MARK, null_tokens=("",),
+                                 split=True).distinct()
+    table = write_table(listings, "directory_panel", partition_by=["snapshot_year"]).select(
+        *DIRECTORY_YEARLY_SCHEMA.fieldNames())
+    report("directory listings per year", table.groupBy("snapshot_year").agg(F.count("*").alias("rows"))
+           .orderBy("snapshot_year"))
+    return table
+
+
 def enrollment_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long enrollment lines to one wide row per (unitid, year), written partitioned by year."""
     p = Pipeline(spark, data_dir)

@@ -26,8 +26,11 @@ from exitwatch.sources.tables import conform
 NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
                "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
+
 UTF8 = "UTF-8"          # a leading byte-order mark is dropped by the reader
 LATIN1 = "ISO-8859-1"
+#: UTF-8 for a file that begins with a byte-order mark, Latin-1 for any other.
+BY_MARK = "by mark"
 
 
 def read_csv(spark: SparkSession, path: str, encoding: str = UTF8,
@@ -38,8 +41,12 @@ def read_csv(spark: SparkSession, path: str, encoding: str = UTF8,
     ``path`` is a file or a folder of files with one header.  Quoted cells may hold line
     breaks, so each file is read by one task, unless ``split`` is set: then many tasks read
     it, which takes a file that quotes as exports do (see ``csv_records``).  ``columns``
-    (matched by trimmed name) limits the read to those columns.
+    (matched by trimmed name) limits the read to those columns.  ``encoding`` may be
+    ``BY_MARK``, which settles it by the file's first bytes.
     """
+    if encoding == BY_MARK:
+        first = read_csv(spark, path, LATIN1, null_tokens=()).columns[:1]
+        encoding = UTF8 if first and first[0].encode(LATIN1, "replace").startswith("\ufeff".encode()) else LATIN1
     df = (spark.read.option("header", True).option("escape", '"').option("encoding", encoding)
           .option("inferSchema", False).option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False).csv(path))

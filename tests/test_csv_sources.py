@@ -105,3 +105,13 @@ def test_parts_that_begin_inside_quotes():
         ("a", 0): False, ("a", 10): True, ("a", 20): True, ("a", 30): True, ("b", 0): False}
     with pytest.raises(ValueError, match="odd number of quotes"):
         open_parts([("a", 0, 1), ("b", 0, 2)])
+
+
+def test_files_of_one_series_in_two_encodings(spark, tmp_path):
+    """Listings made up for the test; only a byte-order mark tells the encodings apart."""
+    from exitwatch.plans.jobs import directory_from_files
+
+    old = _write(os.path.join(tmp_path, "hd2014.csv"), "UNITID,INSTNM,STABBR\n1, Café \u00c3\u00a9,VT\n1, Café \u00c3\u00a9,VT\n", "latin-1")
+    new = _write(os.path.join(tmp_path, "hd2020.csv"), 'UNITID,ACT,INSTNM\n2,A,"Écôle\n""Ŵ"", \\"\n3,,""\n', "utf-8-sig")
+    rows = {(r.snapshot_year, r.unitid, r.instnm, r.stabbr, r.act) for r in directory_from_files(spark, {2014: old, 2020: new}).collect()}
+    assert rows == {(2014, 1, " Café \u00c3\u00a9", "VT", None), (2020, 2, 'Écôle\n"Ŵ", \\', None, "A"), (2020, 3, None, None, None)}
