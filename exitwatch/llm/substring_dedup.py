@@ -41,7 +41,7 @@ WINDOW = 400
 #: Symbols of the grams that anchor windows, where windows are that long.
 GRAM = 8
 #: Bytes of text in a chunk, and about how many have their blocks in one bucket.
-CHUNK_BYTES, BUCKET_BYTES = 8 << 20, 64 << 20
+CHUNK_BYTES, BUCKET_BYTES = 4 << 20, 64 << 20
 #: Symbols hashed at once.
 STEP = 1 << 18
 #: Bytes of a word that fit in one symbol; longer words are several.
