@@ -2,8 +2,7 @@
 
 Finance features come from the model-ready panel, enrollment features from the
 enrollment panel; both use one exploded aggregation for all as-of years (see
-``exitwatch.operators.lookback``).  Cohort membership and labels come from
-``exitwatch.plans.labels``.
+``exitwatch.operators.lookback``).  Exit years and labels follow ``exitwatch.plans.labels``.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from exitwatch.functions import finite_or_null, safe_div, signed_log
 from exitwatch.operators.lookback import (
     explode_to_as_of, last_value, pct_change, pct_change_parts, slope,
 )
+from exitwatch.plans.labels import label_filed, with_last_year
 
 KEYS = ("unitid", "as_of_year")
 
@@ -29,29 +29,26 @@ def _clean_inputs(df: DataFrame, cols) -> DataFrame:
     return df.select(*keep, *[finite_or_null(F.col(c)).alias(c) for c in cols])
 
 
-def finance_features(model_ready: DataFrame, cohort: DataFrame,
-                     params: PanelParams = DEFAULT_PANEL) -> DataFrame:
-    """The 28 finance look-back features of every cohort row.
+def cohort_finance(model_ready: DataFrame, current: DataFrame,
+                   params: PanelParams = DEFAULT_PANEL) -> DataFrame:
+    """Every cohort row with its 28 finance look-back features and its label.
 
-    ``cohort`` holds (unitid, as_of_year).  The window of a row covers the
-    ``lookback`` years up to and including its as-of year.
+    The window of a row covers the ``lookback`` years up to and including its as-of
+    year.  Exit years, cohort membership and features all come from one pass over the
+    panel, grouped by entity once.
     """
-    return cohort.select(*KEYS).join(finance_lookback(model_ready, params), list(KEYS), "inner")
-
-
-def finance_lookback(model_ready: DataFrame, params: PanelParams = DEFAULT_PANEL) -> DataFrame:
-    """The 28 finance look-back features of every (entity, as-of year) with a row in its window."""
     value_cols = sorted(set(LAST_COLS) | set(MEAN_COLS) | set(TREND_COLS))
     years = params.all_as_of
     rows = explode_to_as_of(
-        _clean_inputs(model_ready.select("unitid", "year", *value_cols), value_cols),
+        _clean_inputs(with_last_year(model_ready.select("unitid", "year", *value_cols)), value_cols),
         years, params.lookback)
     aggs = [last_value(c).alias(f"{c}__last") for c in LAST_COLS]
     aggs += [F.avg(F.col(c).cast("double")).alias(f"{c}__mean3") for c in MEAN_COLS]
     aggs += [slope(c).alias(f"{c}__slope") for c in TREND_COLS]
     for c in TREND_COLS:
         aggs += pct_change_parts(c)
-    agg = rows.groupBy(*KEYS).agg(*aggs)
+    aggs += [F.max("last_year").alias("last_year"), F.bool_or(F.col("year") == F.col("as_of_year")).alias("filed")]
+    agg = rows.groupBy(*KEYS).agg(*aggs).where("filed")
     derived = {
         **{f"{c}__last": F.col(f"{c}__last") for c in LAST_COLS},
         **{f"{c}__mean3": F.col(f"{c}__mean3") for c in MEAN_COLS},
@@ -60,7 +57,8 @@ def finance_lookback(model_ready: DataFrame, params: PanelParams = DEFAULT_PANEL
         **{f"log_{c}": signed_log(f"{c}__last") for c in LOG_COLS},
         "tuition_dependence": safe_div("f2d01__last", "f2d16__last"),
     }
-    return agg.select(*KEYS, *[finite_or_null(derived[f]).alias(f) for f in FINANCE_FEATURES])
+    return label_filed(agg.select(*KEYS, "last_year", *[finite_or_null(derived[f]).alias(f) for f in FINANCE_FEATURES]),
+                       current, params)
 
 
 def enrollment_features(enrollment: DataFrame, cohort: DataFrame,
@@ -91,12 +89,6 @@ def enrollment_lookback(enrollment: DataFrame, params: PanelParams = DEFAULT_PAN
     )
 
 
-def per_capita(finance: DataFrame, enrollment: DataFrame) -> DataFrame:
-    """Per-student measures from joined finance and enrollment features."""
-    j = finance.join(enrollment, list(KEYS), "left")
-    return j.select(*KEYS, *per_capita_columns())
-
-
 def per_capita_columns():
     n = F.col("total_enrollment__last")
     return [
@@ -107,18 +99,17 @@ def per_capita_columns():
     ]
 
 
-def feature_matrix(model_ready: DataFrame, enrollment: DataFrame, cohort: DataFrame,
-                   params: PanelParams = DEFAULT_PANEL, with_label: bool = True) -> DataFrame:
-    """Cohort rows with the 37 features in matrix order (and the label, when asked)."""
-    fin = finance_lookback(model_ready, params)
-    enr = enrollment_lookback(enrollment, params)
-    base = cohort.select(*KEYS, *(["label"] if with_label else []))
-    j = base.join(fin, list(KEYS), "inner").join(enr, list(KEYS), "left")
-    cols = [*KEYS, *FINANCE_FEATURES,
-            *[finite_or_null(F.col(f)).alias(f) for f in ENROLLMENT_FEATURES], *per_capita_columns()]
-    if with_label:
-        cols.append("label")
-    return j.select(*cols)
+def feature_matrix(finance: DataFrame, enrollment: DataFrame, params: PanelParams = DEFAULT_PANEL,
+                   with_label: bool = True) -> DataFrame:
+    """Cohort rows with the 37 features in matrix order (and the label, when asked).
+
+    ``finance`` holds the cohort rows of ``cohort_finance``, which are grouped by entity.
+    The enrollment panel is grouped likewise, so that the join needs no shuffle.
+    """
+    enr = enrollment_lookback(enrollment.repartition("unitid"), params)
+    return finance.join(enr, list(KEYS), "left").select(
+        *KEYS, *FINANCE_FEATURES, *[finite_or_null(F.col(f)).alias(f) for f in ENROLLMENT_FEATURES],
+        *per_capita_columns(), *(["label"] if with_label else []))
 
 
 assert len(MATRIX_FEATURES) == 37

@@ -443,11 +443,11 @@ def report_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_csv_report(scoring.report_watchlist(p, rows, rows), "report_watchlist")
 
 
-def watchlist_display(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 50 report rows formatted for reading."""
+def watchlist_display(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """The first ``n`` report rows formatted for reading."""
     p = Pipeline(spark, data_dir)
     rows = scoring.scored_cohort_with_context(p)
-    return scoring.watchlist_display(scoring.report_watchlist(p, rows, rows))
+    return scoring.watchlist_display(scoring.report_watchlist(p, rows, rows, top=n), n)
 
 
 # ---------------------------------------------------------------- model
@@ -544,6 +544,41 @@ def forward_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def watchlist_changes(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
+    """Entities that entered or left the top ``k`` of the forward list since the year before.
+
+    The earlier list is the same job as it would have run then, on the rows known by then.
+    """
+    from exitwatch.plans import backtest, watchlists
+    run = _run(spark, data_dir)
+    earlier = backtest.run_as_known(run.p, run.p.params.inference_as_of - 1)
+    changes = backtest.list_changes(watchlists.forward_ranks(earlier), watchlists.forward_ranks(run), k)
+    return backtest.with_names(changes, run.p)
+
+
+def time_ordered_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked lists of 2019 to 2021, each by a model that knew only exits observed by then."""
+    from exitwatch.operators.metrics import ranking_metrics
+    from exitwatch.plans import backtest
+    from exitwatch.plans.model import model_run
+    run = model_run(Pipeline(spark, data_dir, backtest.backtest_params()))
+    table = write_table(backtest.time_ordered_scores(run), "time_ordered_backtest")
+    report("exits caught per list year", backtest.capture_per_year(table))
+    report("ranking quality per list year", ranking_metrics(table, "score", "label", ["as_of_year"]))
+    return table
+
+
+def composite_score_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regulator's composite of every training row; its ranking quality is logged."""
+    from exitwatch.operators.metrics import ranking_metrics
+    from exitwatch.plans.composite import composite_scores
+    p = Pipeline(spark, data_dir)
+    table = write_table(composite_scores(p.model_ready, p.current, p.params), "composite_scores")
+    report("ranking quality of the composite, lowest riskiest", ranking_metrics(
+        table.select((-F.col("composite")).alias("risk"), "label"), "risk", "label"))
+    return table
+
+
 def backtest_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exits caught in the top 25, 50, 100 and 200 of the model-ranked 2019 list."""
     from exitwatch.plans import watchlists

@@ -7,7 +7,7 @@ as-of year, only the label does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from exitwatch.config import DEFAULT_PANEL, PanelParams
@@ -69,17 +69,47 @@ def exit_years(model_ready: DataFrame, current: DataFrame,
     Everything here is entity-level: the panel is first reduced to one row per
     entity, then joined with the directory.
     """
-    entities = panel_entity_years(model_ready)
+    return with_exit_years(panel_entity_years(model_ready), current, params)
+
+
+def with_exit_years(rows: DataFrame, current: DataFrame, params: PanelParams = DEFAULT_PANEL) -> DataFrame:
+    """``rows`` (with ``unitid`` and ``last_year``) of remaining entities, with exit year and source."""
     excluded = excluded_classes(current, params)
     signals = exit_signals(current).select("unitid", "closed", "closed_date")
-    j = (entities.join(excluded.select("unitid"), "unitid", "left_anti")
-                 .join(signals, "unitid", "left"))
+    j = (rows.join(excluded.select("unitid"), "unitid", "left_anti")
+             .join(signals, "unitid", "left"))
     closed = F.coalesce("closed", F.lit(True))
     dated = F.year("closed_date")
     exit_year = F.coalesce(dated, F.when(closed, F.col("last_year") + 1))
     source = F.when(dated.isNotNull(), F.lit("dated")).when(closed, F.lit("inferred"))
-    return j.select("unitid", "last_year", exit_year.cast("int").alias("exit_year"),
-                    source.alias("exit_source"))
+    return j.select(*rows.columns, exit_year.cast("int").alias("exit_year"), source.alias("exit_source"))
+
+
+def with_last_year(model_ready: DataFrame) -> DataFrame:
+    """Panel rows with the last filing year of their entity; the rows stay grouped by entity.
+
+    Later groupings and joins by entity need no further shuffle.
+    """
+    return model_ready.withColumn("last_year", F.max("year").over(Window.partitionBy("unitid")))
+
+
+def _at_risk() -> Column:
+    return F.col("exit_year").isNull() | (F.col("exit_year") > F.col("as_of_year"))
+
+
+def _label(params: PanelParams) -> Column:
+    within = F.coalesce(F.col("exit_year") <= F.col("as_of_year") + params.horizon, F.lit(False))
+    return F.when(F.col("as_of_year") != params.inference_as_of, within.cast("int"))
+
+
+def label_filed(filed: DataFrame, current: DataFrame, params: PanelParams = DEFAULT_PANEL) -> DataFrame:
+    """The cohort rows among ``filed``, with their label.
+
+    ``filed`` holds one row per entity and as-of year in which it filed, with the
+    entity's ``last_year``, and any other columns.
+    """
+    rows = with_exit_years(filed, current, params).where(_at_risk())
+    return rows.withColumn("label", _label(params)).drop("last_year", "exit_year", "exit_source")
 
 
 def cohort_labels(model_ready: DataFrame, exits: DataFrame,
@@ -95,7 +125,4 @@ def cohort_labels(model_ready: DataFrame, exits: DataFrame,
     filed = (model_ready.where(F.col("year").isin(*years))
                         .select("unitid", F.col("year").alias("as_of_year")))
     j = filed.join(exits.select("unitid", "exit_year"), "unitid", "inner")
-    alive = F.col("exit_year").isNull() | (F.col("exit_year") > F.col("as_of_year"))
-    within = F.coalesce(F.col("exit_year") <= F.col("as_of_year") + params.horizon, F.lit(False))
-    label = F.when(F.col("as_of_year") != params.inference_as_of, within.cast("int"))
-    return j.where(alive).select("unitid", "as_of_year", label.alias("label"))
+    return j.where(_at_risk()).select("unitid", "as_of_year", _label(params).alias("label"))

@@ -255,13 +255,16 @@ def code_fingerprint() -> str:
     return digest.hexdigest()
 
 
-def input_fingerprint(p: Pipeline, params: ModelParams) -> str:
+TABLES = ("finance_filings", "enrollment_counts", "directory_current")
+
+
+def input_fingerprint(p: Pipeline, params: ModelParams, tables: tuple[str, ...] = TABLES) -> str:
     """Hash of the raw input files (path, size, modification time), all parameters and the code."""
     spark = p.spark
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = [repr(p.params), repr(params), repr(MATRIX_FEATURES), code_fingerprint()]
-    for name in ("finance_filings", "enrollment_counts", "directory_current"):
+    for name in tables:
         path = jvm.org.apache.hadoop.fs.Path(f"{p.data_dir.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
         if fs.exists(path):
@@ -323,6 +326,11 @@ class ModelRun:
             return m.join(folds.select("unitid", "fold"), "unitid")
         return self._table("training_matrix", build)
 
+    @cached_property
+    def labeled_rows(self) -> DataFrame:
+        """The labeled matrix without folds, written once."""
+        return self._table("labeled_rows", lambda: self.p.training_matrix)
+
     def _weighted(self, train: DataFrame) -> DataFrame:
         c = train.agg(F.count("*").alias("n"), F.sum("label").alias("pos")).first()
         n, pos = c["n"], c["pos"] or 0
@@ -345,22 +353,26 @@ class ModelRun:
         parts = rows // ROWS_PER_FIT_TASK + 1
         return self._gbt().fit(data.select("features", "label_d", "weight").repartition(parts))
 
-    def _fit_all(self) -> None:
-        """Fit (or load) the fold models and the final model concurrently.
+    def fitted(self, training: dict[str, DataFrame]) -> dict[str, GBTClassificationModel]:
+        """One model per name, fitted on its rows or loaded where it was saved before.
 
-        Each fit is a sequence of small Spark jobs; submitting the six fits
-        from driver threads keeps the executors busy between the jobs of any
-        one fit.  Results are cached on the run and saved under its folder.
+        Each fit is a sequence of small Spark jobs; submitting the fits from driver
+        threads keeps the executors busy between the jobs of any one fit.
         """
+        def model(name: str) -> GBTClassificationModel:
+            return self._model(name, lambda: self._fit(training[name]))
+
+        with ThreadPoolExecutor(max_workers=len(training)) as pool:
+            return dict(zip(training, pool.map(model, training)))
+
+    def _fit_all(self) -> None:
+        """The fold models and the final model, cached on the run and saved under its folder."""
         with self._lock:
             if "fold_models" in self.__dict__ and "final_model" in self.__dict__:
                 return
             m = self.matrix
-            jobs = {f"fold_{f}": (lambda f=f: self._fit(m.where(F.col("fold") != f)))
-                    for f in range(self.params.folds)}
-            jobs["final_model"] = lambda: self._fit(m)
-            with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-                done = dict(zip(jobs, pool.map(lambda kv: self._model(*kv), jobs.items())))
+            done = self.fitted({**{f"fold_{f}": m.where(F.col("fold") != f) for f in range(self.params.folds)},
+                                "final_model": m})
             self.__dict__["fold_models"] = {f: done[f"fold_{f}"] for f in range(self.params.folds)}
             self.__dict__["final_model"] = done["final_model"]
 

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exitwatch.config import DEFAULT_PANEL, PanelParams
+from exitwatch.config import DEFAULT_PANEL, PER_CAPITA_FEATURES, PanelParams
 from exitwatch.plans import directory, features, labels, panels
 from exitwatch.sources import tables
 
@@ -59,10 +59,13 @@ class Pipeline:
     def legacy(self) -> DataFrame:
         return tables.directory_legacy(self.spark, self.data_dir)
 
+    @cached_property
+    def yearly(self) -> DataFrame:
+        return tables.directory_yearly(self.spark, self.data_dir)
+
     @cached_property
     def snapshots(self) -> DataFrame:
-        yearly = tables.directory_yearly(self.spark, self.data_dir)
-        return directory.dated_snapshots(self.legacy, yearly, self.current, self.params)
+        return directory.dated_snapshots(self.legacy, self.yearly, self.current, self.params)
 
     # panels
     @cached_property
@@ -111,9 +114,14 @@ class Pipeline:
         return self.cohort.where(F.col("as_of_year") == self.params.inference_as_of)
 
     # features
+    @cached_property
+    def cohort_finance(self) -> DataFrame:
+        """Finance features and label of every cohort row (all as-of years)."""
+        return features.cohort_finance(self.model_ready, self.current, self.params)
+
     @cached_property
     def finance_features(self) -> DataFrame:
-        return features.finance_features(self.model_ready, self.cohort, self.params)
+        return self.cohort_finance.drop("label")
 
     @cached_property
     def enrollment_features(self) -> DataFrame:
@@ -121,20 +129,19 @@ class Pipeline:
 
     @cached_property
     def per_capita_features(self) -> DataFrame:
-        return features.per_capita(self.finance_features, self.enrollment_features)
+        return self.all_features.select(*features.KEYS, *PER_CAPITA_FEATURES)
 
     @cached_property
     def training_matrix(self) -> DataFrame:
-        return features.feature_matrix(self.model_ready, self.enrollment_panel,
-                                       self.training_cohort, self.params, with_label=True)
+        rows = self.cohort_finance.where(F.col("as_of_year").isin(*self.params.training_as_of))
+        return features.feature_matrix(rows, self.enrollment_panel, self.params)
 
     @cached_property
     def inference_matrix(self) -> DataFrame:
-        return features.feature_matrix(self.model_ready, self.enrollment_panel,
-                                       self.inference_cohort, self.params, with_label=False)
+        rows = self.cohort_finance.where(F.col("as_of_year") == self.params.inference_as_of)
+        return features.feature_matrix(rows, self.enrollment_panel, self.params, with_label=False)
 
     @cached_property
     def all_features(self) -> DataFrame:
         """The 37 features of every cohort row (all as-of years), with the label."""
-        return features.feature_matrix(self.model_ready, self.enrollment_panel,
-                                       self.cohort, self.params, with_label=True)
+        return features.feature_matrix(self.cohort_finance, self.enrollment_panel, self.params)

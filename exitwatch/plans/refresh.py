@@ -41,7 +41,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     steps.append(("labeled_panel", _stage(p, "labeled", "labeled_panel", ["year"])))
     steps.append(("exit_years", _stage(p, "exits", "exit_years")))
     steps.append(("cohort_labels", _stage(p, "cohort", "cohort_labels", ["as_of_year"])))
-    steps.append(("finance_features", _stage(p, "finance_features", "finance_features")))
+    steps.append(("finance_features", _stage(p, "cohort_finance", "finance_features")))
     steps.append(("enrollment_features", _stage(p, "enrollment_features", "enrollment_features")))
     steps.append(("training_matrix", _stage(p, "training_matrix", "multi_cohort_matrix", ["as_of_year"])))
     steps.append(("inference_matrix", _stage(p, "inference_matrix", "inference_matrix")))

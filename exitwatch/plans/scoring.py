@@ -35,12 +35,8 @@ def scored_cohort(p: Pipeline, as_of: int | None = None) -> DataFrame:
     ranking and quantile queries read them more than once.
     """
     year = as_of or p.params.backtest_as_of
-    feats = p.finance_features.where(F.col("as_of_year") == year)
-    cohort = p.cohort.where(F.col("as_of_year") == year)
-    return cut_lineage(cohort.join(feats.select("unitid", "as_of_year", "f2d16__pct3"),
-                                   ["unitid", "as_of_year"], "inner")
-                       .select("unitid", "as_of_year", stand_in_score().alias("s"),
-                               F.col("label").alias("y")))
+    return cut_lineage(p.cohort_finance.where(F.col("as_of_year") == year).select(
+        "unitid", "as_of_year", stand_in_score().alias("s"), F.col("label").alias("y")))
 
 
 def scored_cohort_with_context(p: Pipeline, as_of: int | None = None) -> DataFrame:
@@ -61,12 +57,18 @@ def rank_scored(scored: DataFrame, score: str = "s") -> DataFrame:
     return global_rank(scored, [F.col(score).desc(), F.col("unitid").asc()], "rank")
 
 
+def top_scored(scored: DataFrame, k: int, score: str = "s") -> DataFrame:
+    """The first k rows of ``rank_scored``, without ranking the others: each task keeps its k best."""
+    order = [F.col(score).desc(), F.col("unitid").asc()]
+    return scored.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
 def topk_capture(scored: DataFrame, depths=DEFAULT_MODEL.review_depths, score: str = "s",
                  y: str = "y", reviewed_share: bool = True) -> DataFrame:
     """Exits caught in the top k of the ranked list, hit rate, share of exits, base rate."""
-    ranked = rank_scored(scored, score)
-    sums = [F.sum(F.when(F.col("rank") <= k, F.col(y)).otherwise(0)).alias(f"c{k}") for k in depths]
-    agg = ranked.agg(F.count("*").alias("n"), F.sum(y).alias("P"), *sums)
+    sums = [F.coalesce(F.sum(F.when(F.col("rank") <= k, F.col(y))), F.lit(0)).alias(f"c{k}") for k in depths]
+    agg = top_scored(scored, max(depths), score).agg(*sums).select(
+        "*", scored.select(F.count("*")).scalar().alias("n"), scored.select(F.sum(y)).scalar().alias("P"))
     rows = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col(f"c{k}").alias("caught"))
                                for k in depths]))
     stacked = agg.select("n", "P", rows.alias("r"))
@@ -154,10 +156,8 @@ def stand_in_drivers(features: DataFrame, as_of: int, k: int = 3) -> DataFrame:
 def revenue_decline_top(p: Pipeline, n: int = 25, as_of: int | None = None) -> DataFrame:
     """The n at-risk entities whose revenue fell fastest (slope over the look-back)."""
     year = as_of or p.params.backtest_as_of
-    feats = p.finance_features.where((F.col("as_of_year") == year) & F.col("f2d16__slope").isNotNull())
-    rows = (p.cohort.where(F.col("as_of_year") == year)
-                    .join(feats.select("unitid", "as_of_year", "f2d16__slope", "f2d16__pct3"),
-                          ["unitid", "as_of_year"], "inner"))
+    rows = p.cohort_finance.where((F.col("as_of_year") == year) & F.col("f2d16__slope").isNotNull()).select(
+        "unitid", "as_of_year", "f2d16__slope", "f2d16__pct3", "label")
     order = [F.col("f2d16__slope").asc(), F.col("unitid").asc()]
     # A distributed top-n (each task keeps its n best); the window then sees n rows only.
     top = rows.orderBy(*order).limit(n)
@@ -173,14 +173,16 @@ REPORT_COLUMNS = ("rank", "unitid", "instnm", "stabbr", "risk_score", "risk_band
                   "endowment_per_student")
 
 
-def report_watchlist(p: Pipeline, scored: DataFrame, context: DataFrame | None = None) -> DataFrame:
+def report_watchlist(p: Pipeline, scored: DataFrame, context: DataFrame | None = None,
+                     top: int | None = None) -> DataFrame:
     """Ranked report rows: fallback names, a risk band, five indicators and the outcome.
 
     ``scored`` is (unitid, as_of_year, s, y); only the score source changes
     risk_score, rank and band.  ``context`` holds the cohort's features (by
-    default the pipeline's feature rows).
+    default the pipeline's feature rows).  ``top`` asks for the first rows only.
     """
-    ranked = rank_scored(scored.select("unitid", "as_of_year", "s", "y"), "s")
+    rows = scored.select("unitid", "as_of_year", "s", "y")
+    ranked = top_scored(rows, top) if top else rank_scored(rows)
     names = merge_snapshots(p.current, p.legacy).select("unitid", "instnm", "stabbr")
     keys = ["unitid", "as_of_year"]
     ctx = (context if context is not None else p.all_features).select(

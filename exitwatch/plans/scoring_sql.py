@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from exitwatch.config import DEFAULT_PANEL, LOG_COLS
 from exitwatch.plans.features_sql import FEATURES_CTE
+from exitwatch.plans.labels_sql import EXITS_CTE
 
 _P = DEFAULT_PANEL
 _Y = _P.backtest_as_of
@@ -115,3 +116,21 @@ SELECT CAST(r.rank AS BIGINT) AS rank, r.unitid, n.instnm, n.stabbr, r.s AS risk
   r.y = 1 AS actual_exit, a.operating_margin__last AS operating_margin, a.f2d16__pct3 AS revenue_3y_pct,
   a.total_enrollment__pct3 AS enrollment_3y_pct, a.tuition_dependence, a.endowment_per_student
 FROM ranked r LEFT JOIN all_feats a USING (unitid, as_of_year) LEFT JOIN names n USING (unitid)"""
+
+_TRAIN = ", ".join(map(str, _P.training_as_of))
+
+COMPOSITE_SCORE_SQL = "WITH" + EXITS_CTE + f""",
+ratios AS (
+  SELECT c.unitid, c.as_of_year, c.label, m.operating_margin AS net_income,
+    CASE WHEN m.total_expenses <> 0 THEN m.expendable_net_assets / m.total_expenses END AS primary_reserve,
+    CASE WHEN m.f2a02 <> 0 THEN (m.f2a02 - m.f2a03) / m.f2a02 END AS equity
+  FROM cohort c JOIN model_ready m ON m.unitid = c.unitid AND m.year = c.as_of_year
+  WHERE c.as_of_year IN ({_TRAIN})),
+scores AS (
+  SELECT *, CASE WHEN primary_reserve + equity + net_income IS NOT NULL THEN
+      0.4 * least(3, greatest(-1, 10 * primary_reserve)) + 0.4 * least(3, greatest(-1, 6 * equity))
+      + 0.2 * least(3, greatest(-1, 1 + net_income * CASE WHEN net_income > 0 THEN 50 ELSE 25 END)) END AS composite
+  FROM ratios)
+SELECT unitid, as_of_year, primary_reserve, equity, net_income, composite,
+  CASE WHEN composite >= 1.5 THEN 'pass' WHEN composite >= 1 THEN 'zone' WHEN composite < 1 THEN 'fail' END AS band, label
+FROM scores"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from exitwatch.config import DEFAULT_PANEL, FINANCE_FEATURES, PanelParams
-from exitwatch.plans import features, labels, panels
+from exitwatch.plans import features, panels
 from exitwatch.sources.tables import FINANCE_FILINGS_SCHEMA
 from exitwatch.streaming.ingest import (
     FINANCE_STORE_SCHEMA, STORE_PARTITIONS, finance_panel_from_store, latest_raw, read_finance_store,
@@ -38,9 +38,7 @@ FEATURE_COLUMNS = ("unitid", "as_of_year", *FINANCE_FEATURES)
 def entity_features(store: DataFrame, current: DataFrame, params: PanelParams = DEFAULT_PANEL) -> DataFrame:
     """Finance features of every cohort row of the entities present in ``store``."""
     model_ready = panels.model_ready_panel(finance_panel_from_store(store))
-    exits = labels.exit_years(model_ready, current, params)
-    cohort = labels.cohort_labels(model_ready, exits, params)
-    return (features.finance_features(model_ready, cohort, params)
+    return (features.cohort_finance(model_ready, current, params).drop("label")
             .withColumn("bucket", entity_bucket("unitid")))
 
 
