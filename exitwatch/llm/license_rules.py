@@ -2,8 +2,10 @@
 
 Each family below names a licence by a hand-written regex over normalised words
 (lower case, single spaces).  Every family is combined with four forms of notice,
-which gives the full, ordered rule list: an SPDX tag, a grant ("licensed under
-..."), a licence address, and the bare name followed by "license".
+which gives an ordered rule list: an SPDX tag, a grant ("licensed under
+..."), a licence address, and the bare name followed by "license".  Behind these stand
+rules for notices of their own form: the opening or telling clause of standard licence
+texts, a "License:" field, and the bare code of the Apache licence.
 """
 
 from __future__ import annotations
@@ -106,9 +108,42 @@ FORMS = (
 )
 
 
+#: What stands before "license" in running text, so that no field begins there.
+_RUNNING = ("public", "software", "mit", "bsd", "isc", "apache", "this", "that", "the", "a", "your", "driver", "drivers",
+            "s", "of", "under", "and", "or")
+_FIELD = f"(?<! (?:{'|'.join(_RUNNING)})) licen[sc]e "
+_MAY_USE = " permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted"
+
+#: label, keyword, weight of evidence, regex; at most 24 words long.
+NOTICES = (
+    ("mit", "associated documentation files", 1.0,
+     " permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
+     " documentation files"),
+    ("bsd-3-clause", "endorse or promote", 1.0,
+     " (?:contributors may|name of the author may not) be used to endorse or promote products derived from this software"
+     " without specific prior written permission"),
+    ("bsd", "binary forms", 0.9,
+     " redistribution and use in source and binary forms with or without modification are permitted provided that the"
+     " following conditions are met"),
+    ("isc", "with or without fee", 1.0, _MAY_USE + " provided that"),
+    ("0bsd", "with or without fee", 1.0, _MAY_USE + " the software is provided as is"),
+    ("mit", "e mit ", 0.8, _FIELD + "mit"),
+    ("isc", "e isc ", 0.8, _FIELD + "isc"),
+    ("bsd-2-clause", "e bsd 2", 0.8, _FIELD + "bsd 2 clause"),
+    ("bsd-3-clause", "e bsd 3", 0.8, _FIELD + "bsd 3 clause"),
+    ("bsd", "e bsd ", 0.8, _FIELD + "bsd"),
+    ("mpl", "e mpl ", 0.8, _FIELD + r"mpl(?: \d \d)?"),
+    ("agpl", "e agpl", 0.8, _FIELD + r"agpl(?:v?\d| \d \d)?"),
+    ("lgpl", "e lgpl", 0.8, _FIELD + r"lgpl(?:v?\d| \d \d)?"),
+    ("gpl", "e gpl", 0.8, _FIELD + r"gpl(?:v?\d| \d \d)?"),
+    ("apache", "apache 2 0", 0.6, r" apache 2 0(?! (?:\d+|web|http|httpd|server) )"),
+)
+
+
 def marks() -> str:
     """Regex for words that every notice holds, whatever its form."""
-    return "|".join(words for _, _, words, _ in FORMS)
+    own = {keyword for _, keyword, _, pattern in NOTICES if not pattern.startswith(_FIELD)}
+    return "|".join([*(words for _, _, words, _ in FORMS), *sorted(own)])
 
 
 def rules() -> list[tuple[str, str, float, int, str]]:
@@ -120,7 +155,9 @@ def rules() -> list[tuple[str, str, float, int, str]]:
     def suffix(label: str) -> str:
         return "(?: licen[sc]e)?" if label.startswith("cc") else "(?: licen[sc]e)"
 
-    return [(keyword, label, weight, form * len(FAMILIES) + family,
-             pattern.replace("{name}", name).replace("{suffix}", suffix(label)) + "(?= )")
-            for form, (_, weight, _, pattern) in enumerate(FORMS)
-            for family, (label, keyword, name) in enumerate(FAMILIES)]
+    named = [(keyword, label, weight, form * len(FAMILIES) + family,
+              pattern.replace("{name}", name).replace("{suffix}", suffix(label)) + "(?= )")
+             for form, (_, weight, _, pattern) in enumerate(FORMS)
+             for family, (label, keyword, name) in enumerate(FAMILIES)]
+    return named + [(keyword, label, weight, len(named) + i, pattern + "(?= )")
+                    for i, (label, keyword, weight, pattern) in enumerate(NOTICES)]

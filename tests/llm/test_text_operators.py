@@ -178,6 +178,33 @@ def test_every_licence_notice_is_found_wherever_it_stands(spark):
     assert {r.doc_id: r.labels for r in rows} == {i: labels for i, (_, labels) in enumerate(cases)}
 
 
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction."""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met: 1. Redistributions of source code must retain the above copyright notice."""
+BSD_THIRD = """ 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission."""
+ISC_TEXT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+granted"""
+
+
+def test_common_notices_and_near_misses(spark):
+    cases = [
+        ("License: MIT", "mit"), ('"version": "1.0", "license": "MIT", "main": "index.js"', "mit"),
+        ("license = BSD-3-Clause", "bsd-3-clause"), ("License: GPL-3.0", "gpl"), ("License: ISC", "isc"),
+        ("Apache-2.0", "apache"), ("License: Apache-2.0", "apache"),
+        (MIT_TEXT, "mit"), ("word " * 45 + MIT_TEXT, "mit"), (BSD_TEXT, "bsd"), (BSD_TEXT + BSD_THIRD, "bsd,bsd-3-clause"),
+        (ISC_TEXT + ", provided that the above copyright notice appears in all copies.", "isc"),
+        (ISC_TEXT + ". THE SOFTWARE IS PROVIDED AS IS", "0bsd"),
+        ("He showed his driver's license. MIT students laughed.", ""), ("under this license BSD systems run", ""),
+        ("Apache 2.0.63 fixes two bugs", ""), ("the Apache 2.0 web server", ""), ("Apache 2.4", ""),
+        ("permission is hereby granted to park", ""), ("in source and binary forms", ""),
+    ]
+    rows = license_scan.scan(spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)],
+                                                   "doc_id long, text string")).collect()
+    assert {r.doc_id: r.labels for r in rows} == {i: labels for i, (_, labels) in enumerate(cases)}
+
+
 def test_secret_spans():
     """All credentials here are made up."""
     hexes, key = "0123456789abcdef01234567", "AKIA" + "Q7" * 8
