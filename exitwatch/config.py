@@ -110,6 +110,7 @@ class ModelParams:
     review_depths: tuple[int, ...] = (25, 50, 100, 200)
     mlp_layers: tuple[int, ...] = (64, 32)
     mlp_iterations: int = 200
+    mlp_penalty: float = 0.03   # keeps small tables from being learned by heart
 
 
 DEFAULT_PANEL = PanelParams()

@@ -29,9 +29,7 @@ from importlib.resources import files
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import (
-    GBTClassificationModel, GBTClassifier, MultilayerPerceptronClassifier,
-)
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -39,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from exitwatch.config import DEFAULT_MODEL, MATRIX_FEATURES, ModelParams
+from exitwatch.operators.network import Scaling, fit_without_folds, score_own_fold
 from exitwatch.operators.quantiles import exact_quantile_table
 from exitwatch.operators.ranking import ordered_totals
 from exitwatch.operators.treeshap import leaves_of_tree, shap_values
@@ -481,48 +480,23 @@ class ModelRun:
         return self._table("mlp_oof_scores", self._mlp_oof)
 
     def _mlp_oof(self) -> DataFrame:
-        mp = self.params
-        m = self.matrix
+        """Fit one weighted network per held-out fold, all by the same passes, and score that fold."""
+        mp, names = self.params, list(MATRIX_FEATURES)
         # Medians, means and scales per (held-out fold, feature): folds x 37 rows.
-        stats: dict[int, dict] = {}
-        for r in preprocessing_stats(m, "fold", mp.folds).collect():
-            stats.setdefault(r["fold"], {})[r["feature"]] = (r["median"], r["mean"], r["scale"])
-        with ThreadPoolExecutor(max_workers=mp.folds) as pool:
-            parts = list(pool.map(lambda f: self._mlp_fold(m, f, stats.get(f, {})), range(mp.folds)))
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
-    def _mlp_fold(self, m: DataFrame, f: int, st: dict) -> DataFrame:
-        """Fit the network without fold ``f`` (imputed, standardised, class-weighted) and score it."""
-        mp = self.params
-        names = list(MATRIX_FEATURES)
-
-        def prep(df: DataFrame) -> DataFrame:
-            cols = []
-            for n in names:
-                med, mean, scale = st.get(n, (None, None, 1.0))
-                filled = F.coalesce(F.col(n), F.lit(med if med is not None else 0.0))
-                cols.append(((filled - F.lit(mean if mean is not None else 0.0)) / F.lit(scale or 1.0))
-                            .alias(n))
-            return VectorAssembler(inputCols=names, outputCol="features").transform(
-                df.select(*KEYS, "fold", "label", *cols))
-
-        train = m.where(F.col("fold") != f)
-        c = train.agg(F.count("*").alias("n"), F.sum("label").alias("pos")).first()
-        ratio = (c["n"] - (c["pos"] or 0)) / max(c["pos"] or 0, 1)
-        whole, frac = int(ratio), ratio - int(ratio)
-        # No weight column in MLlib's network: replicate positives to the class ratio
-        # (whole copies plus one more for a deterministic share of rows).
-        extra = F.when((F.abs(F.xxhash64("unitid", "as_of_year")) % 1000) < int(frac * 1000), 1) \
-            .otherwise(0)
-        copies = F.when(F.col("label") == 1, F.lit(whole) + extra).otherwise(F.lit(1))
-        weighted = train.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.greatest(copies, F.lit(1)))))
-        model = MultilayerPerceptronClassifier(
-            layers=[len(names), *mp.mlp_layers, 2], maxIter=mp.mlp_iterations, seed=mp.seed,
-            featuresCol="features", labelCol="label_d").fit(
-            prep(weighted).withColumn("label_d", F.col("label").cast("double")))
-        held = prep(m.where(F.col("fold") == f))
-        return (positive_probability(model, held, "oof_score")
-                .select("unitid", "as_of_year", "fold", "label", "oof_score"))
+        stats = preprocessing_stats(self.matrix, "fold", mp.folds).toPandas()
+        scalings = {}
+        for f, g in stats.groupby("fold"):
+            g = g.set_index("feature").reindex(names)
+            scalings[int(f)] = Scaling(g["median"].fillna(0.0).to_numpy(float), g["mean"].fillna(0.0).to_numpy(float),
+                                       g["scale"].fillna(1.0).to_numpy(float))
+        weights = {r["fold"]: r["ratio_w1"] for r in class_weight_table(self.matrix, k=mp.folds).collect()
+                   if r["fold"] is not None}
+        ship_package(self.p.spark)
+        rows = self.matrix.repartition(self.matrix.count() // ROWS_PER_FIT_TASK + 1).persist()
+        try:
+            networks = fit_without_folds(rows, names, scalings, weights, mp.mlp_layers, mp.mlp_iterations, mp.seed,
+                                         mp.mlp_penalty)
+        finally:
+            rows.unpersist()
+        return score_own_fold(self.matrix, names, scalings, networks, mp.mlp_layers,
+                              ("unitid", "as_of_year", "fold", "label"), "oof_score")
