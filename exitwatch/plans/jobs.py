@@ -589,34 +589,24 @@ def backtest_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finance_panel_upsert(spark: SparkSession, data_dir: str,
                          cutoff: str = "2020-01-01 00:00:00") -> DataFrame:
-    """Panel of filings before ``cutoff`` written as a table, then later filings merged into it.
+    """Panel of filings before ``cutoff`` written as a store, then later filings added to it.
 
-    The merge replaces an entity-year only with a later submission and touches
-    only the year partitions the batch contains.  The same batch is applied a
-    second time to show the merge is a no-op on rerun; the result equals the
-    panel built from all filings at once.
+    An entity-year is replaced only by a later submission, and adding a batch writes
+    only the batch's own rows.  The same batch is applied a second time to show that
+    this changes nothing; the result equals the panel built from all filings at once.
     """
-    from exitwatch.streaming.ingest import (
-        FINANCE_STORE_SCHEMA, STORE_PARTITIONS, finance_panel_from_store, latest_raw,
-        read_finance_store,
-    )
-    from exitwatch.streaming.upsert import upsert_partitions
     from exitwatch.sources.workspace import table_path
+    from exitwatch.streaming.ingest import finance_panel_from_store, finance_store
 
     p = Pipeline(spark, data_dir)
     keyed, rejected = panels.split_null_keys(p.filings, ("unitid", "year"))
     write_table(rejected, "finance_upsert_quarantine")
     # Rows without an arrival time count as early ones.
-    at = F.coalesce(F.col("submitted_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(True))
-    store = table_path(spark, "finance_panel_store")
-    staging = f"{store}_staging"
-    latest_raw(keyed.where(at)).write.partitionBy(*STORE_PARTITIONS).parquet(store)
-    batch = latest_raw(keyed.where(~at))
-    for attempt in range(2):
-        # The batch keeps its id; the second application merges it again and changes nothing.
-        upsert_partitions(batch, f"after-{cutoff[:10]}", store, staging, FINANCE_STORE_SCHEMA,
-                          STORE_PARTITIONS, latest_raw)
-    return finance_panel_from_store(read_finance_store(spark, store))
+    early = F.coalesce(F.col("submitted_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(True))
+    store = finance_store(spark, table_path(spark, "finance_panel_store"))
+    for batch in (keyed.where(early), keyed.where(~early), keyed.where(~early)):
+        store.append(batch)
+    return finance_panel_from_store(store.read())
 
 
 def calibration_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ from exitwatch.operators.ranking import ordered_totals
 from exitwatch.operators.treeshap import leaves_of_tree, shap_values
 from exitwatch.plans.pipeline import Pipeline
 from exitwatch.plans.scoring import apply_isotonic, fit_isotonic
-from exitwatch.sources.workspace import shared_dir, ship_package
+from exitwatch.sources.workspace import path_exists, shared_dir, ship_package
 
 log = logging.getLogger("exitwatch")
 
@@ -298,7 +298,6 @@ class ModelRun:
         return f"{self.root}/{name}"
 
     def _exists(self, name: str, marker: str = "_SUCCESS") -> bool:
-        from exitwatch.streaming.upsert import path_exists
         return path_exists(self.p.spark, f"{self._saved(name)}/{marker}")
 
     def _table(self, name: str, build) -> DataFrame:

@@ -44,6 +44,17 @@ def shared_dir(spark: SparkSession) -> str:
     return fresh
 
 
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system of ``path``, and the path in its terms."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, found = file_system(spark, path)
+    return bool(fs.exists(found))
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one written table."""
     return f"{shared_dir(spark)}/tables/{name}-{uuid.uuid4().hex[:12]}"
@@ -83,9 +94,8 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, base))
     target = f"{shared_dir(spark)}/code-{uuid.uuid4().hex[:12]}/{os.path.basename(package_dir)}.zip"
-    jvm = sc._jvm
-    path = jvm.org.apache.hadoop.fs.Path(target)
-    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    fs, path = file_system(spark, target)
+    out = fs.create(path, True)
     out.write(bytearray(buf.getvalue()))
     out.close()
     sc.addPyFile(target)

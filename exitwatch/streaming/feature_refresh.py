@@ -1,11 +1,12 @@
 """Keep the finance look-back features current while filings arrive as a stream.
 
-Each micro-batch is first merged into the stored finance panel (latest
+Each micro-batch is first added to the stored finance panel (latest
 submission wins).  A filing can only change features of its own entity: the
 look-back windows, the exit year (from the entity's last filing) and cohort
 membership are all entity-local, given the fixed directory.  So per batch the
-features of the touched entities are recomputed from their stored history and
-replace their old rows; rows of every other entity are carried over unchanged.
+features of the touched entities are recomputed from their stored history, and only
+rows that differ from the stored ones are added, as a newer revision; a row that left the
+cohort gets a revision that marks it as gone.  All other rows stay as they were.
 After the whole stream, the table equals the batch features over all rows.
 """
 
@@ -18,28 +19,44 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from exitwatch.config import DEFAULT_PANEL, FINANCE_FEATURES, PanelParams
+from exitwatch.operators.latest import latest_per_key
 from exitwatch.plans import features, panels
 from exitwatch.sources.tables import FINANCE_FILINGS_SCHEMA
-from exitwatch.streaming.ingest import (
-    FINANCE_STORE_SCHEMA, STORE_PARTITIONS, finance_panel_from_store, latest_raw, read_finance_store,
-)
-from exitwatch.streaming.upsert import entity_bucket, path_exists, replace_entities, upsert_partitions
+from exitwatch.streaming.ingest import finance_panel_from_store, finance_store
+from exitwatch.streaming.store import Store, entity_bucket
 
 log = logging.getLogger("exitwatch")
 
 FEATURE_SCHEMA = T.StructType(
     [T.StructField("unitid", T.LongType()), T.StructField("as_of_year", T.IntegerType())]
     + [T.StructField(f, T.DoubleType()) for f in FINANCE_FEATURES]
-    + [T.StructField("bucket", T.IntegerType())])
-FEATURE_PARTITIONS = ("as_of_year", "bucket")
+    + [T.StructField("revision", T.LongType()), T.StructField("gone", T.BooleanType()),
+       T.StructField("bucket", T.IntegerType())])
 FEATURE_COLUMNS = ("unitid", "as_of_year", *FINANCE_FEATURES)
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, ["unitid", "as_of_year"], "revision")
+
+
+def feature_store(spark: SparkSession, table_dir: str) -> Store:
+    return Store(spark, table_dir, FEATURE_SCHEMA, _newest)
+
+
 def entity_features(store: DataFrame, current: DataFrame, params: PanelParams = DEFAULT_PANEL) -> DataFrame:
     """Finance features of every cohort row of the entities present in ``store``."""
     model_ready = panels.model_ready_panel(finance_panel_from_store(store))
-    return (features.cohort_finance(model_ready, current, params).drop("label")
-            .withColumn("bucket", entity_bucket("unitid")))
+    return features.cohort_finance(model_ready, current, params).drop("label")
+
+
+def changed_rows(fresh: DataFrame, stored: DataFrame, revision: int) -> DataFrame:
+    """Rows to add so that ``stored`` (in ``FEATURE_SCHEMA``) becomes ``fresh``, keys that vanished included."""
+    values = F.struct(*FINANCE_FEATURES)
+    new = fresh.select("unitid", "as_of_year", values.alias("new"))
+    old = stored.where(~F.col("gone")).select("unitid", "as_of_year", values.alias("old"))
+    return (new.join(old, ["unitid", "as_of_year"], "full").where(~F.col("new").eqNullSafe(F.col("old")))
+            .select("unitid", "as_of_year", "new.*", F.lit(revision).cast("long").alias("revision"),
+                    F.col("new").isNull().alias("gone"), entity_bucket("unitid").alias("bucket")))
 
 
 def refresh_features(spark: SparkSession, source_dir: str, current: DataFrame, store_dir: str,
@@ -49,16 +66,15 @@ def refresh_features(spark: SparkSession, source_dir: str, current: DataFrame, s
     stream = (spark.readStream.schema(FINANCE_FILINGS_SCHEMA)
                    .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 
+    filings, table = finance_store(spark, store_dir), feature_store(spark, table_dir)
+
     def refresh(batch: DataFrame, epoch_id: int) -> None:
         keyed = batch.where(F.col("unitid").isNotNull() & F.col("year").isNotNull())
-        upsert_partitions(latest_raw(keyed), epoch_id, store_dir, f"{checkpoint_dir}/panel_staging",
-                          FINANCE_STORE_SCHEMA, STORE_PARTITIONS, latest_raw)
+        filings.append(keyed)
         touched = keyed.select("unitid").distinct()
-        history = read_finance_store(spark, store_dir).join(touched, "unitid", "left_semi")
-        fresh = entity_features(history, current, params)
-        parts = replace_entities(fresh, touched, epoch_id, table_dir,
-                                 f"{checkpoint_dir}/feature_staging", FEATURE_SCHEMA, FEATURE_PARTITIONS)
-        log.info("feature batch %d rewrote %d (as-of year, bucket) partitions", epoch_id, len(parts))
+        fresh = entity_features(filings.read(touched), current, params)
+        added = table.append(changed_rows(fresh, table.read(touched), table.version()[0] + 1))
+        log.info("feature batch %d changed %d feature rows", epoch_id, added)
 
     q = (stream.writeStream.foreachBatch(refresh)
          .option("checkpointLocation", f"{checkpoint_dir}/stream"))
@@ -70,6 +86,4 @@ def refresh_features(spark: SparkSession, source_dir: str, current: DataFrame, s
 
 
 def read_features(spark: SparkSession, table_dir: str) -> DataFrame:
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], FEATURE_SCHEMA).select(*FEATURE_COLUMNS)
-    return spark.read.schema(FEATURE_SCHEMA).parquet(table_dir).select(*FEATURE_COLUMNS)
+    return feature_store(spark, table_dir).read().where(~F.col("gone")).select(*FEATURE_COLUMNS)

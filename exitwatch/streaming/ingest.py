@@ -1,8 +1,8 @@
 """Streaming ingest of finance filings and enrollment lines into current panels.
 
 Both jobs read a folder of Parquet files as a stream with a declared schema
-(``readStream`` never infers), and upsert each micro-batch into a panel table
-partitioned by year (see ``exitwatch.streaming.upsert``).  The stream's
+(``readStream`` never infers), and append each micro-batch to a store that keeps one
+row per entity and year (see ``exitwatch.streaming.store``).  The stream's
 checkpoint records which files were consumed, so a stopped job resumes where
 it left off; the merge is key-wise and order-free (latest submission wins for
 finance, smallest headcount wins for enrollment), so late rows are never
@@ -26,18 +26,16 @@ from exitwatch.plans.panels import (
     split_null_keys,
 )
 from exitwatch.sources.tables import ENROLLMENT_COUNTS_SCHEMA, FINANCE_FILINGS_SCHEMA
-from exitwatch.streaming.upsert import entity_bucket, path_exists, upsert_partitions
+from exitwatch.streaming.store import Store, entity_bucket
 
 log = logging.getLogger("exitwatch")
 
 _RAW_VALUES = [*FINANCE_MEASURES, ENDOWMENT_INDICATOR, *FINANCE_FLAGS]
-# Stored form of the finance panel: the winning raw row per key (needed to merge later
-# arrivals), partitioned by year and entity bucket.
+# Stored form of the finance panel: the winning raw row per key, needed to merge later arrivals.
 FINANCE_STORE_SCHEMA = T.StructType(
     [FINANCE_FILINGS_SCHEMA[c] for c in ("unitid", "year", "submitted_at")]
     + [FINANCE_FILINGS_SCHEMA[c] for c in _RAW_VALUES]
     + [T.StructField("bucket", T.IntegerType())])
-STORE_PARTITIONS = ("year", "bucket")
 
 
 def latest_raw(df: DataFrame) -> DataFrame:
@@ -70,25 +68,24 @@ def ingest_finance(spark: SparkSession, source_dir: str, table_dir: str, checkpo
     """
     stream = (spark.readStream.schema(FINANCE_FILINGS_SCHEMA)
                    .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
-    staging = f"{checkpoint_dir}/staging"
+    store = finance_store(spark, table_dir)
     quarantine = f"{table_dir}_quarantine"
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         keyed, rejected = split_null_keys(batch, ("unitid", "year"))
         rejected.write.mode("overwrite").parquet(f"{quarantine}/batch={epoch_id}")
-        touched = upsert_partitions(latest_raw(keyed), epoch_id, table_dir, staging,
-                                    FINANCE_STORE_SCHEMA, STORE_PARTITIONS, latest_raw)
-        log.info("finance batch %d merged into %d (year, bucket) partitions", epoch_id, len(touched))
+        log.info("finance batch %d added %d entity-years", epoch_id, store.append(keyed))
 
     return _run(stream.writeStream.foreachBatch(upsert), available_now, max_files_per_trigger,
                 f"{checkpoint_dir}/stream")
 
 
+def finance_store(spark: SparkSession, table_dir: str) -> Store:
+    return Store(spark, table_dir, FINANCE_STORE_SCHEMA, latest_raw)
+
+
 def read_finance_store(spark: SparkSession, table_dir: str) -> DataFrame:
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], FINANCE_STORE_SCHEMA)
-    return spark.read.schema(FINANCE_STORE_SCHEMA).parquet(table_dir).select(
-        *FINANCE_STORE_SCHEMA.fieldNames())
+    return finance_store(spark, table_dir).read()
 
 
 # ---------------------------------------------------------------- enrollment
@@ -142,19 +139,18 @@ def ingest_enrollment(spark: SparkSession, source_dir: str, table_dir: str, chec
     """Stream enrollment lines from ``source_dir`` into the stored enrollment state at ``table_dir``."""
     stream = (spark.readStream.schema(ENROLLMENT_COUNTS_SCHEMA)
                    .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
-    staging = f"{checkpoint_dir}/staging"
+    store = enrollment_store(spark, table_dir)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        touched = upsert_partitions(enrollment_partials(batch), epoch_id, table_dir, staging,
-                                    ENROLLMENT_STORE_SCHEMA, STORE_PARTITIONS, merge_enrollment_partials)
-        log.info("enrollment batch %d merged into %d (year, bucket) partitions", epoch_id, len(touched))
+        log.info("enrollment batch %d added %d entity-years", epoch_id, store.append(enrollment_partials(batch)))
 
     return _run(stream.writeStream.foreachBatch(upsert), available_now, max_files_per_trigger,
                 f"{checkpoint_dir}/stream")
 
 
+def enrollment_store(spark: SparkSession, table_dir: str) -> Store:
+    return Store(spark, table_dir, ENROLLMENT_STORE_SCHEMA, merge_enrollment_partials)
+
+
 def read_enrollment_store(spark: SparkSession, table_dir: str) -> DataFrame:
-    if not path_exists(spark, table_dir):
-        return spark.createDataFrame([], ENROLLMENT_STORE_SCHEMA)
-    return spark.read.schema(ENROLLMENT_STORE_SCHEMA).parquet(table_dir).select(
-        *ENROLLMENT_STORE_SCHEMA.fieldNames())
+    return enrollment_store(spark, table_dir).read()

@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
+from pyspark.sql import types as T
+
+from exitwatch.config import FINANCE_FEATURES
 from exitwatch.plans import panels
 from exitwatch.sources.tables import FINANCE_FILINGS_SCHEMA
-from exitwatch.streaming import ingest
-from exitwatch.streaming.upsert import upsert_partitions
+from exitwatch.streaming import feature_refresh, ingest
 from frames import assert_same_rows
 
 
@@ -38,21 +40,57 @@ def test_resume_and_late_revisions(spark, tmp_path):
     assert quarantined == 1
 
 
-def test_replayed_batch_is_a_no_op(spark, tmp_path):
-    rows = [_filing(1, 2019, datetime(2020, 1, 1), "1"), _filing(3, 2020, datetime(2020, 2, 1), "2")]
-    table, staging = os.path.join(str(tmp_path), "t"), os.path.join(str(tmp_path), "s")
-    batch = ingest.latest_raw(spark.createDataFrame(rows, FINANCE_FILINGS_SCHEMA))
-    for _ in range(3):
-        upsert_partitions(batch, 0, table, staging, ingest.FINANCE_STORE_SCHEMA,
-                          ingest.STORE_PARTITIONS, ingest.latest_raw)
-    assert ingest.read_finance_store(spark, table).count() == 2
+def _values(store):
+    return sorted((r.unitid, r.year, r.f2d16) for r in store.read().collect())
 
 
-def test_an_old_batch_applied_again_keeps_newer_rows(spark, tmp_path):
-    table, staging = os.path.join(str(tmp_path), "t"), os.path.join(str(tmp_path), "s")
-    old, new = (ingest.latest_raw(spark.createDataFrame([_filing(1, 2019, at, value)], FINANCE_FILINGS_SCHEMA))
+def test_a_batch_applied_again_changes_nothing(spark, tmp_path):
+    store = ingest.finance_store(spark, str(tmp_path / "t"))
+    old, new = (spark.createDataFrame([_filing(1, 2019, at, value)], FINANCE_FILINGS_SCHEMA)
                 for at, value in ((datetime(2020, 1, 1), "1"), (datetime(2021, 1, 1), "2")))
-    for number, batch in ((1, old), (2, new), (1, old)):
-        upsert_partitions(batch, number, table, staging, ingest.FINANCE_STORE_SCHEMA,
-                          ingest.STORE_PARTITIONS, ingest.latest_raw)
-    assert [r.f2d16 for r in ingest.read_finance_store(spark, table).collect()] == ["2"]
+    for batch in (old, new, old):
+        assert store.append(batch) == 1
+    assert _values(store) == [(1, 2019, "2")]
+
+
+def test_many_small_batches_are_merged_and_a_late_one_writes_its_own_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("exitwatch.streaming.store.MOST_PARTS", 3)
+    store = ingest.finance_store(spark, str(tmp_path / "t"))
+    at = datetime(2020, 1, 1)
+    assert store.append(spark.createDataFrame([_filing(i, 2019, at, "0") for i in range(50)],
+                                              FINANCE_FILINGS_SCHEMA)) == 50
+    for day in range(2, 8):
+        late = [_filing(1, 2019, datetime(2020, 1, day), str(day))]
+        assert store.append(spark.createDataFrame(late, FINANCE_FILINGS_SCHEMA)) == 1
+    parts = store.version()[1]
+    assert len(parts) <= 3 and parts[0]["rows"] == 50       # the large part was never rewritten
+    assert _values(store) == [(i, 2019, "7" if i == 1 else "0") for i in range(50)]
+    assert store.superseded() and not {p["name"] for p in parts} & {s.rsplit("/", 1)[1] for s in store.superseded()}
+    touched = spark.createDataFrame([(1,), (99,)], "unitid long")
+    assert [(r.unitid, r.f2d16) for r in store.read(touched).collect()] == [(1, "7")]
+
+
+def test_an_unpublished_part_is_not_read(spark, tmp_path):
+    store = ingest.finance_store(spark, str(tmp_path / "t"))
+    assert _values(store) == [] and store.append(spark.createDataFrame([], FINANCE_FILINGS_SCHEMA)) == 0
+    rows = ingest.latest_raw(spark.createDataFrame([_filing(1, 2019, None, "1")], FINANCE_FILINGS_SCHEMA))
+    rows.write.parquet(f"{store.path}/part-interrupted")
+    assert _values(store) == []
+
+
+def test_only_changed_feature_rows_are_added(spark, tmp_path):
+    """Made-up features: one row stays, one changes, one leaves the cohort, one is new."""
+    def frame(values):
+        rows = [(unitid, year, *[value] * len(FINANCE_FEATURES)) for (unitid, year), value in values.items()]
+        return spark.createDataFrame(rows, T.StructType(feature_refresh.FEATURE_SCHEMA.fields[:len(rows[0])]))
+
+    table = feature_refresh.feature_store(spark, str(tmp_path / "f"))
+    steps = [({(1, 2018): 1.0, (1, 2019): None, (2, 2018): 3.0}, 3),
+             ({(1, 2018): 1.0, (1, 2019): 5.0, (3, 2018): 4.0}, 3),
+             ({(1, 2018): 1.0, (1, 2019): 5.0, (3, 2018): 4.0}, 0),
+             ({(1, 2018): 1.0, (1, 2019): 5.0, (3, 2018): 4.0, (2, 2018): 3.0}, 1)]
+    for values, added in steps:
+        new = feature_refresh.changed_rows(frame(values), table.read(), table.version()[0] + 1)
+        assert table.append(new) == added
+        got = feature_refresh.read_features(spark, table.path).collect()
+        assert {(r.unitid, r.as_of_year): r[FINANCE_FEATURES[0]] for r in got} == values
