@@ -282,15 +282,21 @@ def feature_summary_by_cohort(features: DataFrame) -> DataFrame:
 
 
 def panel_quality_scorecard(model_ready: DataFrame, lineage: DataFrame) -> DataFrame:
-    """Per year: full-reporting share, mean reported fields, proxy rows, unusable ratios."""
-    j = model_ready.join(lineage.select("unitid", "year", "proxy_used"), ["unitid", "year"], "left")
-    return j.groupBy("year").agg(
+    """Per year: full-reporting share, mean reported fields, proxy rows, unusable ratios.
+
+    ``lineage`` describes the same rows; the two are joined as one row per year each.
+    """
+    proxied = (lineage.where(F.col("unitid").isNotNull()).groupBy("year")
+               .agg(F.count_if(F.col("proxy_used") > 0).alias("proxy_rows")))
+    per_year = model_ready.groupBy("year").agg(
         F.count("*").alias("rows"),
         F.avg(F.col("all_fields_reported").cast("double")).alias("all_reported_share"),
         F.avg("reported_field_count").alias("mean_reported_fields"),
-        F.count_if(F.col("proxy_used") > 0).alias("proxy_rows"),
         F.count_if(F.col("operating_margin").isNull()).alias("null_margin_rows"),
         F.count_if(F.col("f2a03") == 0).alias("zero_liability_rows"))
+    return per_year.join(F.broadcast(proxied), "year").select(
+        "year", "rows", "all_reported_share", "mean_reported_fields", "proxy_rows", "null_margin_rows",
+        "zero_liability_rows")
 
 
 def entity_drift(features: DataFrame, cols=None, threshold: float = 3.0) -> DataFrame:

@@ -37,8 +37,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from exitwatch.config import DEFAULT_MODEL, MATRIX_FEATURES, ModelParams
+from exitwatch.operators.holdout import held_out_medians, held_out_spread
 from exitwatch.operators.network import Scaling, fit_without_folds, score_own_fold
-from exitwatch.operators.quantiles import exact_quantile_table
 from exitwatch.operators.ranking import ordered_totals
 from exitwatch.operators.treeshap import leaves_of_tree, shap_values
 from exitwatch.plans.pipeline import Pipeline
@@ -147,24 +147,25 @@ def preprocessing_stats(matrix: DataFrame, fold_col: str = "fold",
                         k: int = DEFAULT_MODEL.folds, features=MATRIX_FEATURES) -> DataFrame:
     """Per (held-out fold, feature): training median, then mean, population std and scale.
 
-    Each row is copied to the k-1 training sets it belongs to, the features are
-    unpivoted, and one grouped aggregation computes the exact medians; a second
-    pass over the median-filled values gives mean and spread.
+    Mean and std are those of the median-filled values; all but the scale of 1 are null
+    where a feature has no training value.  NaN counts as missing.
     """
-    folds = F.filter(F.array(*[F.lit(f) for f in range(k)]), lambda f: f != F.col(fold_col))
-    rows = matrix.select(F.explode(folds).alias("fold"), *features)
-    long = rows.unpivot(["fold"], list(features), "feature", "v")
-    med = (exact_quantile_table(long, ["fold", "feature"], "v", [0.5])
-           .select("fold", "feature", F.col("q").alias("median")))
-    # One median per (fold, feature): a table bounded by folds x features.
-    filled = (long.join(F.broadcast(med), ["fold", "feature"], "left")
-                  .withColumn("x", F.coalesce("v", "median")))
-    spread = filled.groupBy("fold", "feature").agg(F.first("median").alias("median"),
-                                                   F.avg("x").alias("mean"),
-                                                   F.stddev_pop("x").alias("std"))
-    scale = F.when(F.col("std").isNull() | (F.col("std") == 0), F.lit(1.0)).otherwise(F.col("std"))
-    return spread.select(F.col("fold").cast("int").alias("fold"), "feature", "median", "mean",
-                         "std", scale.alias("scale"))
+    names = list(features)
+    ship_package(matrix.sparkSession)
+    values = [F.nanvl(F.col(f).cast("double"), F.lit(None).cast("double")).alias(f) for f in names]
+    rows = matrix.where(F.col(fold_col).isNotNull()).select(F.col(fold_col).cast("int").alias("fold"), *values)
+    rows = rows.persist()
+    try:
+        medians = held_out_medians(rows, names, k)
+        means, stds = held_out_spread(rows, names, medians)
+    finally:
+        rows.unpersist()
+    # One row per (fold, feature).
+    table = [(f, name, *[None if np.isnan(s[f, j]) else float(s[f, j]) for s in (medians, means, stds)])
+             for f in range(k) for j, name in enumerate(names)]
+    stats = matrix.sparkSession.createDataFrame(
+        table, "fold int, feature string, median double, mean double, std double")
+    return stats.withColumn("scale", F.when(F.col("std") > 0, F.col("std")).otherwise(F.lit(1.0)))
 
 
 # ---------------------------------------------------------------- feature encoding
