@@ -7,6 +7,7 @@ import pytest
 
 from exitwatch.operators import network
 from exitwatch.operators.network import Scaling
+from exitwatch.plans.model import fit_tasks
 
 
 def test_gradient_equals_finite_differences():
@@ -49,3 +50,7 @@ def test_a_network_without_training_rows_is_left_at_its_start(spark):
     same = Scaling(np.zeros(1), np.zeros(1), np.ones(1))
     fitted = network.fit_without_folds(rows, ["a"], {0: same}, {0: 1.0}, (2,), 5, 7)
     assert np.array_equal(fitted[0], network.starting_point([1, 2, 1], 7))
+
+
+def test_passes_over_large_tables_have_no_more_tasks_than_cores():
+    assert [fit_tasks(n, 12) for n in (0, 16_000, 1_600_000, 10_000_000, 30_000_000)] == [1, 2, 12, 12, 31]
