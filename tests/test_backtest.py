@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir, duck
 from exitwatch.config import DEFAULT_PANEL, MATRIX_FEATURES, ModelParams
 from exitwatch.plans import backtest, jobs, scoring_sql
+from exitwatch.plans import model
 from exitwatch.plans.model import ModelRun
 from exitwatch.plans.pipeline import Pipeline
 from frames import assert_same_rows
@@ -96,3 +97,16 @@ def test_composite_of_made_up_filings(spark):
     got = {r.unitid: (r.composite, r.band) for r in composite_scores(
         spark.createDataFrame(filings, columns), open_now, DEFAULT_PANEL).collect()}
     assert got == {1: (3.0, "pass"), 2: (-1.0, "fail"), 3: (1.0, "zone"), 4: (None, None)}
+
+
+def test_both_lists_of_a_comparison_are_fitted_by_the_same_passes(spark, monkeypatch):
+    calls, fit = [], model.fit_boosted_trees
+    monkeypatch.setattr(model, "fit_boosted_trees", lambda training, *rest: calls.append(len(training)) or fit(training, *rest))
+    small = ModelParams(trees=2, max_depth=1, min_rows_per_leaf=5, folds=2)
+    keys = spark.range(40).select("id", (F.col("id") % 20).alias("unitid"), F.lit(2019).alias("as_of_year"))
+    rows = keys.select("unitid", "as_of_year", *[F.col("id").cast("double").alias(f) for f in MATRIX_FEATURES],
+                       (F.col("id") > 30).cast("int").alias("label"))
+    runs = [ModelRun(SimpleNamespace(spark=spark, params=DEFAULT_PANEL, training_matrix=rows), small,
+                     fingerprint=f"planted-{uuid.uuid4().hex[:8]}") for _ in range(2)]
+    model.fit_together(*runs)
+    assert calls == [6] and all(len(run.fold_models) == 2 for run in runs) and calls == [6]
